@@ -183,3 +183,107 @@ def placed_without_delivery(
     )
     open_rows = as_of(delivery_info, t).where(F.col("up") == 0).select(F.col("ff_order_info_id").alias("id"))
     return placed.join(open_rows, "id", "left_anti")
+
+
+# Reference SQL (DuckDB, tables registered as views) at the standard instant.
+_T = "TIMESTAMP '2025-05-31 23:50:00'"
+
+ORDER_SNAPSHOT_AS_OF_SQL = f"SELECT * FROM order_info WHERE fd <= {_T} AND td >= {_T}"
+
+DELIVERY_SNAPSHOT_AS_OF_SQL = f"SELECT * FROM delivery_info WHERE fd <= {_T} AND td >= {_T}"
+
+SHIPMENTS_BY_STATUS_AT_SQL = f"""
+SELECT normalized_status, is_finalized, COUNT(DISTINCT n) AS shipments
+FROM delivery_info WHERE fd <= {_T} AND td >= {_T} AND up = 0
+GROUP BY normalized_status, is_finalized"""
+
+AMBIGUOUS_ORDER_NUMBERS_SQL = f"""
+SELECT ff_order_id AS order_number, list_sort(list_distinct(list(id))) AS ids, COUNT(*) AS current_rows
+FROM order_info WHERE fd <= {_T} AND td >= {_T}
+GROUP BY ff_order_id HAVING COUNT(DISTINCT id) >= 2"""
+
+RETURN_RATE_BY_CLIENT_SQL = f"""
+WITH pairs AS (
+  SELECT o.contragent_n, d.n, d.return_created
+  FROM delivery_info d JOIN order_info o ON o.id = d.ff_order_info_id
+  WHERE d.fd <= {_T} AND d.td >= {_T} AND d.up = 0 AND o.fd <= {_T} AND o.td >= {_T}
+)
+SELECT contragent_n, COUNT(DISTINCT n) AS shipments,
+  COUNT(DISTINCT n) FILTER (WHERE return_created IS NOT NULL) AS returns,
+  COUNT(DISTINCT n) FILTER (WHERE return_created IS NOT NULL) / COUNT(DISTINCT n) AS return_rate
+FROM pairs GROUP BY contragent_n"""
+
+RETURNS_MISSING_TRACKING_SQL = f"""
+SELECT DISTINCT n, ff_order_info_id, is_finalized, return_created FROM delivery_info
+WHERE fd <= {_T} AND td >= {_T} AND return_created IS NOT NULL AND return_tracking IS NULL"""
+
+PLACED_WITHOUT_DELIVERY_SQL = f"""
+SELECT o.id, MIN(o.ff_order_id) AS order_number FROM order_info o
+WHERE o.fd <= {_T} AND o.td >= {_T} AND o.courier_service = 1 AND o.is_placed_in_cs = 1
+  AND NOT EXISTS (SELECT 1 FROM delivery_info d WHERE d.ff_order_info_id = o.id AND d.up = 0
+    AND d.fd <= {_T} AND d.td >= {_T})
+GROUP BY o.id"""
+
+DUPLICATE_CURRENT_VERSIONS_SQL = f"""
+SELECT 'order_info' AS table_name, CAST(id AS VARCHAR) AS key_value, COUNT(*) AS current_rows
+FROM order_info WHERE fd <= {_T} AND td >= {_T} GROUP BY id HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'doc_out', CAST(n AS VARCHAR), COUNT(*) FROM doc_out WHERE fd <= {_T} AND td >= {_T}
+GROUP BY n HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'courier_params', CAST(ff_order_info_id AS VARCHAR), COUNT(*) FROM courier_params
+WHERE fd <= {_T} AND td >= {_T} GROUP BY ff_order_info_id HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'delivery_info', CAST(ff_order_info_id AS VARCHAR), COUNT(*) FROM delivery_info
+WHERE fd <= {_T} AND td >= {_T} AND up = 0 GROUP BY ff_order_info_id HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'client_props', COALESCE(CAST(client_n AS VARCHAR), 'null') || ':' || COALESCE(CAST(client_prop_items_n AS VARCHAR), 'null'),
+  COUNT(*) FROM client_props WHERE fd <= {_T} AND td >= {_T}
+GROUP BY client_n, client_prop_items_n HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'client_settings', COALESCE(name, 'null') || ':' || COALESCE(CAST(contragent_n AS VARCHAR), 'null'),
+  COUNT(*) FROM client_settings WHERE fd <= {_T} AND td >= {_T}
+GROUP BY name, contragent_n HAVING COUNT(*) >= 2"""
+
+ORDER_CHANGES_BETWEEN_SQL = """
+WITH a AS (
+  SELECT DISTINCT id, ff_order_id, contragent_n, time_from, time_to, delivery_date, recipient_name,
+    recipient_phone, recipient_phone2, recipient_email, total_value, estimated_value, is_normalized,
+    courier_service, is_placed_in_cs
+  FROM order_info WHERE fd <= TIMESTAMP '2025-05-30 23:50:00' AND td >= TIMESTAMP '2025-05-30 23:50:00'
+), b AS (
+  SELECT DISTINCT id, ff_order_id, contragent_n, time_from, time_to, delivery_date, recipient_name,
+    recipient_phone, recipient_phone2, recipient_email, total_value, estimated_value, is_normalized,
+    courier_service, is_placed_in_cs
+  FROM order_info WHERE fd <= TIMESTAMP '2025-05-31 23:50:00' AND td >= TIMESTAMP '2025-05-31 23:50:00'
+), ids AS (SELECT id FROM a UNION SELECT id FROM b)
+SELECT id, CASE
+    WHEN id NOT IN (SELECT id FROM a) THEN 'added'
+    WHEN id NOT IN (SELECT id FROM b) THEN 'removed'
+    ELSE 'changed' END AS change
+FROM ids
+WHERE id NOT IN (SELECT id FROM a) OR id NOT IN (SELECT id FROM b)
+   OR EXISTS (SELECT * FROM a WHERE a.id = ids.id EXCEPT SELECT * FROM b WHERE b.id = ids.id)
+   OR EXISTS (SELECT * FROM b WHERE b.id = ids.id EXCEPT SELECT * FROM a WHERE a.id = ids.id)"""
+
+
+def _validity_sql(table: str, keys: list[str]) -> str:
+    key_list = ", ".join(keys)
+    on = " AND ".join(f"x.{k} IS NOT DISTINCT FROM y.{k}" for k in keys)
+    return f"""
+SELECT '{table}' AS table_name, 'rows' AS issue, COUNT(*) AS rows FROM {table}
+UNION ALL SELECT '{table}', 'null_bound', COUNT(*) FILTER (WHERE fd IS NULL OR td IS NULL) FROM {table}
+UNION ALL SELECT '{table}', 'reversed', COUNT(*) FILTER (WHERE fd > td) FROM {table}
+UNION ALL SELECT '{table}', 'repeated', (SELECT COUNT(*) FROM {table}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table}))
+UNION ALL SELECT '{table}', 'overlap', (
+  WITH v AS (SELECT row_number() OVER () AS rid, * FROM {table} WHERE fd IS NOT NULL AND td IS NOT NULL AND fd <= td)
+  SELECT COUNT(*) FROM (
+    SELECT DISTINCT {", ".join("x." + k for k in keys)} FROM v x JOIN v y ON {on} AND x.rid < y.rid
+    WHERE greatest(x.fd, y.fd) < least(x.td, y.td)
+  )
+)"""
+
+
+LOAD_VERSIONED_TABLES_SQL = "\nUNION ALL\n".join(
+    _validity_sql(name, keys) for name, keys in VERSION_KEYS.items()
+)

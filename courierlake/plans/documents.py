@@ -307,3 +307,15 @@ def approx_status_delay_quantiles(statuses: DataFrame, accuracy: int = 10_000) -
         F.col("q")[1].cast("double").alias("p90"),
         F.col("q")[2].cast("double").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) for the reports that need no XML parsing.
+LATE_STATUS_DOCS_SQL = """
+WITH docs AS (
+  SELECT DISTINCT doc_id, delivery_n, received_at, landed_at FROM status_docs WHERE delivery_n IS NOT NULL
+), late AS (
+  SELECT x.doc_id, x.delivery_n, x.received_at, x.landed_at, MAX(y.received_at) AS newest_before
+  FROM docs x JOIN docs y ON y.delivery_n = x.delivery_n AND y.landed_at < x.landed_at AND y.received_at > x.received_at
+  GROUP BY ALL
+)
+SELECT *, epoch_us(newest_before - received_at) / 60000000.0 AS lag_minutes FROM late"""

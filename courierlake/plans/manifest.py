@@ -301,3 +301,124 @@ def pending_backlog_curve(
         F.timestamp_add("MINUTE", F.col("k") * step_minutes, start).alias("at"),
         running.cast("bigint").alias("pending"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) for the manifest and the
+# reports built on it, at the standard instant 2025-05-31 23:50:00.
+_SHIPPING_TIME_SQL = """CASE WHEN {c} IS NULL OR {c} = '' THEN '{d}:00'
+      WHEN regexp_full_match({c}, '[0-9]{{1,2}}') AND TRY_CAST({c} AS INTEGER) <= 23
+        THEN lpad(CAST(TRY_CAST({c} AS INTEGER) AS VARCHAR), 2, '0') || ':00'
+      WHEN regexp_full_match({c}, '[0-9]{{1,2}}:[0-9]{{2}}')
+        AND TRY_CAST(split_part({c}, ':', 1) AS INTEGER) <= 23
+        AND TRY_CAST(split_part({c}, ':', 2) AS INTEGER) <= 59
+        THEN lpad(CAST(TRY_CAST(split_part({c}, ':', 1) AS INTEGER) AS VARCHAR), 2, '0') || ':' || split_part({c}, ':', 2)
+    END"""
+
+PENDING_MANIFEST_CTE = (
+    """pending AS (
+  SELECT """
+    + _SHIPPING_TIME_SQL.format(c="o.time_from", d="10")
+    + """ AS shippingtimefrom,
+    """
+    + _SHIPPING_TIME_SQL.format(c="o.time_to", d="18")
+    + """ AS shippingtimefor,
+    strftime(COALESCE(CAST(o.delivery_date AS DATE), DATE '2025-06-01'), '%d%m%Y') AS shippingdate,
+    o.recipient_name AS buyer, o.total_value AS summa, o.estimated_value AS assessedsumma,
+    o.recipient_phone AS phone1, o.recipient_phone2 AS phone2, p.service_type AS service,
+    d.amount AS seats, 'Москва' AS takewarehouse, 'Товары' AS cargotype, cp.val_str AS sitename,
+    o.recipient_email AS email, o.id AS ff_id, o.ff_order_id AS order_number, o.contragent_n,
+    greatest(o.fd, d.fd, p.fd) AS ready_at
+  FROM order_info o
+  JOIN doc_out d ON d.n = o.ff_order_id AND d.fd <= TIMESTAMP '2025-05-31 23:50:00'
+    AND d.td >= TIMESTAMP '2025-05-31 23:50:00' AND d.status = 8 AND d.amount <> 0
+  JOIN courier_params p ON p.ff_order_info_id = o.id AND p.fd <= TIMESTAMP '2025-05-31 23:50:00'
+    AND p.td >= TIMESTAMP '2025-05-31 23:50:00'
+  LEFT JOIN client_props cp ON cp.client_n = o.contragent_n AND cp.client_prop_items_n = 1419
+    AND cp.fd <= TIMESTAMP '2025-05-31 23:50:00' AND cp.td >= TIMESTAMP '2025-05-31 23:50:00'
+  WHERE o.fd <= TIMESTAMP '2025-05-31 23:50:00' AND o.td >= TIMESTAMP '2025-05-31 23:50:00'
+    AND o.is_normalized = 1 AND o.courier_service = 1 AND COALESCE(o.is_placed_in_cs, 0) = 0
+)"""
+)
+
+PENDING_ORDERS_SQL = (
+    "WITH "
+    + PENDING_MANIFEST_CTE
+    + """
+SELECT shippingtimefrom, shippingtimefor, shippingdate, buyer, summa, assessedsumma, phone1, phone2,
+  service, seats, takewarehouse, cargotype, sitename, email, ff_id, order_number, contragent_n
+FROM pending"""
+)
+
+DUPLICATE_MANIFEST_ORDERS_SQL = (
+    "WITH "
+    + PENDING_MANIFEST_CTE
+    + """
+SELECT ff_id, COUNT(*) AS manifest_rows, list_sort(list_distinct(list(order_number))) AS order_numbers
+FROM pending GROUP BY ff_id HAVING COUNT(*) >= 2"""
+)
+
+SERVICE_TYPE_LOAD_SQL = (
+    "WITH "
+    + PENDING_MANIFEST_CTE
+    + """
+SELECT service, COUNT(DISTINCT ff_id) AS orders, COUNT(*) AS manifest_rows, SUM(seats) AS seats
+FROM pending GROUP BY service"""
+)
+
+PENDING_BACKLOG_BY_CLIENT_SQL = (
+    "WITH "
+    + PENDING_MANIFEST_CTE
+    + """
+SELECT contragent_n, COUNT(DISTINCT ff_id) AS orders, COUNT(*) AS manifest_rows, SUM(seats) AS seats
+FROM pending GROUP BY contragent_n"""
+)
+
+STALE_PENDING_ORDERS_SQL = (
+    "WITH "
+    + PENDING_MANIFEST_CTE
+    + """
+, per_order AS (
+  SELECT ff_id, MIN(order_number) AS order_number, MIN(ready_at) AS eligible_since FROM pending GROUP BY ff_id
+)
+SELECT ff_id, order_number, eligible_since,
+  epoch_us(TIMESTAMP '2025-05-31 23:50:00' - eligible_since) / 3600000000.0 AS hours_waiting
+FROM per_order
+WHERE epoch_us(TIMESTAMP '2025-05-31 23:50:00' - eligible_since) / 3600000000.0 > 24"""
+)
+
+DISPATCH_FUNNEL_SQL = """
+WITH o AS (
+  SELECT * FROM order_info WHERE fd <= TIMESTAMP '2025-05-31 23:50:00' AND td >= TIMESTAMP '2025-05-31 23:50:00'
+), flags AS (
+  SELECT o.id,
+    COALESCE(o.is_normalized = 1, false) AS c2,
+    COALESCE(o.is_normalized = 1 AND o.courier_service = 1, false) AS c3,
+    COALESCE(o.is_normalized = 1 AND o.courier_service = 1, false) AND COALESCE(o.is_placed_in_cs, 0) = 0 AS c4,
+    EXISTS (SELECT 1 FROM doc_out d WHERE d.n = o.ff_order_id AND d.status = 8 AND d.amount <> 0
+      AND d.fd <= TIMESTAMP '2025-05-31 23:50:00' AND d.td >= TIMESTAMP '2025-05-31 23:50:00') AS has_doc,
+    EXISTS (SELECT 1 FROM courier_params p WHERE p.ff_order_info_id = o.id
+      AND p.fd <= TIMESTAMP '2025-05-31 23:50:00' AND p.td >= TIMESTAMP '2025-05-31 23:50:00') AS has_param
+  FROM o
+)
+SELECT * FROM (
+  SELECT 1 AS step, 'current' AS name, COUNT(DISTINCT id) AS orders FROM flags
+  UNION ALL SELECT 2, 'normalized', COUNT(DISTINCT id) FILTER (WHERE c2) FROM flags
+  UNION ALL SELECT 3, 'courier', COUNT(DISTINCT id) FILTER (WHERE c3) FROM flags
+  UNION ALL SELECT 4, 'unplaced', COUNT(DISTINCT id) FILTER (WHERE c4) FROM flags
+  UNION ALL SELECT 5, 'assembled', COUNT(DISTINCT id) FILTER (WHERE c4 AND has_doc) FROM flags
+  UNION ALL SELECT 6, 'parameters', COUNT(DISTINCT id) FILTER (WHERE c4 AND has_doc AND has_param) FROM flags
+)"""
+
+PENDING_BACKLOG_CURVE_SQL = """
+WITH instants AS (
+  SELECT TIMESTAMP '2025-05-31 00:00:00' + k * INTERVAL 10 MINUTE AS at FROM range(0, 144) r(k)
+)
+SELECT i.at, (
+  SELECT COUNT(DISTINCT o.id)
+  FROM order_info o
+  JOIN doc_out d ON d.n = o.ff_order_id AND d.status = 8 AND d.amount <> 0 AND d.fd <= i.at AND d.td >= i.at
+  JOIN courier_params p ON p.ff_order_info_id = o.id AND p.fd <= i.at AND p.td >= i.at
+  WHERE o.fd <= i.at AND o.td >= i.at AND o.is_normalized = 1 AND o.courier_service = 1
+    AND COALESCE(o.is_placed_in_cs, 0) = 0
+) AS pending
+FROM instants i"""

@@ -24,7 +24,11 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "courierlake") -> SparkSession:
     """A session with the recommended settings; the web UI stays off."""
-    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
