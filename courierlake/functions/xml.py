@@ -99,7 +99,8 @@ def well_formed(body: Column, parsed: Column) -> Column:
 def answer_fields(body: Column) -> Column:
     """Struct of the answer facts: well_formed, root, status_ok, message, single_status."""
     parsed = parse_document(body, ANSWER_SCHEMA)
-    ok_doc = well_formed(body, parsed) & (root_element(body) == F.lit("Orders"))
+    wf = well_formed(body, parsed)
+    ok_doc = wf & (root_element(body) == F.lit("Orders"))
     orders = F.coalesce(parsed["Order"], F.array())
     status_ok = F.exists(
         orders,
@@ -109,7 +110,7 @@ def answer_fields(body: Column) -> Column:
     messages = F.flatten(F.transform(orders, lambda o: F.coalesce(o["Message"], F.array())))
     single = F.filter(orders, lambda o: F.size(F.coalesce(o["Status"], F.array())) == 1)
     return F.struct(
-        ok_doc.alias("well_formed"),
+        wf.alias("well_formed"),
         (ok_doc & status_ok).alias("status_ok"),
         F.when(ok_doc, F.get(messages, 0)).alias("message"),
         F.when(ok_doc, F.get(single, 0)["Status"][0]).alias("single_status"),
