@@ -97,22 +97,34 @@ def apply_answers(
     spark: SparkSession, base: str, t=DEFAULT_T, run_id: int = DEFAULT_RUN_ID, out: str | None = None
 ) -> DataFrame:
     """Apply the run's answers: write alerts, audit, summary and new tables; return the outcomes."""
+    tb = Tables(spark, base)
     out = out or new_work_dir(spark, "answers")
-    result = write_run_outputs(spark, _applied(spark, base, t, run_id), run_id, out)
+    result = apply_and_write(spark, tb, _requests(tb, t, run_id), run_id, t, out)
     return result["outcomes"]
 
 
-def write_run_outputs(spark: SparkSession, result: dict[str, DataFrame], run_id: int, out: str) -> dict[str, DataFrame]:
-    """Write a run's answer outputs keyed by ``run_id``; a rerun replaces them."""
+def apply_and_write(
+    spark: SparkSession, tb: Tables, requests: DataFrame, run_id: int, t, out: str
+) -> dict[str, DataFrame]:
+    """Classify the run's requests, write every answer output keyed by ``run_id`` and read them back.
+
+    Outcomes are written first and read back, so the alerts, audit, summary
+    and table rewrites all start from the small materialized outcome table.
+    A rerun of the run replaces its partitions and table folder.
+    """
+    outcomes = dispatch.answer_outcomes(requests, tb.courier_answers, run_id)
+    dispatch.write_partition(outcomes, os.path.join(out, "outcomes"))
+    outcomes = dispatch.read_partition(spark, os.path.join(out, "outcomes"), run_id, _ddl(outcomes))
+    result = dispatch.apply_answers(
+        requests, tb.courier_answers, tb.order_info, tb.delivery_info, run_id, t, outcomes=outcomes
+    )
     tables_dir = os.path.join(out, "tables", f"run_id={run_id}")
     result["order_info"].write.mode("overwrite").parquet(os.path.join(tables_dir, "order_info"))
     result["delivery_info"].write.mode("overwrite").parquet(os.path.join(tables_dir, "delivery_info"))
-    for name in ("outcomes", "alerts", "audit", "summary"):
+    read = {"outcomes": outcomes}
+    for name in ("alerts", "audit", "summary"):
         dispatch.write_partition(result[name], os.path.join(out, name))
-    read = {}
-    for name in ("outcomes", "alerts", "audit", "summary"):
-        part = os.path.join(out, name)
-        read[name] = dispatch.read_partition(spark, part, run_id, _ddl(result[name]))
+        read[name] = dispatch.read_partition(spark, os.path.join(out, name), run_id, _ddl(result[name]))
     read["order_info"] = spark.read.parquet(os.path.join(tables_dir, "order_info"))
     read["delivery_info"] = spark.read.parquet(os.path.join(tables_dir, "delivery_info"))
     return read
@@ -343,3 +355,130 @@ def dispatch_latency(spark: SparkSession, base: str) -> DataFrame:
 def accepted_not_registered(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
     tb = Tables(spark, base)
     return ans.accepted_not_registered(tb.courier_answers, tb.delivery_info, t)
+
+
+class StageFailed(RuntimeError):
+    """A stage of the dispatch tick failed; the stages after it did not run."""
+
+    def __init__(self, stage: str, cause: Exception):
+        super().__init__(f"dispatch stage '{stage}' failed: {cause}")
+        self.stage = stage
+
+
+def dispatch_cycle(
+    spark: SparkSession, base: str, t=DEFAULT_T, run_id: int = DEFAULT_RUN_ID, out: str | None = None
+) -> DataFrame:
+    """One ten-minute tick: dispatch, then answers, then tracking; returns one summary row.
+
+    Every output is keyed by ``run_id`` and replaced on a rerun, so a stopped
+    or finished run can be run again with the same result.  A stage writes a
+    status row before the next one starts; a failure is recorded there and
+    stops the tick.  API keys appear only in the tracking output.
+    """
+    out = out or new_work_dir(spark, "tick")
+    tb = Tables(spark, base)
+    status_path = os.path.join(out, "stages")
+
+    def record(stage: str, state: str, error: str = "") -> None:
+        row = spark.createDataFrame(
+            [(run_id, stage, state, error)], "run_id int, stage string, state string, error string"
+        )
+        row.write.mode("overwrite").parquet(os.path.join(status_path, f"run_id={run_id}", f"stage={stage}"))
+
+    def run(stage, fn):
+        try:
+            result = fn()
+        except Exception as exc:
+            record(stage, "failed", str(exc)[:2000])
+            raise StageFailed(stage, exc) from exc
+        record(stage, "done")
+        return result
+
+    def stage_dispatch():
+        pending = _manifest(tb, t)
+        outbox = os.path.join(out, "outbox")
+        dispatch.write_request_outbox(dispatch.prepare_requests(pending, tb.order_items, run_id), outbox)
+        dispatch.write_partition(dispatch.held_back_orders(pending, tb.order_items, run_id), os.path.join(out, "held_back"))
+        return dispatch.read_partition(spark, outbox, run_id, dispatch.REQUEST_SCHEMA)
+
+    requests = run("dispatch", stage_dispatch)
+
+    def stage_answers():
+        return apply_and_write(spark, tb, requests, run_id, t, out)
+
+    applied = run("answers", stage_answers)
+
+    def stage_tracking():
+        tracked = tracking.orders_to_track(
+            applied["delivery_info"], applied["order_info"], tb.client_settings, DEFAULTS.courier, t
+        ).withColumn("run_id", F.lit(run_id).cast("int"))
+        dispatch.write_partition(tracked, os.path.join(out, "tracking"))
+        return dispatch.read_partition(
+            spark, os.path.join(out, "tracking"), run_id, "run_id int, auth string, n bigint, order_number bigint, tracking_number string"
+        )
+
+    tracked = run("tracking", stage_tracking)
+
+    held = dispatch.read_partition(spark, os.path.join(out, "held_back"), run_id, "run_id int, order_number bigint, reason string")
+    outcomes = applied["outcomes"]
+    counts = outcomes.agg(
+        F.count(F.when(F.col("outcome") == "accepted", 1)).alias("accepted"),
+        F.count(F.when(F.col("outcome") == "rejected", 1)).alias("rejected"),
+        F.count(F.when(F.col("outcome") == "unanswered", 1)).alias("unanswered"),
+    )
+    return counts.select(
+        F.lit(run_id).cast("int").alias("run_id"),
+        requests.agg(F.count(F.lit(1))).scalar().alias("requests"),
+        held.agg(F.count(F.lit(1))).scalar().alias("held_back"),
+        "accepted",
+        "rejected",
+        "unanswered",
+        tracked.agg(F.count(F.lit(1))).scalar().alias("tracked"),
+    )
+
+
+def stream_statuses(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run the newest-status stream over the status documents and return the current table."""
+    from courierlake.sources.tables import table_path
+    from courierlake.streaming import statuses as st
+
+    out = out or new_work_dir(spark, "status-stream")
+    query = st.start_status_stream(
+        spark, table_path(base, "status_docs"), os.path.join(out, "newest"), os.path.join(out, "checkpoint")
+    )
+    query.awaitTermination()
+    return st.read_newest_statuses(spark, os.path.join(out, "newest"))
+
+
+def stream_status_rejects(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run the reject-quarantine stream over the status documents and return the reject table."""
+    from courierlake.sources.tables import table_path
+    from courierlake.streaming import statuses as st
+
+    out = out or new_work_dir(spark, "reject-stream")
+    query = st.start_reject_stream(
+        spark, table_path(base, "status_docs"), os.path.join(out, "rejects"), os.path.join(out, "checkpoint")
+    )
+    query.awaitTermination()
+    return spark.read.schema("doc_id bigint, delivery_n bigint, received_at timestamp_ntz, reason string").parquet(
+        os.path.join(out, "rejects")
+    )
+
+
+def stream_answers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run the answer stream over the courier answers and return the outcome per (run, order)."""
+    from courierlake.sources.tables import table_path
+    from courierlake.streaming import answers as sa
+
+    tb = Tables(spark, base)
+    out = out or new_work_dir(spark, "answer-stream")
+    query = sa.start_answer_stream(
+        spark,
+        table_path(base, "courier_answers"),
+        os.path.join(out, "state"),
+        os.path.join(out, "checkpoint"),
+        tb.order_info,
+        tb.delivery_info,
+    )
+    query.awaitTermination()
+    return sa.read_answer_outcomes(spark, os.path.join(out, "state"))
