@@ -273,14 +273,12 @@ def decode_statuses(spark: SparkSession, base: str, out: str | None = None) -> D
     """Decode status documents; statuses and rejected documents are written as separate outputs."""
     tb = Tables(spark, base)
     out = out or new_work_dir(spark, "statuses")
-    docs = documents.parse_status_documents(documents.distinct_documents(tb.status_docs))
-    docs.write.mode("overwrite").parquet(os.path.join(out, "parsed"))
-    parsed = spark.read.parquet(os.path.join(out, "parsed"))
-    rejects = parsed.where(~F.col("accepted")).select("doc_id", "delivery_n", "received_at", "reason")
+    rows = documents.document_rows(tb.status_docs)
+    rows.write.mode("overwrite").parquet(os.path.join(out, "rows"))
+    parsed = spark.read.parquet(os.path.join(out, "rows"))
+    rejects = parsed.where(F.col("reason").isNotNull()).select("doc_id", "delivery_n", "received_at", "reason")
     rejects.write.mode("overwrite").parquet(os.path.join(out, "status_rejects"))
-    orders = parsed.where(F.col("accepted")).select(
-        *documents.DOC_KEYS, F.posexplode("orders").alias("order_pos", "o")
-    )
+    orders = parsed.where(F.col("reason").isNull())
     documents.statuses_from_orders(orders).write.mode("overwrite").parquet(os.path.join(out, "statuses"))
     return spark.read.parquet(os.path.join(out, "statuses"))
 

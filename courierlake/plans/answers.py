@@ -29,16 +29,23 @@ def answer_outcomes_by_run(answers: DataFrame) -> DataFrame:
 
 
 def rejection_reasons(answers: DataFrame) -> DataFrame:
-    """Frequency of each rejection reason over the distinct answers without ``Ok``."""
-    rows = classified_answers(answers).where(~F.col("a.status_ok"))
+    """Frequency of each rejection reason over the distinct answers without ``Ok``.
+
+    The reason is NULL for accepted answers and that group is dropped after
+    the aggregate, so the parse is never copied into a filter.
+    """
     reason = (
-        F.when(~F.col("a.well_formed"), F.lit("malformed"))
+        F.when(F.col("a.status_ok"), F.lit(None).cast("string"))
+        .when(~F.col("a.well_formed"), F.lit("malformed"))
         .when(F.col("a.message").isNotNull(), F.col("a.message"))
         .when(F.col("a.single_status").isNotNull(), F.concat(F.lit("status:"), F.col("a.single_status")))
         .otherwise(F.lit("other"))
     )
-    return rows.groupBy(reason.alias("reason")).agg(
-        F.count(F.lit(1)).alias("answers"), F.countDistinct("order_number").alias("orders")
+    rows = classified_answers(answers).select("order_number", reason.alias("reason"))
+    return (
+        rows.groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("answers"), F.countDistinct("order_number").alias("orders"))
+        .where(F.col("reason").isNotNull())
     )
 
 
@@ -72,12 +79,13 @@ def first_acceptance(answers: DataFrame, t=None) -> DataFrame:
     rows = answers
     if t is not None:
         rows = rows.where(F.col("received_at") <= ts_lit(t))
+    ok = answer_fields(F.col("body"))["status_ok"]
     return (
         rows.select("order_number", "received_at", "body")
         .distinct()
-        .where(answer_fields(F.col("body"))["status_ok"])
         .groupBy("order_number")
-        .agg(F.min("received_at").alias("first_ok_at"))
+        .agg(F.min(F.when(ok, F.col("received_at"))).alias("first_ok_at"))
+        .where(F.col("first_ok_at").isNotNull())
     )
 
 

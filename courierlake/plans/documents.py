@@ -48,11 +48,40 @@ def parse_status_documents(status_docs: DataFrame) -> DataFrame:
     )
 
 
+def document_rows(status_docs: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per decoded order of an accepted document, and one reject row per other document.
+
+    Columns: the document keys, ``order_pos`` and ``o`` (the decoded order)
+    for accepted documents, ``reason`` for rejected ones.  Every document is
+    parsed exactly once: both kinds of rows come out of a single ``explode``,
+    and filters on its output cannot be pushed below it, so Catalyst never
+    copies the parse into a filter condition.
+    """
+    docs = distinct_documents(status_docs) if dedupe else status_docs
+    parsed = parse_status_documents(docs)
+    item = "struct<order_pos:int,o:{o},reason:string>".format(
+        o=parsed.schema["orders"].dataType.elementType.simpleString()
+    )
+    decoded = F.transform(
+        F.col("orders"),
+        lambda o, i: F.struct(i.cast("int").alias("order_pos"), o.alias("o"), F.lit(None).cast("string").alias("reason")),
+    )
+    rejected = F.array(
+        F.struct(
+            F.lit(None).cast("int").alias("order_pos"),
+            F.lit(None).cast(parsed.schema["orders"].dataType.elementType).alias("o"),
+            F.col("reason").alias("reason"),
+        )
+    )
+    items = F.when(F.col("accepted"), decoded).otherwise(rejected).cast(f"array<{item}>")
+    return parsed.select(*DOC_KEYS, F.explode(items).alias("item")).select(
+        *DOC_KEYS, "item.order_pos", "item.o", "item.reason"
+    )
+
+
 def decoded_orders(status_docs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per ``Order`` of every accepted document, with the nested ``o`` struct."""
-    docs = distinct_documents(status_docs) if dedupe else status_docs
-    parsed = parse_status_documents(docs).where(F.col("accepted"))
-    return parsed.select(*DOC_KEYS, F.posexplode("orders").alias("order_pos", "o"))
+    return document_rows(status_docs, dedupe).where(F.col("reason").isNull()).drop("reason")
 
 
 def statuses_from_orders(orders: DataFrame) -> DataFrame:
@@ -72,10 +101,9 @@ def decode_statuses(status_docs: DataFrame) -> DataFrame:
 
 def status_rejects(status_docs: DataFrame, dedupe: bool = True) -> DataFrame:
     """Documents that cannot be decoded: ``malformed`` or ``no_order``."""
-    docs = distinct_documents(status_docs) if dedupe else status_docs
     return (
-        parse_status_documents(docs)
-        .where(~F.col("accepted"))
+        document_rows(status_docs, dedupe)
+        .where(F.col("reason").isNotNull())
         .select("doc_id", "delivery_n", "received_at", "reason")
     )
 

@@ -24,7 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlake.plans.documents import NEWEST_FIRST, parse_status_documents, statuses_from_orders
+from courierlake.plans.documents import NEWEST_FIRST, document_rows, statuses_from_orders
 from courierlake.sources.tables import schema_of
 
 
@@ -41,10 +41,7 @@ def read_status_stream(spark: SparkSession, source: str, max_files_per_trigger:
 
 def newest_status_updates(docs: DataFrame) -> DataFrame:
     """Streaming aggregate: the newest decoded status per shipment."""
-    parsed = parse_status_documents(docs).where(F.col("accepted"))
-    orders = parsed.select(
-        "doc_id", "delivery_n", "received_at", "landed_at", F.posexplode("orders").alias("order_pos", "o")
-    )
+    orders = document_rows(docs, dedupe=False).where(F.col("reason").isNull())
     statuses = statuses_from_orders(orders).where(F.col("delivery_n").isNotNull())
     payload = F.struct("doc_id", "order_pos", "received_at", "status", "status_datetime")
     return statuses.groupBy("delivery_n").agg(F.max_by(payload, F.struct(*NEWEST_FIRST)).alias("s"))
@@ -107,8 +104,8 @@ def start_reject_stream(
     """Start the quarantine stream of undecodable documents; returns the ``StreamingQuery``."""
     docs = read_status_stream(spark, source, max_files_per_trigger).dropDuplicates(["doc_id"])
     rejects = (
-        parse_status_documents(docs)
-        .where(~F.col("accepted"))
+        document_rows(docs, dedupe=False)
+        .where(F.col("reason").isNotNull())
         .select("doc_id", "delivery_n", "received_at", "reason")
     )
     writer = rejects.writeStream.format("parquet").outputMode("append").option(
