@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -181,7 +182,7 @@ def test_acks_resolution_and_replay(spark):
     # Applying the same batch again on the result changes nothing.
     again_orders, again_dels, again = deliveries.register_acks(acks.drop("batch_id"), new_orders, new_dels, T)
     assert {r.outcome for r in again.where(F.col("id") == 1).collect()} == {"unchanged"}
-    assert sorted(map(tuple, again_dels.collect())) == sorted(map(tuple, new_dels.collect()))
+    assert Counter(map(tuple, again_dels.collect())) == Counter(map(tuple, new_dels.collect()))
     # Closing by order number reproduces the literal procedure: B's row (ff_order_info_id 2) closes.
     _, literal, _ = deliveries.register_acks(acks.drop("batch_id"), orders, dels, T, close_key="order_number")
     closed = {r.n for r in literal.collect() if r.td == ts(T)}
