@@ -480,3 +480,13 @@ def stream_answers(spark: SparkSession, base: str, out: str | None = None) -> Da
     )
     query.awaitTermination()
     return sa.read_answer_outcomes(spark, os.path.join(out, "state"))
+
+
+def predict_answer_rejection(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Score each pending order by the learned chance that the courier rejects its request."""
+    from courierlake.plans import scoring
+
+    tb = Tables(spark, base)
+    rows = scoring.training_rows(tb.courier_answers, tb.order_info, tb.order_items)
+    model, _ = scoring.fit_rejection_model(rows)
+    return scoring.score_pending(model, _manifest(tb, t), tb.order_info, tb.order_items, tb.courier_answers, t)
