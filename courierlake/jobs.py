@@ -490,3 +490,14 @@ def predict_answer_rejection(spark: SparkSession, base: str, t=DEFAULT_T) -> Dat
     rows = scoring.training_rows(tb.courier_answers, tb.order_info, tb.order_items)
     model, _ = scoring.fit_rejection_model(rows)
     return scoring.score_pending(model, _manifest(tb, t), tb.order_info, tb.order_items, tb.courier_answers, t)
+
+
+def replay_answer_runs(spark: SparkSession, base: str, first_run_at: str = "2025-03-01 00:00:00") -> DataFrame:
+    """Rebuild every past dispatch run: orders sent, answered and accepted per run."""
+    from courierlake.plans import replay
+
+    tb = Tables(spark, base)
+    runs = tb.courier_answers.agg(F.max("run_id")).first()[0] or 0
+    return replay.replay_answer_runs(
+        tb.order_info, tb.doc_out, tb.courier_params, tb.courier_answers, int(runs), first_run_at
+    )

@@ -226,62 +226,72 @@ def stale_pending_orders(rows_with_ready_at: DataFrame, t=DEFAULT_T, hours: floa
     ).where(F.col("hours_waiting") > F.lit(float(hours)))
 
 
-def pending_backlog_curve(
+def pending_index_ranges(
     order_info: DataFrame,
     doc_out: DataFrame,
     courier_params: DataFrame,
-    day: str = "2025-05-31",
-    step_minutes: int = 10,
+    start: str,
+    step_minutes: int,
+    steps: int,
     settings: Settings = DEFAULTS,
+    ignore_placed: bool = False,
 ) -> DataFrame:
-    """Distinct pending orders at each dispatch instant of ``day``.
-
-    Instead of evaluating the selection once per instant, the order,
-    document and parameter versions are joined on their keys alone, the
-    intersection of their validity ranges is mapped to the range of instant
-    indexes it covers, overlapping ranges of one order are merged, and a
-    +1/-1 sweep over the instants counts the orders.  The work grows with the
-    number of versions, not with versions times instants.
+    """For each order, the ranges of instant indexes ``k`` at which it is pending.
+
+    Instant ``k`` is ``start + k * step_minutes``, ``0 <= k < steps``.  The
+    order, document and parameter versions are joined on their keys alone and
+    the intersection of their validity ranges is mapped to the indexes it
+    covers, so the work grows with the number of versions, not with versions
+    times instants.  With ``ignore_placed`` the placed flag is not tested
+    (it is rewritten on every version once set, so it cannot tell what was
+    pending in the past).  Columns: ``id``, ``ff_order_id``, ``k_lo``, ``k_hi``.
     """
-    spark = order_info.sparkSession
-    steps = (24 * 60) // step_minutes
     step_us = step_minutes * 60 * 1_000_000
-    start = ts_lit(f"{day} 00:00:00")
-    lo_bound = F.timestamp_add("MINUTE", F.lit(-step_minutes), start)
-    hi_bound = F.timestamp_add("MINUTE", F.lit(steps * step_minutes), start)
-
-    o = unplaced_orders(order_info, settings.courier).select(
-        "id", "ff_order_id", F.col("fd").alias("o_fd"), F.col("td").alias("o_td")
-    )
+    begin = ts_lit(start)
+    lo_bound = F.timestamp_add("MINUTE", F.lit(-step_minutes), begin)
+    hi_bound = F.timestamp_add("MINUTE", F.lit(steps * step_minutes), begin)
+
+    if ignore_placed:
+        orders = order_info.where((F.col("is_normalized") == 1) & (F.col("courier_service") == settings.courier))
+    else:
+        orders = unplaced_orders(order_info, settings.courier)
+    o = orders.select("id", "ff_order_id", F.col("fd").alias("o_fd"), F.col("td").alias("o_td"))
     d = assembled_docs(doc_out, settings.assembled_status).select(
         "n", F.col("fd").alias("d_fd"), F.col("td").alias("d_td")
     )
-    p = courier_params.select(
-        "ff_order_info_id", F.col("fd").alias("p_fd"), F.col("td").alias("p_td")
-    )
-    # Only versions that can be current on the day take part.
-    o = o.where((F.col("o_fd") < hi_bound) & (F.col("o_td") >= start))
-    d = d.where((F.col("d_fd") < hi_bound) & (F.col("d_td") >= start))
-    p = p.where((F.col("p_fd") < hi_bound) & (F.col("p_td") >= start))
+    p = courier_params.select("ff_order_info_id", F.col("fd").alias("p_fd"), F.col("td").alias("p_td"))
+    # Only versions that can be current at one of the instants take part.
+    o = o.where((F.col("o_fd") < hi_bound) & (F.col("o_td") >= begin))
+    d = d.where((F.col("d_fd") < hi_bound) & (F.col("d_td") >= begin))
+    p = p.where((F.col("p_fd") < hi_bound) & (F.col("p_td") >= begin))
     combos = o.join(d, o["ff_order_id"] == d["n"]).join(p, o["id"] == p["ff_order_info_id"])
     lo = F.greatest("o_fd", "d_fd", "p_fd")
     hi = F.least("o_td", "d_td", "p_td")
     clamp_lo = F.least(F.greatest(lo, lo_bound), hi_bound)
     clamp_hi = F.least(F.greatest(hi, lo_bound), hi_bound)
-    lo_us = F.timestamp_diff("MICROSECOND", start, clamp_lo)
-    hi_us = F.timestamp_diff("MICROSECOND", start, clamp_hi)
+    lo_us = F.timestamp_diff("MICROSECOND", begin, clamp_lo)
+    hi_us = F.timestamp_diff("MICROSECOND", begin, clamp_hi)
     k_lo = F.greatest(F.ceil(lo_us / F.lit(float(step_us))).cast("int"), F.lit(0))
     k_hi = F.least(F.floor(hi_us / F.lit(float(step_us))).cast("int"), F.lit(steps - 1))
-    ranges = (
+    return (
         combos.where(lo <= hi)
-        .select("id", k_lo.alias("k_lo"), k_hi.alias("k_hi"))
+        .select("id", "ff_order_id", k_lo.alias("k_lo"), k_hi.alias("k_hi"))
         .where(F.col("k_lo") <= F.col("k_hi"))
         .distinct()
     )
-    # Merge overlapping or adjacent ranges per order so each instant counts once.
+
+
+def count_over_instants(ranges: DataFrame, steps: int) -> DataFrame:
+    """Distinct ``id`` per instant index ``k`` covered by ``ranges(id, k_lo, k_hi)``.
+
+    Overlapping or adjacent ranges of one id are merged first, then a +1/-1
+    sweep over the indexes counts ids.  The final running sum runs over at
+    most ``steps`` rows (one per instant).
+    """
+    spark = ranges.sparkSession
     w = Window.partitionBy("id").orderBy("k_lo", "k_hi")
     prev_hi = F.max("k_hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    grouped = ranges.withColumn(
+    grouped = ranges.select("id", "k_lo", "k_hi").withColumn(
         "grp",
         F.sum(F.when(prev_hi.isNull() | (F.col("k_lo") > prev_hi + 1), 1).otherwise(0)).over(
             w.rowsBetween(Window.unboundedPreceding, 0)
@@ -293,13 +303,29 @@ def pending_backlog_curve(
     )
     per_k = deltas.groupBy("k").agg(F.sum("delta").alias("delta"))
     instants = spark.range(steps).select(F.col("id").cast("int").alias("k"))
-    curve = instants.join(F.broadcast(per_k.where(F.col("k") < steps)), "k", "left")
+    curve = instants.join(per_k.where(F.col("k") < steps), "k", "left")
     running = F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(
         Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     )
-    return curve.select(
-        F.timestamp_add("MINUTE", F.col("k") * step_minutes, start).alias("at"),
-        running.cast("bigint").alias("pending"),
+    return curve.select("k", running.cast("bigint").alias("count"))
+
+
+def pending_backlog_curve(
+    order_info: DataFrame,
+    doc_out: DataFrame,
+    courier_params: DataFrame,
+    day: str = "2025-05-31",
+    step_minutes: int = 10,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Distinct pending orders at each dispatch instant of ``day`` (placed flags as stored)."""
+    steps = (24 * 60) // step_minutes
+    start = f"{day} 00:00:00"
+    ranges = pending_index_ranges(order_info, doc_out, courier_params, start, step_minutes, steps, settings)
+    counts = count_over_instants(ranges, steps)
+    return counts.select(
+        F.timestamp_add("MINUTE", F.col("k") * step_minutes, ts_lit(start)).alias("at"),
+        F.col("count").alias("pending"),
     )
 
 
