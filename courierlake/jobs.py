@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from courierlake.operators import aggregates
 from courierlake.plans import answers as ans
 from courierlake.plans import audits, deliveries, dispatch, documents, manifest, tracking
-from courierlake.session import new_work_dir
+from courierlake.session import new_work_dir, run_concurrently
 from courierlake.settings import DEFAULT_BATCH_ID, DEFAULT_RUN_ID, DEFAULT_T, DEFAULTS
 from courierlake.sources.tables import VERSIONED_TABLES, Tables
 
@@ -119,11 +119,16 @@ def apply_and_write(
         requests, tb.courier_answers, tb.order_info, tb.delivery_info, run_id, t, outcomes=outcomes
     )
     tables_dir = os.path.join(out, "tables", f"run_id={run_id}")
-    result["order_info"].write.mode("overwrite").parquet(os.path.join(tables_dir, "order_info"))
-    result["delivery_info"].write.mode("overwrite").parquet(os.path.join(tables_dir, "delivery_info"))
+    writes = [
+        lambda: result["order_info"].write.mode("overwrite").parquet(os.path.join(tables_dir, "order_info")),
+        lambda: result["delivery_info"].write.mode("overwrite").parquet(os.path.join(tables_dir, "delivery_info")),
+    ] + [
+        (lambda name=name: dispatch.write_partition(result[name], os.path.join(out, name)))
+        for name in ("alerts", "audit", "summary")
+    ]
+    run_concurrently(writes)
     read = {"outcomes": outcomes}
     for name in ("alerts", "audit", "summary"):
-        dispatch.write_partition(result[name], os.path.join(out, name))
         read[name] = dispatch.read_partition(spark, os.path.join(out, name), run_id, _ddl(result[name]))
     read["order_info"] = spark.read.parquet(os.path.join(tables_dir, "order_info"))
     read["delivery_info"] = spark.read.parquet(os.path.join(tables_dir, "delivery_info"))
@@ -395,8 +400,14 @@ def dispatch_cycle(
     def stage_dispatch():
         pending = _manifest(tb, t)
         outbox = os.path.join(out, "outbox")
-        dispatch.write_request_outbox(dispatch.prepare_requests(pending, tb.order_items, run_id), outbox)
-        dispatch.write_partition(dispatch.held_back_orders(pending, tb.order_items, run_id), os.path.join(out, "held_back"))
+        run_concurrently(
+            [
+                lambda: dispatch.write_request_outbox(dispatch.prepare_requests(pending, tb.order_items, run_id), outbox),
+                lambda: dispatch.write_partition(
+                    dispatch.held_back_orders(pending, tb.order_items, run_id), os.path.join(out, "held_back")
+                ),
+            ]
+        )
         return dispatch.read_partition(spark, outbox, run_id, dispatch.REQUEST_SCHEMA)
 
     requests = run("dispatch", stage_dispatch)

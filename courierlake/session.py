@@ -72,3 +72,24 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def run_concurrently(actions, max_workers: int = 4) -> list:
+    """Run independent Spark actions (callables) as concurrent jobs; return their results in order.
+
+    Independent writes of one job (several small outputs, or outputs that
+    read different inputs) then share the cluster instead of waiting for each
+    other.  The first failure is raised after all actions finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
+    return [f.result() for f in futures]
