@@ -203,3 +203,31 @@ def test_durations_with_one_hot_shipment(spark):
         for j, r in enumerate(seq):
             want.add((r[0], seq[j + 1][3] if j + 1 < len(seq) else None))
     assert got == want
+
+
+def test_replay_batches_in_order_and_resume(spark, scratch):
+    orders = spark.createDataFrame([_order(1, 21), _order(2, 22)], SCHEMAS["order_info"])
+    dels = spark.createDataFrame([_delivery(5, 1, "first")], SCHEMAS["delivery_info"])
+    acks = spark.createDataFrame(
+        [
+            (1, "21", "Fresh21"),
+            (1, "21", "Fresh21"),
+            (2, "21", "Fresh21"),  # the same ack again in the next batch: nothing changes
+            (3, "22", "Fresh22"),
+            (3, "21", "Fresh21b"),  # a new tracking number replaces the open version
+        ],
+        SCHEMAS["delivery_acks"],
+    )
+    final = deliveries.replay_ack_batches(spark, acks, orders, dels, scratch, first_day="2024-01-01 00:00:00")
+    rows = sorted((r.ff_order_info_id, r.delivery_tracking, r.fd, r.td) for r in final.collect())
+    day = lambda d: ts(f"2024-01-{d:02d} 00:00:00")
+    assert rows == [
+        (1, "Fresh21", day(2), day(4)),
+        (1, "Fresh21b", day(4), OPEN),
+        (1, "first", ts("2024-01-01 00:00:00"), day(2)),
+        (2, "Fresh22", day(4), OPEN),
+    ]
+    assert final.select("n").distinct().count() == 4
+    # A second call finds every batch complete and returns the same table.
+    again = deliveries.replay_ack_batches(spark, acks, orders, dels, scratch, first_day="2024-01-01 00:00:00")
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, final.collect()))
