@@ -55,6 +55,7 @@ def test_order_number_text(spark):
     assert [r[0] for r in df.select(X.parse_order_number(F.col("v"))).collect()] == [123, None, None, None, -5]
 
 
+# Made-up courier answers, some deliberately malformed.
 @pytest.mark.parametrize(
     "body, ok",
     [
@@ -80,6 +81,7 @@ def _docs(spark, bodies):
 
 
 def test_decode_defaults_and_rejects(spark):
+    # Made-up status documents; the last three are deliberately empty, foreign or truncated.
     docs = _docs(
         spark,
         [
@@ -125,6 +127,7 @@ def test_goods_keep_repeats_and_sort(spark):
 
 
 def test_api_key_newest_wins(spark):
+    # Made-up key values, not real credentials.
     rows = [
         ("courier.api_key", 1, "old", ts("2024-01-01 00:00:00"), OPEN),
         ("courier.api_key", 1, "new", ts("2024-01-10 00:00:00"), OPEN),
