@@ -122,9 +122,9 @@ def apply_and_write(
     writes = [
         lambda: result["order_info"].write.mode("overwrite").parquet(os.path.join(tables_dir, "order_info")),
         lambda: result["delivery_info"].write.mode("overwrite").parquet(os.path.join(tables_dir, "delivery_info")),
-    ] + [
-        (lambda name=name: dispatch.write_partition(result[name], os.path.join(out, name)))
-        for name in ("alerts", "audit", "summary")
+        lambda: dispatch.write_alert_queue(result["alerts"], os.path.join(out, "alerts")),
+        lambda: dispatch.write_dispatch_audit(result["audit"], os.path.join(out, "audit")),
+        lambda: dispatch.write_partition(result["summary"], os.path.join(out, "summary")),
     ]
     run_concurrently(writes)
     read = {"outcomes": outcomes}

@@ -38,6 +38,11 @@ def join_client_property(
     return orders.join(right, orders["contragent_n"] == right["client_n"], "left")
 
 
+def join_delivery_orders(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
+    """Deliveries with their orders (``ff_order_info_id = id``); repeated versions multiply pairs."""
+    return deliveries.join(orders, deliveries["ff_order_info_id"] == orders["id"], "inner")
+
+
 def lookup_setting(settings: DataFrame, name: str, t) -> DataFrame:
     """One row per client: the value of setting ``name`` valid at ``t``.
 

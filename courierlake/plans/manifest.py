@@ -12,7 +12,7 @@ from courierlake.functions.expressions import (
     ts_lit,
 )
 from courierlake.operators.filters import assembled_docs, unplaced_orders
-from courierlake.operators.joins import join_client_property
+from courierlake.operators.joins import join_client_property, join_courier_params, join_order_docs
 from courierlake.operators.temporal import as_of
 from courierlake.settings import DEFAULT_T, DEFAULTS, Settings
 from courierlake.sources.tables import Tables
@@ -75,9 +75,7 @@ def manifest_rows(
         "ff_order_info_id", "service_type", F.col("fd").alias("p_fd")
     )
     props = client_props.select("client_n", "client_prop_items_n", "val_str", "fd", "td")
-    joined = o.join(d, o["ff_order_id"] == d["n"], "inner").join(
-        p, o["id"] == p["ff_order_info_id"], "inner"
-    )
+    joined = join_courier_params(join_order_docs(o, d), p)
     joined = join_client_property(joined, props, t, settings.site_name_property)
     return joined.select(
         shipping_time(F.col("time_from"), settings.default_time_from).alias("shippingtimefrom"),
