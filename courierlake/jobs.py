@@ -282,9 +282,13 @@ def decode_statuses(spark: SparkSession, base: str, out: str | None = None) -> D
     rows.write.mode("overwrite").parquet(os.path.join(out, "rows"))
     parsed = spark.read.parquet(os.path.join(out, "rows"))
     rejects = parsed.where(F.col("reason").isNotNull()).select("doc_id", "delivery_n", "received_at", "reason")
-    rejects.write.mode("overwrite").parquet(os.path.join(out, "status_rejects"))
-    orders = parsed.where(F.col("reason").isNull())
-    documents.statuses_from_orders(orders).write.mode("overwrite").parquet(os.path.join(out, "statuses"))
+    statuses = documents.statuses_from_orders(parsed.where(F.col("reason").isNull()))
+    run_concurrently(
+        [
+            lambda: rejects.write.mode("overwrite").parquet(os.path.join(out, "status_rejects")),
+            lambda: statuses.write.mode("overwrite").parquet(os.path.join(out, "statuses")),
+        ]
+    )
     return spark.read.parquet(os.path.join(out, "statuses"))
 
 

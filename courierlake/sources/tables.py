@@ -89,10 +89,17 @@ def scan_table(spark: SparkSession, base: str, table: str, strict: bool = True)
     """
     path = table_path(base, table)
     if strict:
-        _check_columns(spark.read.parquet(path), table)
+        key = (id(spark.sparkContext), path)
+        if key not in _CHECKED:
+            _check_columns(spark.read.parquet(path), table)
+            _CHECKED.add(key)
     return spark.read.schema(schema_of(table)).parquet(path)
 
 
+# Table paths whose stored schema was already checked in this Spark application.
+_CHECKED: set[tuple[int, str]] = set()
+
+
 def scan_versioned_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Read one of the versioned tables (rows valid over ``[fd, td]``)."""
     if table not in VERSIONED_TABLES:
