@@ -81,7 +81,7 @@ def prepare_dispatch(
     """Write the run's XML requests to the outbox (partition ``run_id``) and return that partition."""
     tb = Tables(spark, base)
     outbox = outbox or os.path.join(new_work_dir(spark, "dispatch"), "outbox")
-    dispatch.write_request_outbox(_requests(tb, t, run_id), outbox)
+    dispatch.write_request_outbox(_requests(tb, t, run_id), outbox, run_id)
     return dispatch.read_partition(spark, outbox, run_id, dispatch.REQUEST_SCHEMA)
 
 
@@ -113,7 +113,7 @@ def apply_and_write(
     A rerun of the run replaces its partitions and table folder.
     """
     outcomes = dispatch.answer_outcomes(requests, tb.courier_answers, run_id)
-    dispatch.write_partition(outcomes, os.path.join(out, "outcomes"))
+    dispatch.write_partition(outcomes, os.path.join(out, "outcomes"), run_id)
     outcomes = dispatch.read_partition(spark, os.path.join(out, "outcomes"), run_id, _ddl(outcomes))
     result = dispatch.apply_answers(
         requests, tb.courier_answers, tb.order_info, tb.delivery_info, run_id, t, outcomes=outcomes
@@ -122,9 +122,9 @@ def apply_and_write(
     writes = [
         lambda: result["order_info"].write.mode("overwrite").parquet(os.path.join(tables_dir, "order_info")),
         lambda: result["delivery_info"].write.mode("overwrite").parquet(os.path.join(tables_dir, "delivery_info")),
-        lambda: dispatch.write_alert_queue(result["alerts"], os.path.join(out, "alerts")),
-        lambda: dispatch.write_dispatch_audit(result["audit"], os.path.join(out, "audit")),
-        lambda: dispatch.write_partition(result["summary"], os.path.join(out, "summary")),
+        lambda: dispatch.write_alert_queue(result["alerts"], os.path.join(out, "alerts"), run_id),
+        lambda: dispatch.write_dispatch_audit(result["audit"], os.path.join(out, "audit"), run_id),
+        lambda: dispatch.write_partition(result["summary"], os.path.join(out, "summary"), run_id),
     ]
     run_concurrently(writes)
     read = {"outcomes": outcomes}
@@ -406,9 +406,11 @@ def dispatch_cycle(
         outbox = os.path.join(out, "outbox")
         run_concurrently(
             [
-                lambda: dispatch.write_request_outbox(dispatch.prepare_requests(pending, tb.order_items, run_id), outbox),
+                lambda: dispatch.write_request_outbox(
+                    dispatch.prepare_requests(pending, tb.order_items, run_id), outbox, run_id
+                ),
                 lambda: dispatch.write_partition(
-                    dispatch.held_back_orders(pending, tb.order_items, run_id), os.path.join(out, "held_back")
+                    dispatch.held_back_orders(pending, tb.order_items, run_id), os.path.join(out, "held_back"), run_id
                 ),
             ]
         )
@@ -425,7 +427,7 @@ def dispatch_cycle(
         tracked = tracking.orders_to_track(
             applied["delivery_info"], applied["order_info"], tb.client_settings, DEFAULTS.courier, t
         ).withColumn("run_id", F.lit(run_id).cast("int"))
-        dispatch.write_partition(tracked, os.path.join(out, "tracking"))
+        dispatch.write_partition(tracked, os.path.join(out, "tracking"), run_id)
         return dispatch.read_partition(
             spark, os.path.join(out, "tracking"), run_id, "run_id int, auth string, n bigint, order_number bigint, tracking_number string"
         )

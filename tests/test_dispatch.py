@@ -108,3 +108,14 @@ def test_dispatch_cycle_counts_and_rerun(spark, sf001, scratch):
     outbox = spark.read.parquet(os.path.join(scratch, "outbox"))
     assert outbox.count() == first.requests
     _ = dispatch
+
+
+def test_empty_rerun_replaces_the_run_partition(spark, sf001, scratch):
+    outbox = os.path.join(scratch, "outbox")
+    first = jobs.prepare_dispatch(spark, sf001, outbox=outbox)
+    assert first.count() > 0
+    other = jobs.prepare_dispatch(spark, sf001, run_id=7, outbox=outbox)
+    empty = spark.createDataFrame([], dispatch.REQUEST_SCHEMA)
+    dispatch.write_request_outbox(empty, outbox, 13248)
+    assert dispatch.read_partition(spark, outbox, 13248, dispatch.REQUEST_SCHEMA).count() == 0
+    assert dispatch.read_partition(spark, outbox, 7, dispatch.REQUEST_SCHEMA).count() == other.count()
