@@ -58,6 +58,11 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> Data
     return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
 
 
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace the folder ``<path>/batch_id=<batch_id>`` with ``df`` (a retried micro-batch rewrites it)."""
+    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+
+
 OUTCOME_SCHEMA = "run_id int, order_number bigint, ok boolean, first_ok_at timestamp_ntz, batch_id long"
 ALERT_SCHEMA = "run_id int, order_number bigint, subject string, body string, batch_id long"
 
@@ -111,13 +116,7 @@ def process_batch(
         F.coalesce(F.col("prev_ok"), F.lit(False)).alias("prev_ok"),
     )
     outcomes_path = os.path.join(out, "outcomes")
-    (
-        combined.select("run_id", "order_number", "ok", "first_ok_at", F.lit(batch_id).cast("long").alias("batch_id"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(outcomes_path)
-    )
+    _write_batch(combined.select("run_id", "order_number", "ok", "first_ok_at"), outcomes_path, batch_id)
     combined = spark.read.parquet(outcomes_path).where(F.col("batch_id") == batch_id).join(
         prior.select("run_id", "order_number", "prev_ok"), ["run_id", "order_number"], "left"
     )
@@ -137,15 +136,9 @@ def process_batch(
             "order_number",
             alert_subject(settings.alert_prefix, F.col("at")).alias("subject"),
             "body",
-            F.lit(batch_id).cast("long").alias("batch_id"),
         )
     )
-    (
-        alerts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(os.path.join(out, "alerts"))
-    )
+    _write_batch(alerts, os.path.join(out, "alerts"), batch_id)
 
     # Orders accepted for the first time: register at the first Ok answer's arrival.
     newly = combined.where(F.col("ok") & ~F.coalesce(F.col("prev_ok"), F.lit(False)))

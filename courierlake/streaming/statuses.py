@@ -61,7 +61,6 @@ def start_status_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
             "delivery_n",
             "s.doc_id",
             "s.order_pos",
@@ -69,12 +68,8 @@ def start_status_stream(
             "s.status",
             "s.status_datetime",
         )
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(out)
-        )
+        # Each micro-batch replaces its own folder, so a retried batch rewrites it.
+        rows.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
