@@ -169,8 +169,19 @@ def newest_status(statuses: DataFrame, t=None) -> DataFrame:
     )
 
 
-def late_status_docs(status_docs: DataFrame) -> DataFrame:
-    """Documents that landed after a newer document of the same shipment, and how far behind."""
+def _time_bucket(c, bucket_minutes: int):
+    """Start of the ``bucket_minutes``-wide time bucket of ``c`` (non-decreasing in ``c``)."""
+    width = bucket_minutes * 60 * 1_000_000
+    us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    return F.floor(us / F.lit(width)).cast("bigint")
+
+
+def late_status_docs(status_docs: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Documents that landed after a newer document of the same shipment, and how far behind.
+
+    ``bucket_minutes`` sets how finely one shipment's documents are split
+    for the ordered scan; any width gives the same result.
+    """
     docs = distinct_documents(status_docs).where(F.col("delivery_n").isNotNull()).select(
         "doc_id", "delivery_n", "received_at", "landed_at"
     )
@@ -178,7 +189,7 @@ def late_status_docs(status_docs: DataFrame) -> DataFrame:
         docs,
         key="delivery_n",
         order_col="landed_at",
-        bucket=F.date_trunc("HOUR", F.col("landed_at")),
+        bucket=_time_bucket(F.col("landed_at"), bucket_minutes),
         value="received_at",
         out="newest_before",
     )
@@ -192,8 +203,12 @@ def late_status_docs(status_docs: DataFrame) -> DataFrame:
     )
 
 
-def status_durations(statuses: DataFrame) -> DataFrame:
-    """How long each shipment stayed in each reported status, from consecutive statuses."""
+def status_durations(statuses: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """How long each shipment stayed in each reported status, from consecutive statuses.
+
+    ``bucket_minutes`` sets how finely one shipment's statuses are split for
+    the ordered scan; any width gives the same result.
+    """
     rows = statuses.where(F.col("delivery_n").isNotNull()).select(
         "delivery_n", "doc_id", "order_pos", "status", "received_at"
     )
@@ -201,7 +216,7 @@ def status_durations(statuses: DataFrame) -> DataFrame:
         rows,
         key="delivery_n",
         order_cols=NEWEST_FIRST,
-        bucket=F.date_trunc("HOUR", F.col("received_at")),
+        bucket=_time_bucket(F.col("received_at"), bucket_minutes),
         value="received_at",
         out="next_received_at",
     )

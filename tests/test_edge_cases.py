@@ -234,3 +234,15 @@ def test_replay_batches_in_order_and_resume(spark, scratch):
     # A second call finds every batch complete and returns the same table.
     again = deliveries.replay_ack_batches(spark, acks, orders, dels, scratch, first_day="2024-01-01 00:00:00")
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, final.collect()))
+
+
+@pytest.mark.parametrize("minutes", [1, 7, 60, 100000])
+def test_bucket_width_does_not_change_results(spark, sf0001, minutes):
+    from courierlake.sources.tables import Tables
+
+    docs = Tables(spark, sf0001).status_docs
+    statuses = documents.decode_statuses(docs)
+    base = Counter(map(tuple, documents.status_durations(statuses).collect()))
+    assert Counter(map(tuple, documents.status_durations(statuses, minutes).collect())) == base
+    late = Counter(map(tuple, documents.late_status_docs(docs).collect()))
+    assert Counter(map(tuple, documents.late_status_docs(docs, minutes).collect())) == late
