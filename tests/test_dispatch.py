@@ -53,7 +53,6 @@ def test_requests_round_trip(spark, sf001, scratch):
 
 
 def test_answer_outcomes_and_alerts(spark, sf001, scratch):
-    tb = Tables(spark, sf001)
     outcomes = {r.order_number: (r.outcome, r.tracking) for r in jobs.apply_answers(spark, sf001, out=scratch).collect()}
     requests = {r.order_number for r in jobs.prepare_dispatch(spark, sf001, outbox=os.path.join(scratch, "o2")).collect()}
     answers = defaultdict(set)
@@ -77,7 +76,6 @@ def test_answer_outcomes_and_alerts(spark, sf001, scratch):
     summary = jobs.dispatch_failure_summary(spark, sf001).collect()
     failed = sorted(n for n, (o, _) in want.items() if o == "rejected")
     assert [tuple(s) for s in summary] == [(13248, bool(failed), "".join(f"{n} " for n in failed))]
-    _ = tb
 
 
 def test_register_deliveries_matches_reference_without_keys(spark, sf001, scratch):
@@ -107,7 +105,6 @@ def test_dispatch_cycle_counts_and_rerun(spark, sf001, scratch):
     assert first.accepted + first.rejected + first.unanswered == first.requests
     outbox = spark.read.parquet(os.path.join(scratch, "outbox"))
     assert outbox.count() == first.requests
-    _ = dispatch
 
 
 def test_empty_rerun_replaces_the_run_partition(spark, sf001, scratch):
