@@ -7,6 +7,7 @@ import xml.etree.ElementTree as ET
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from courierlake import jobs
@@ -116,3 +117,18 @@ def test_empty_rerun_replaces_the_run_partition(spark, sf001, scratch):
     dispatch.write_request_outbox(empty, outbox, 13248)
     assert dispatch.read_partition(spark, outbox, 13248, dispatch.REQUEST_SCHEMA).count() == 0
     assert dispatch.read_partition(spark, outbox, 7, dispatch.REQUEST_SCHEMA).count() == other.count()
+
+
+def test_failing_stage_stops_the_tick(spark, sf0001, scratch):
+    base = os.path.join(scratch, "tables")
+    os.makedirs(base)
+    for name in os.listdir(sf0001):
+        if name != "courier_answers.parquet":
+            os.symlink(os.path.join(sf0001, name), os.path.join(base, name))
+    out = os.path.join(scratch, "tick")
+    with pytest.raises(jobs.StageFailed) as failure:
+        jobs.dispatch_cycle(spark, base, out=out)
+    assert failure.value.stage == "answers"
+    stages = {r.stage: r.state for r in spark.read.parquet(os.path.join(out, "stages")).collect()}
+    assert stages == {"dispatch": "done", "answers": "failed"}
+    assert not os.path.exists(os.path.join(out, "tracking"))
