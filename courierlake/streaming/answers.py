@@ -7,9 +7,12 @@ folder, keyed by the micro-batch id, so the stream keeps no hidden state:
   every ``(run_id, order_number)`` the batch touched;
 * ``alerts/batch_id=<b>``: one alert per new rejected ``(run_id,
   order_number, body)`` whose request is not accepted;
-* ``tables/batch_id=<b>``: ``order_info`` and ``delivery_info`` after the
-  orders first accepted in the batch are registered at their answer's
-  ``received_at``.
+* ``changes/{closes,opened,placed}/batch_id=<b>``: what registering the
+  orders first accepted in the batch (at their answer's ``received_at``)
+  changes in delivery history and order flags.  The tables themselves are
+  never rewritten: the current ``delivery_info`` and ``order_info`` are the
+  input tables with every logged change applied (:func:`current_tables`), so
+  a micro-batch writes only its own changes.
 
 A micro-batch reads only outputs of earlier micro-batches and replaces its
 own, so a retried micro-batch (after a stop or a lost executor) gives the
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 
 from courierlake.functions.expressions import alert_subject, make_tracking_number
 from courierlake.functions.xml import status_ok
-from courierlake.plans.deliveries import register_acks_at
+from courierlake.plans.deliveries import changes_from_outcomes, register_acks_at
+from courierlake.session import run_concurrently
 from courierlake.settings import DEFAULTS, Settings
 from courierlake.sources.tables import schema_of
 
@@ -67,25 +71,53 @@ OUTCOME_SCHEMA = "run_id int, order_number bigint, ok boolean, first_ok_at times
 ALERT_SCHEMA = "run_id int, order_number bigint, subject string, body string, batch_id long"
 
 
-def latest_tables(spark: SparkSession, out: str, batch_id: int, base_orders: DataFrame, base_deliveries: DataFrame):
-    """The order and delivery tables as left by the newest complete micro-batch before ``batch_id``."""
-    tables = os.path.join(out, "tables")
-    if _exists(spark, tables):
-        fs, hpath = _fs(spark, tables)
-        done = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("batch_id=") and fs.exists(status.getPath().suffix("/_DONE")):
-                b = int(name.split("=", 1)[1])
-                if b < batch_id:
-                    done.append(b)
-        if done:
-            folder = os.path.join(tables, f"batch_id={max(done)}")
-            return (
-                spark.read.schema(schema_of("order_info")).parquet(os.path.join(folder, "order_info")),
-                spark.read.schema(schema_of("delivery_info")).parquet(os.path.join(folder, "delivery_info")),
-            )
-    return base_orders, base_deliveries
+CLOSES_SCHEMA = "n bigint, td timestamp_ntz, batch_id long"
+PLACED_SCHEMA = "id bigint, batch_id long"
+
+
+def current_tables(
+    spark: SparkSession,
+    out: str,
+    base_orders: DataFrame,
+    base_deliveries: DataFrame,
+    before_batch: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """``(order_info, delivery_info)``: the input tables with the logged changes applied.
+
+    Only changes of micro-batches before ``before_batch`` count when it is
+    given; otherwise those of every completed micro-batch.
+    """
+    changes = os.path.join(out, "changes")
+    opened_schema = ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in schema_of("delivery_info").fields
+    ) + ", batch_id long"
+
+    def log(name: str, schema: str) -> DataFrame:
+        path = os.path.join(changes, name)
+        if not _exists(spark, path):
+            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(schema).parquet(path)
+        if before_batch is not None:
+            return rows.where(F.col("batch_id") < before_batch)
+        return rows.where(F.col("batch_id").isin(_done_batches(spark, out)))
+
+    from courierlake.operators.versioning import mark_placed
+    from courierlake.plans.deliveries import apply_delivery_changes
+
+    opened = log("opened", opened_schema).drop("batch_id")
+    closes = log("closes", CLOSES_SCHEMA).drop("batch_id")
+    placed = log("placed", PLACED_SCHEMA).drop("batch_id")
+    no_rows = spark.createDataFrame([], base_deliveries.schema)
+    deliveries = apply_delivery_changes(base_deliveries.unionByName(opened), closes, no_rows)
+    return mark_placed(base_orders, placed), deliveries
+
+
+def _done_batches(spark: SparkSession, out: str) -> list[int]:
+    path = os.path.join(out, "changes", "_done")
+    if not _exists(spark, path):
+        return []
+    fs, hpath = _fs(spark, path)
+    return [int(st.getPath().getName()) for st in fs.listStatus(hpath)]
 
 
 def process_batch(
@@ -147,12 +179,21 @@ def process_batch(
         make_tracking_number(F.col("order_number"), settings.tracking_prefix).alias("tracking"),
         "t",
     )
-    orders, deliveries = latest_tables(spark, out, batch_id, base_orders, base_deliveries)
-    new_orders, new_deliveries, _ = register_acks_at(acks, orders, deliveries)
-    folder = os.path.join(out, "tables", f"batch_id={batch_id}")
-    new_orders.write.mode("overwrite").parquet(os.path.join(folder, "order_info"))
-    new_deliveries.write.mode("overwrite").parquet(os.path.join(folder, "delivery_info"))
-    fs, hpath = _fs(spark, os.path.join(folder, "_DONE"))
+    orders, deliveries = current_tables(spark, out, base_orders, base_deliveries, before_batch=batch_id)
+    # Classify once and materialize the (small) outcomes; the three change
+    # outputs are derived from them and written as concurrent jobs.
+    classified = register_acks_at(acks, orders, deliveries)[2]
+    outcomes_path = os.path.join(out, "changes", "ack_outcomes")
+    _write_batch(classified, outcomes_path, batch_id)
+    classified = spark.read.parquet(os.path.join(outcomes_path, f"batch_id={batch_id}"))
+    changes = changes_from_outcomes(classified, deliveries)
+    run_concurrently(
+        [
+            (lambda name=name: _write_batch(changes[name], os.path.join(out, "changes", name), batch_id))
+            for name in ("closes", "opened", "placed")
+        ]
+    )
+    fs, hpath = _fs(spark, os.path.join(out, "changes", "_done", str(batch_id)))
     fs.create(hpath, True).close()
 
 

@@ -80,9 +80,9 @@ def test_answer_stream_equals_batch_across_restart(spark, sf0001, scratch):
     assert norm_rows(spark_rows(got)) == norm_rows(spark_rows(want))
     alerts = spark.read.parquet(os.path.join(out, "alerts"))
     assert alerts.count() == alerts.select("run_id", "order_number", "body").distinct().count()
-    # Every accepted order got exactly one new delivery row with its tracking number.
-    last = max(
-        int(n.split("=")[1]) for n in os.listdir(os.path.join(out, "tables")) if n.startswith("batch_id=")
-    )
-    deliveries = spark.read.parquet(os.path.join(out, "tables", f"batch_id={last}", "delivery_info"))
+    # Keys stay unique, and every accepted order has a delivery row with its tracking number.
+    orders, deliveries = sa.current_tables(spark, out, tb.order_info, tb.delivery_info)
     assert deliveries.select("n").distinct().count() == deliveries.count()
+    accepted = got.where(F.col("outcome") == "accepted").select(F.col("tracking").alias("delivery_tracking")).distinct()
+    assert accepted.join(deliveries, "delivery_tracking", "left_anti").count() == 0
+    assert orders.count() == tb.order_info.count()
