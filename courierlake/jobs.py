@@ -81,8 +81,30 @@ def prepare_dispatch(
     """Write the run's XML requests to the outbox (partition ``run_id``) and return that partition."""
     tb = Tables(spark, base)
     outbox = outbox or os.path.join(new_work_dir(spark, "dispatch"), "outbox")
-    dispatch.write_request_outbox(_requests(tb, t, run_id), outbox, run_id)
-    return dispatch.read_partition(spark, outbox, run_id, dispatch.REQUEST_SCHEMA)
+    requests, _ = dispatch_run(spark, tb, t, run_id, outbox, os.path.join(os.path.dirname(outbox), "held_back"))
+    return requests
+
+
+def dispatch_run(spark: SparkSession, tb: Tables, t, run_id: int, outbox: str, held_back: str):
+    """Write the run's per-order facts once, then its requests and held-back orders from them.
+
+    Returns ``(requests, held_back)`` read back from the written partitions.
+    """
+    facts_path = os.path.join(os.path.dirname(outbox), "order_facts")
+    dispatch.write_partition(
+        dispatch.order_facts(_manifest(tb, t), tb.order_items).withColumn("run_id", F.lit(run_id)), facts_path, run_id
+    )
+    facts = spark.read.parquet(os.path.join(facts_path, f"run_id={run_id}"))
+    run_concurrently(
+        [
+            lambda: dispatch.write_request_outbox(dispatch.requests_from_facts(facts, run_id), outbox, run_id),
+            lambda: dispatch.write_partition(dispatch.held_back_from_facts(facts, run_id), held_back, run_id),
+        ]
+    )
+    return (
+        dispatch.read_partition(spark, outbox, run_id, dispatch.REQUEST_SCHEMA),
+        dispatch.read_partition(spark, held_back, run_id, "run_id int, order_number bigint, reason string"),
+    )
 
 
 def _applied(spark: SparkSession, base: str, t, run_id) -> dict[str, DataFrame]:
@@ -402,21 +424,9 @@ def dispatch_cycle(
         return result
 
     def stage_dispatch():
-        pending = _manifest(tb, t)
-        outbox = os.path.join(out, "outbox")
-        run_concurrently(
-            [
-                lambda: dispatch.write_request_outbox(
-                    dispatch.prepare_requests(pending, tb.order_items, run_id), outbox, run_id
-                ),
-                lambda: dispatch.write_partition(
-                    dispatch.held_back_orders(pending, tb.order_items, run_id), os.path.join(out, "held_back"), run_id
-                ),
-            ]
-        )
-        return dispatch.read_partition(spark, outbox, run_id, dispatch.REQUEST_SCHEMA)
+        return dispatch_run(spark, tb, t, run_id, os.path.join(out, "outbox"), os.path.join(out, "held_back"))
 
-    requests = run("dispatch", stage_dispatch)
+    requests, held = run("dispatch", stage_dispatch)
 
     def stage_answers():
         return apply_and_write(spark, tb, requests, run_id, t, out)
@@ -434,7 +444,6 @@ def dispatch_cycle(
 
     tracked = run("tracking", stage_tracking)
 
-    held = dispatch.read_partition(spark, os.path.join(out, "held_back"), run_id, "run_id int, order_number bigint, reason string")
     outcomes = applied["outcomes"]
     counts = outcomes.agg(
         F.count(F.when(F.col("outcome") == "accepted", 1)).alias("accepted"),
