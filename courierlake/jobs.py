@@ -31,42 +31,51 @@ def pending_orders(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
 
 
 def dispatch_funnel(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Distinct orders passing each cumulative condition of the pending selection at ``t``."""
     tb = Tables(spark, base)
     return manifest.dispatch_funnel(tb.order_info, tb.doc_out, tb.courier_params, t)
 
 
 def duplicate_manifest_orders(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Orders appearing in two or more manifest rows, which would be sent twice."""
     return manifest.duplicate_manifest_orders(_manifest(Tables(spark, base), t))
 
 
 def service_type_load(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Pending courier work per service type: orders, manifest rows and parcels."""
     return manifest.service_type_load(_manifest(Tables(spark, base), t))
 
 
 def pending_backlog_by_client(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Pending backlog per client, showing clients that dominate the courier queue."""
     return manifest.pending_backlog_by_client(_manifest(Tables(spark, base), t))
 
 
 def stale_pending_orders(spark: SparkSession, base: str, t=DEFAULT_T, hours: float = 24) -> DataFrame:
+    """Orders ready for the courier for more than ``hours`` without being placed."""
     tb = Tables(spark, base)
     rows = manifest.manifest_rows(tb.order_info, tb.doc_out, tb.courier_params, tb.client_props, t)
     return manifest.stale_pending_orders(rows, t, hours)
 
 
 def pending_backlog_curve(spark: SparkSession, base: str, day: str = "2025-05-31") -> DataFrame:
+    """Distinct pending orders at each ten-minute dispatch instant of ``day``."""
     tb = Tables(spark, base)
     return manifest.pending_backlog_curve(tb.order_info, tb.doc_out, tb.courier_params, day)
 
 
 def order_goods_lists(spark: SparkSession, base: str) -> DataFrame:
+    """One sorted goods list per order number, as nested into dispatch requests."""
     return aggregates.collect_goods(Tables(spark, base).order_items)
 
 
 def item_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Item lines with a NULL amount or price, which hold back their orders."""
     return aggregates.item_rejects(Tables(spark, base).order_items)
 
 
 def held_back_orders(spark: SparkSession, base: str, t=DEFAULT_T, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
+    """Manifest orders the run must not send, with the first reason that applies."""
     tb = Tables(spark, base)
     return dispatch.held_back_orders(_manifest(tb, t), tb.order_items, run_id)
 
@@ -162,14 +171,17 @@ def _ddl(df: DataFrame) -> str:
 
 
 def rejection_alerts(spark: SparkSession, base: str, t=DEFAULT_T, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
+    """Alert rows for the run's rejected orders: time-stamped subject, raw answer as body."""
     return _applied(spark, base, t, run_id)["alerts"]
 
 
 def dispatch_failure_summary(spark: SparkSession, base: str, t=DEFAULT_T, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
+    """One row: whether any order of the run was rejected, and their numbers."""
     return _applied(spark, base, t, run_id)["summary"]
 
 
 def ack_outcomes(spark: SparkSession, base: str, batch_id: int = DEFAULT_BATCH_ID, t=DEFAULT_T) -> DataFrame:
+    """Outcome of each acknowledgement of batch ``batch_id``: registered, unchanged, superseded or why rejected."""
     tb = Tables(spark, base)
     return deliveries.ack_outcomes(tb.delivery_acks, tb.order_info, tb.delivery_info, batch_id, t)
 
@@ -186,11 +198,13 @@ def register_deliveries(
 
 
 def placed_flag_update(spark: SparkSession, base: str, batch_id: int = DEFAULT_BATCH_ID, t=DEFAULT_T) -> DataFrame:
+    """The whole order table with acknowledged orders flagged as placed on every version."""
     tb = Tables(spark, base)
     return deliveries.placed_flag_update(tb.delivery_acks, tb.order_info, tb.delivery_info, batch_id, t)
 
 
 def replay_ack_batches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Apply every acknowledgement batch in order, each on the previous batch's tables; returns the final delivery history."""
     tb = Tables(spark, base)
     return deliveries.replay_ack_batches(
         spark, tb.delivery_acks, tb.order_info, tb.delivery_info, out or new_work_dir(spark, "replay")
@@ -210,45 +224,54 @@ def load_versioned_tables(spark: SparkSession, base: str, out: str | None = None
 
 
 def duplicate_current_versions(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Keys with two or more versions current at ``t``, per versioned table."""
     return audits.duplicate_current_versions(_versioned(Tables(spark, base)), t)
 
 
 def ambiguous_order_numbers(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Order numbers whose current rows carry two or more order ids."""
     return audits.ambiguous_order_numbers(Tables(spark, base).order_info, t)
 
 
 def order_changes_between(
     spark: SparkSession, base: str, t1="2025-05-30 23:50:00", t2=DEFAULT_T
 ) -> DataFrame:
+    """Orders whose valid versions differ between ``t1`` and ``t2``: added, removed or changed."""
     return audits.order_changes_between(Tables(spark, base).order_info, t1, t2)
 
 
 def order_snapshot_as_of(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Every order version valid at ``t``."""
     from courierlake.operators.temporal import as_of
 
     return as_of(Tables(spark, base).order_info, t)
 
 
 def delivery_snapshot_as_of(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Every delivery record valid at ``t``."""
     from courierlake.operators.temporal import as_of
 
     return as_of(Tables(spark, base).delivery_info, t)
 
 
 def shipments_by_status_at(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Current outbound shipments per normalized status and finalization flag."""
     return audits.shipments_by_status_at(Tables(spark, base).delivery_info, t)
 
 
 def return_rate_by_client(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Share of each client's current outbound shipments that turned into returns."""
     tb = Tables(spark, base)
     return audits.return_rate_by_client(tb.delivery_info, tb.order_info, t)
 
 
 def returns_missing_tracking(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Current deliveries marked as returned without a return tracking number."""
     return audits.returns_missing_tracking(Tables(spark, base).delivery_info, t)
 
 
 def placed_without_delivery(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Orders placed with the courier that have no current outbound delivery record."""
     tb = Tables(spark, base)
     return audits.placed_without_delivery(tb.order_info, tb.delivery_info, t)
 
@@ -258,6 +281,7 @@ def _pairs(tb: Tables, courier: int, t) -> DataFrame:
 
 
 def orders_to_track(spark: SparkSession, base: str, courier: int = DEFAULTS.courier, t=DEFAULT_T) -> DataFrame:
+    """Unfinished shipments of ``courier`` with the client's API key and the active tracking number."""
     return _pairs(Tables(spark, base), courier, t).select("auth", "n", "order_number", "tracking_number")
 
 
@@ -267,29 +291,35 @@ def _snapshot(tb: Tables, courier: int, t) -> DataFrame:
 
 
 def tracking_snapshot(spark: SparkSession, base: str, courier: int = DEFAULTS.courier, t=DEFAULT_T) -> DataFrame:
+    """Each tracked shipment with its newest courier status received by ``t`` (NULLs when none)."""
     return _snapshot(Tables(spark, base), courier, t)
 
 
 def stale_shipments(
     spark: SparkSession, base: str, courier: int = DEFAULTS.courier, t=DEFAULT_T, hours: float = 72
 ) -> DataFrame:
+    """Tracked shipments whose newest status is older than ``hours``, or that have none."""
     return tracking.stale_shipments(_snapshot(Tables(spark, base), courier, t), t, hours)
 
 
 def goods_in_transit(spark: SparkSession, base: str, courier: int = DEFAULTS.courier, t=DEFAULT_T) -> DataFrame:
+    """Quantities of each product out with the courier, from the items of tracked orders."""
     tb = Tables(spark, base)
     return tracking.goods_in_transit(_pairs(tb, courier, t), tb.order_items)
 
 
 def clients_missing_api_key(spark: SparkSession, base: str, courier: int = DEFAULTS.courier, t=DEFAULT_T) -> DataFrame:
+    """Clients with shipments to track but no valid courier API key."""
     return tracking.clients_missing_api_key(_pairs(Tables(spark, base), courier, t))
 
 
 def tracking_number_conflicts(spark: SparkSession, base: str, courier: int = DEFAULTS.courier, t=DEFAULT_T) -> DataFrame:
+    """Active tracking numbers shared by several tracked deliveries."""
     return tracking.tracking_number_conflicts(_pairs(Tables(spark, base), courier, t))
 
 
 def parcel_count_mismatch(spark: SparkSession, base: str, courier: int = DEFAULTS.courier, t=DEFAULT_T) -> DataFrame:
+    """Tracked shipments whose newest status lists another number of parcels than the document's seats."""
     tb = Tables(spark, base)
     decoded = documents.decoded_orders(tb.status_docs)
     snapshot = tracking.tracking_snapshot(_pairs(tb, courier, t), documents.statuses_from_orders(decoded), t)
@@ -315,73 +345,90 @@ def decode_statuses(spark: SparkSession, base: str, out: str | None = None) -> D
 
 
 def status_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Status documents that cannot be decoded, with the reason."""
     return documents.status_rejects(Tables(spark, base).status_docs)
 
 
 def status_parcels(spark: SparkSession, base: str) -> DataFrame:
+    """One row per parcel of each decoded status, in document order."""
     return documents.status_parcels(Tables(spark, base).status_docs)
 
 
 def status_settlements(spark: SparkSession, base: str) -> DataFrame:
+    """Agent-report (settlement) fields of each decoded status that has one."""
     return documents.status_settlements(Tables(spark, base).status_docs)
 
 
 def late_status_docs(spark: SparkSession, base: str) -> DataFrame:
+    """Status documents that landed after a newer document of the same shipment."""
     return documents.late_status_docs(Tables(spark, base).status_docs)
 
 
 def status_durations(spark: SparkSession, base: str) -> DataFrame:
+    """How long each shipment stayed in each reported status."""
     return documents.status_durations(documents.decode_statuses(Tables(spark, base).status_docs))
 
 
 def delivery_lead_times(spark: SparkSession, base: str) -> DataFrame:
+    """Hours from registering an outbound delivery to the first 'delivered' status."""
     tb = Tables(spark, base)
     return documents.delivery_lead_times(tb.delivery_info, documents.decode_statuses(tb.status_docs))
 
 
 def status_counts_by_region_day(spark: SparkSession, base: str) -> DataFrame:
+    """Daily status reports and distinct shipments per delivery region."""
     return documents.status_counts_by_region_day(documents.decode_statuses(Tables(spark, base).status_docs))
 
 
 def settlement_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Settlement totals per contract from the newest agent report of each shipment."""
     return documents.settlement_totals(documents.decoded_orders(Tables(spark, base).status_docs))
 
 
 def cod_mismatches(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Shipments whose newest courier order sum differs from the order's total value."""
     tb = Tables(spark, base)
     return documents.cod_mismatches(documents.decode_statuses(tb.status_docs), tb.delivery_info, tb.order_info, t)
 
 
 def duplicate_parcel_barcodes(spark: SparkSession, base: str) -> DataFrame:
+    """Parcel barcodes reported under two or more shipments."""
     return documents.duplicate_parcel_barcodes(documents.status_parcels(Tables(spark, base).status_docs))
 
 
 def approx_daily_tracked_shipments(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct shipments with status traffic per day."""
     return documents.approx_daily_tracked_shipments(Tables(spark, base).status_docs)
 
 
 def approx_status_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate delay quantiles from a status event to its arrival, per region."""
     return documents.approx_status_delay_quantiles(documents.decode_statuses(Tables(spark, base).status_docs))
 
 
 def answer_outcomes_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Per dispatch run: orders answered, accepted and rejected."""
     return ans.answer_outcomes_by_run(Tables(spark, base).courier_answers)
 
 
 def rejection_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency of each rejection reason over the answers without ``Ok``."""
     return ans.rejection_reasons(Tables(spark, base).courier_answers)
 
 
 def retry_attempts(spark: SparkSession, base: str) -> DataFrame:
+    """Per order: runs answered, first accepting run, failed runs before it."""
     return ans.retry_attempts(Tables(spark, base).courier_answers)
 
 
 def dispatch_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes from an order's first assembled document to its first acceptance."""
     tb = Tables(spark, base)
     return ans.dispatch_latency(tb.courier_answers, tb.doc_out)
 
 
 def accepted_not_registered(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Accepted orders that never got a delivery record with their tracking number."""
     tb = Tables(spark, base)
     return ans.accepted_not_registered(tb.courier_answers, tb.delivery_info, t)
 
