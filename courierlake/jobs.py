@@ -204,9 +204,15 @@ def placed_flag_update(spark: SparkSession, base: str, batch_id: int = DEFAULT_B
 
 
 def replay_ack_batches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Apply every acknowledgement batch in order, each on the previous batch's tables; returns the final delivery history."""
+    """Apply every acknowledgement batch in order, each on the previous batch's tables; returns the final delivery history.
+
+    The effects of all batches are computed in one pass and each batch's
+    tables are written to its own folder as concurrent jobs.
+    """
+    from courierlake.plans import ack_replay
+
     tb = Tables(spark, base)
-    return deliveries.replay_ack_batches(
+    return ack_replay.replay_ack_batches(
         spark, tb.delivery_acks, tb.order_info, tb.delivery_info, out or new_work_dir(spark, "replay")
     )
 

@@ -246,3 +246,44 @@ def test_bucket_width_does_not_change_results(spark, sf0001, minutes):
     assert Counter(map(tuple, documents.status_durations(statuses, minutes).collect())) == base
     late = Counter(map(tuple, documents.late_status_docs(docs).collect()))
     assert Counter(map(tuple, documents.late_status_docs(docs, minutes).collect())) == late
+
+
+def test_one_pass_replay_equals_stepwise(spark, scratch):
+    import os
+
+    from courierlake.plans import ack_replay
+
+    orders = spark.createDataFrame(
+        [_order(1, 21), _order(2, 22), _order(3, 23, placed=1), _order(4, 24), _order(5, 24)], SCHEMAS["order_info"]
+    )
+    dels = spark.createDataFrame(
+        [_delivery(5, 1, "first"), _delivery(6, 3, "Fresh23"), _delivery(7, 2, "Fresh22", fd="2024-01-03 00:00:00")],
+        SCHEMAS["delivery_info"],
+    )
+    acks = spark.createDataFrame(
+        [
+            (1, "21", "Fresh21"),
+            (1, "23", "Fresh23"),  # already placed with this number: unchanged
+            (1, "24", "x"),  # two ids share the number: ambiguous
+            (2, "21", "Fresh21"),
+            (2, "22", "Fresh22"),  # its outbound version only starts later
+            (3, "21", "Fresh21b"),
+            (3, "21", "Fresh21a"),  # superseded by the greater tracking
+            (4, "22", "Fresh22"),
+            (4, "nope", "y"),
+        ],
+        SCHEMAS["delivery_acks"],
+    )
+    day = "2024-01-01 00:00:00"
+    stepwise = deliveries.replay_ack_batches(spark, acks, orders, dels, os.path.join(scratch, "a"), first_day=day)
+    folder = os.path.join(scratch, "b")
+    one_pass = ack_replay.replay_ack_batches(spark, acks, orders, dels, folder, first_day=day)
+    cols = [c for c in stepwise.columns if c != "n"]
+    assert Counter(map(tuple, one_pass.select(*cols).collect())) == Counter(map(tuple, stepwise.select(*cols).collect()))
+    assert one_pass.select("n").distinct().count() == one_pass.count()
+    for b in range(1, 5):
+        want = spark.read.parquet(os.path.join(scratch, "a", f"batch={b}", "order_info"))
+        got = spark.read.parquet(os.path.join(folder, f"batch={b}", "order_info"))
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    again = ack_replay.replay_ack_batches(spark, acks, orders, dels, folder, first_day=day)
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, one_pass.collect()))
