@@ -515,15 +515,18 @@ def dispatch_cycle(
 
 
 def stream_statuses(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Run the newest-status stream over the status documents and return the current table."""
+    """Run the newest-status stream (and the reject quarantine beside it); return the current table."""
     from courierlake.sources.tables import table_path
     from courierlake.streaming import statuses as st
 
     out = out or new_work_dir(spark, "status-stream")
-    query = st.start_status_stream(
-        spark, table_path(base, "status_docs"), os.path.join(out, "newest"), os.path.join(out, "checkpoint")
+    source = table_path(base, "status_docs")
+    newest = st.start_status_stream(spark, source, os.path.join(out, "newest"), os.path.join(out, "checkpoint"))
+    rejects = st.start_reject_stream(
+        spark, source, os.path.join(out, "rejects"), os.path.join(out, "reject-checkpoint")
     )
-    query.awaitTermination()
+    newest.awaitTermination()
+    rejects.awaitTermination()
     return st.read_newest_statuses(spark, os.path.join(out, "newest"))
 
 
