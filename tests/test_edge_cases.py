@@ -287,3 +287,21 @@ def test_one_pass_replay_equals_stepwise(spark, scratch):
         assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
     again = ack_replay.replay_ack_batches(spark, acks, orders, dels, folder, first_day=day)
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, one_pass.collect()))
+
+
+def test_strict_reader_rejects_missing_or_mistyped_columns(spark, scratch):
+    import os
+
+    from courierlake.sources.tables import scan_table
+
+    good = spark.createDataFrame([(1, 8, 2, ts(T), OPEN)], SCHEMAS["doc_out"])
+    good.write.parquet(os.path.join(scratch, "ok", "doc_out.parquet"))
+    assert scan_table(spark, os.path.join(scratch, "ok"), "doc_out").count() == 1
+    good.drop("amount").write.parquet(os.path.join(scratch, "missing", "doc_out.parquet"))
+    with pytest.raises(ValueError, match="missing column amount"):
+        scan_table(spark, os.path.join(scratch, "missing"), "doc_out")
+    good.withColumn("status", F.col("status").cast("string")).write.parquet(
+        os.path.join(scratch, "typed", "doc_out.parquet")
+    )
+    with pytest.raises(ValueError, match="column status is string"):
+        scan_table(spark, os.path.join(scratch, "typed"), "doc_out")
