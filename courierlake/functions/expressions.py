@@ -33,8 +33,8 @@ def shipping_time(c: Column, default_hour: int) -> Column:
     ``HH:MM`` up to 23:59, gives the zero-padded time; anything else NULL.
     The text is not trimmed, so padded values are treated as junk.
     """
-    hour_only = c.rlike(r"^[0-9]{1,2}$")
-    hour_minute = c.rlike(r"^[0-9]{1,2}:[0-9]{2}$")
+    hour_only = c.rlike(r"^[0-9]{1,2}\z")
+    hour_minute = c.rlike(r"^[0-9]{1,2}:[0-9]{2}\z")
     hour = F.regexp_extract(c, r"^([0-9]{1,2})", 1).try_cast("int")
     minute = F.when(hour_minute, F.regexp_extract(c, r":([0-9]{2})$", 1).try_cast("int")).otherwise(
         F.lit(0)
@@ -56,10 +56,15 @@ def shipping_date(c: Column, t: Column) -> Column:
     return F.date_format(F.coalesce(F.to_date(c), F.date_add(F.to_date(t), 1)), "ddMMyyyy")
 
 
+def strip_space(c: Column) -> Column:
+    """``c`` without surrounding white space (spaces, tabs, line ends, form feeds)."""
+    return F.regexp_replace(c, r"^\s+|\s+\z", "")
+
+
 def parse_order_number(c: Column) -> Column:
     """An order number typed as text: optional minus and digits after trimming, else NULL."""
-    trimmed = F.trim(c)
-    return F.when(trimmed.rlike(r"^-?[0-9]+$"), trimmed.try_cast("bigint"))
+    trimmed = strip_space(c)
+    return F.when(trimmed.rlike(r"^-?[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
 def make_tracking_number(order_number: Column, prefix: str = "Fresh") -> Column:
@@ -79,21 +84,21 @@ def alert_subject(prefix: str, t: Column) -> Column:
 
 def parse_amount(c: Column) -> Column:
     """A courier money text: digits with an optional ``.``/``,`` and one or two decimals."""
-    trimmed = F.trim(c)
+    trimmed = strip_space(c)
     return F.when(
-        trimmed.rlike(r"^[0-9]+([.,][0-9]{1,2})?$"),
+        trimmed.rlike(r"^[0-9]+([.,][0-9]{1,2})?\z"),
         F.regexp_replace(trimmed, ",", ".").try_cast("decimal(18,2)"),
     )
 
 
 def parse_status_time(c: Column) -> Column:
     """A courier time text: ``dd.MM.yyyy HH:mm:ss`` or ISO ``yyyy-MM-ddTHH:mm:ss``, else NULL."""
-    trimmed = F.trim(c)
+    trimmed = strip_space(c)
     return F.when(
-        trimmed.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        trimmed.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
         F.try_to_timestamp(trimmed, F.lit("dd.MM.yyyy HH:mm:ss")),
     ).when(
-        trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
         F.try_to_timestamp(trimmed, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
     ).cast("timestamp_ntz")
 
