@@ -305,3 +305,27 @@ def test_strict_reader_rejects_missing_or_mistyped_columns(spark, scratch):
     )
     with pytest.raises(ValueError, match="column status is string"):
         scan_table(spark, os.path.join(scratch, "typed"), "doc_out")
+
+
+def test_order_without_items_is_sent_without_goods(spark):
+    import xml.etree.ElementTree as ET
+
+    from courierlake.plans import dispatch
+
+    manifest = spark.createDataFrame(
+        [
+            ("10:00", "18:00", "16012024", "B", Decimal("1.00"), Decimal("1.00"), "p", None, 2, 1,
+             "Москва", "Товары", None, "e", 1, 11, 7),
+            ("10:00", "18:00", "16012024", "C", Decimal("2.00"), Decimal("2.00"), "p", None, 2, 1,
+             "Москва", "Товары", None, "e", 2, 12, 7),
+        ],
+        "shippingtimefrom string, shippingtimefor string, shippingdate string, buyer string, summa decimal(18,2), "
+        "assessedsumma decimal(18,2), phone1 string, phone2 string, service int, seats int, takewarehouse string, "
+        "cargotype string, sitename string, email string, ff_id bigint, order_number bigint, contragent_n bigint",
+    )
+    items = spark.createDataFrame([(12, "c1", "n", None, Decimal("1.00"))], SCHEMAS["order_items"])
+    requests = dispatch.prepare_requests(manifest, items, 5).collect()
+    held = dispatch.held_back_orders(manifest, items, 5).collect()
+    assert [(r.order_number, len(ET.fromstring(r.body))) for r in requests] == [(11, 0)]
+    assert [(h.order_number, h.reason) for h in held] == [(12, "bad_item")]
+    assert ET.fromstring(requests[0].body).get("phone2") == ""
