@@ -36,6 +36,15 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request) -> str:
+    """sf0.01, then the odd tables (nulls, repeated rows and keys) when they sit beside it."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")

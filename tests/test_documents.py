@@ -18,9 +18,9 @@ def _docs(folder):
     return brute.read_rows(os.path.join(folder, "status_docs.parquet"))
 
 
-def test_decode_matches_plain_parser(spark, sf001):
-    want_statuses, want_rejects, want_parcels, want_settlements = brute.decode(_docs(sf001))
-    docs = Tables(spark, sf001).status_docs
+def test_decode_matches_plain_parser(spark, folder):
+    want_statuses, want_rejects, want_parcels, want_settlements = brute.decode(_docs(folder))
+    docs = Tables(spark, folder).status_docs
     got = documents.decode_statuses(docs)
     goods_open = F.when(F.col("goods_list").startswith("<"), F.lit("<open>")).otherwise(F.col("goods_list"))
     got = got.withColumn("goods_list", goods_open)
@@ -30,8 +30,8 @@ def test_decode_matches_plain_parser(spark, sf001):
     assert norm_rows(spark_rows(documents.status_settlements(docs))) == norm_rows(want_settlements)
 
 
-def test_every_document_decoded_or_rejected(spark, sf001):
-    docs = Tables(spark, sf001).status_docs
+def test_every_document_decoded_or_rejected(spark, folder):
+    docs = Tables(spark, folder).status_docs
     decoded = {r[0] for r in documents.decode_statuses(docs).select("doc_id").collect()}
     rejected = {r[0] for r in documents.status_rejects(docs).select("doc_id").collect()}
     all_ids = {r[0] for r in docs.select("doc_id").distinct().collect()}
@@ -39,8 +39,8 @@ def test_every_document_decoded_or_rejected(spark, sf001):
     assert not decoded & rejected
 
 
-def test_status_durations_match_sorted_neighbours(spark, sf001):
-    docs = Tables(spark, sf001).status_docs
+def test_status_durations_match_sorted_neighbours(spark, folder):
+    docs = Tables(spark, folder).status_docs
     statuses = documents.decode_statuses(docs)
     got = documents.status_durations(statuses).select("doc_id", "order_pos", "next_received_at").collect()
     rows = sorted(
@@ -54,8 +54,8 @@ def test_status_durations_match_sorted_neighbours(spark, sf001):
     assert Counter(tuple(r) for r in got) == want
 
 
-def test_newest_status_is_greatest_key(spark, sf001):
-    docs = Tables(spark, sf001).status_docs
+def test_newest_status_is_greatest_key(spark, folder):
+    docs = Tables(spark, folder).status_docs
     statuses = documents.decode_statuses(docs)
     got = {r.delivery_n: (r.doc_id, r.order_pos) for r in documents.newest_status(statuses).collect()}
     best = {}

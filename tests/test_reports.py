@@ -19,10 +19,10 @@ T = dt.datetime(2025, 5, 31, 23, 50)
 
 
 @pytest.fixture(scope="module")
-def raw(sf001):
+def raw(folder):
     tables = {}
     for name in ("status_docs", "delivery_info", "order_info", "client_settings", "doc_out", "courier_answers"):
-        tables[name] = brute.read_rows(os.path.join(sf001, f"{name}.parquet"))
+        tables[name] = brute.read_rows(os.path.join(folder, f"{name}.parquet"))
     statuses, rejects, parcels, settlements = brute.decode(tables["status_docs"])
     cols = ["doc_id", "order_pos", "delivery_n", "received_at"] + [c for _, c in brute.STATUS_FIELDS]
     tables["statuses"] = [dict(zip(cols, r)) for r in statuses]
@@ -86,21 +86,21 @@ def snapshot(raw):
     return out
 
 
-def test_tracking_snapshot(spark, sf001, raw):
-    assert norm_rows(spark_rows(jobs.tracking_snapshot(spark, sf001))) == norm_rows(snapshot(raw))
+def test_tracking_snapshot(spark, folder, raw):
+    assert norm_rows(spark_rows(jobs.tracking_snapshot(spark, folder))) == norm_rows(snapshot(raw))
 
 
-def test_stale_shipments(spark, sf001, raw):
+def test_stale_shipments(spark, folder, raw):
     limit = T - dt.timedelta(hours=72)
     want = {
         (r[0], r[1], r[5], None if r[5] is None else (T - r[5]).total_seconds() / 3600)
         for r in snapshot(raw)
         if r[5] is None or r[5] < limit
     }
-    assert norm_rows(spark_rows(jobs.stale_shipments(spark, sf001))) == norm_rows(want)
+    assert norm_rows(spark_rows(jobs.stale_shipments(spark, folder))) == norm_rows(want)
 
 
-def test_parcel_count_mismatch(spark, sf001, raw):
+def test_parcel_count_mismatch(spark, folder, raw):
     places = Counter((p[0], p[1]) for p in raw["parcels"])
     amounts = defaultdict(set)
     for d in raw["doc_out"]:
@@ -114,10 +114,10 @@ def test_parcel_count_mismatch(spark, sf001, raw):
         seats = next(iter(amounts[r[1]])) if len(amounts.get(r[1], ())) == 1 else None
         if p > 0 and (seats is None or seats != p):
             want.add((r[0], r[1], r[3], p, seats))
-    assert norm_rows(spark_rows(jobs.parcel_count_mismatch(spark, sf001))) == norm_rows(want)
+    assert norm_rows(spark_rows(jobs.parcel_count_mismatch(spark, folder))) == norm_rows(want)
 
 
-def test_cod_mismatches(spark, sf001, raw):
+def test_cod_mismatches(spark, folder, raw):
     best = {}
     for s in raw["statuses"]:
         a = amount(s["order_summa"])
@@ -137,10 +137,10 @@ def test_cod_mismatches(spark, sf001, raw):
                 rep = best[d["n"]][1]
                 if o["total_value"] is None or o["total_value"] != rep:
                     want.add((d["n"], o["id"], o["total_value"], rep))
-    assert norm_rows(spark_rows(jobs.cod_mismatches(spark, sf001))) == norm_rows(want)
+    assert norm_rows(spark_rows(jobs.cod_mismatches(spark, folder))) == norm_rows(want)
 
 
-def test_settlement_totals(spark, sf001, raw):
+def test_settlement_totals(spark, folder, raw):
     by_key = {(s["doc_id"], s["order_pos"]): s for s in raw["statuses"]}
     best = {}
     for r in raw["settlements"]:
@@ -160,10 +160,10 @@ def test_settlement_totals(spark, sf001, raw):
                 a[1 + i] += v
         a[4] += int(any(v is None for v in parsed))
     want = [(c, *v) for c, v in agg.items()]
-    assert norm_rows(spark_rows(jobs.settlement_totals(spark, sf001))) == norm_rows(want)
+    assert norm_rows(spark_rows(jobs.settlement_totals(spark, folder))) == norm_rows(want)
 
 
-def test_status_counts_and_lead_times(spark, sf001, raw):
+def test_status_counts_and_lead_times(spark, folder, raw):
     counts, ships = Counter(), defaultdict(set)
     for s in raw["statuses"]:
         key = (s["delivery_region"], s["received_at"].date())
@@ -171,7 +171,7 @@ def test_status_counts_and_lead_times(spark, sf001, raw):
         if s["delivery_n"] is not None:
             ships[key].add(s["delivery_n"])
     want = [(k[0], k[1], c, len(ships[k])) for k, c in counts.items()]
-    assert norm_rows(spark_rows(jobs.status_counts_by_region_day(spark, sf001))) == norm_rows(want)
+    assert norm_rows(spark_rows(jobs.status_counts_by_region_day(spark, folder))) == norm_rows(want)
 
     first = {}
     for s in raw["statuses"]:
@@ -183,19 +183,19 @@ def test_status_counts_and_lead_times(spark, sf001, raw):
         for d in raw["delivery_info"]
         if d["up"] == 0 and d["n"] in first
     }
-    assert norm_rows(spark_rows(jobs.delivery_lead_times(spark, sf001))) == norm_rows(lead)
+    assert norm_rows(spark_rows(jobs.delivery_lead_times(spark, folder))) == norm_rows(lead)
 
 
-def test_duplicate_parcel_barcodes(spark, sf001, raw):
+def test_duplicate_parcel_barcodes(spark, folder, raw):
     ns = defaultdict(set)
     for p in raw["parcels"]:
         if p[5] != "" and p[3] is not None:
             ns[p[5]].add(p[3])
     want = [(b, len(v), sorted(v)) for b, v in ns.items() if len(v) >= 2]
-    assert norm_rows(spark_rows(jobs.duplicate_parcel_barcodes(spark, sf001))) == norm_rows(want)
+    assert norm_rows(spark_rows(jobs.duplicate_parcel_barcodes(spark, folder))) == norm_rows(want)
 
 
-def test_answer_latency_and_unregistered(spark, sf001, raw):
+def test_answer_latency_and_unregistered(spark, folder, raw):
     oks = defaultdict(list)
     for a in {(r["order_number"], r["received_at"], r["body"]) for r in raw["courier_answers"]}:
         if brute.status_ok(a[2]):
@@ -208,7 +208,7 @@ def test_answer_latency_and_unregistered(spark, sf001, raw):
     for n, times in oks.items():
         f, a = min(times), assembled.get(n)
         want.append((n, f, a, None if a is None else (f - a).total_seconds() / 60))
-    assert norm_rows(spark_rows(jobs.dispatch_latency(spark, sf001))) == norm_rows(want)
+    assert norm_rows(spark_rows(jobs.dispatch_latency(spark, folder))) == norm_rows(want)
 
     registered = {d["delivery_tracking"] for d in raw["delivery_info"] if d["fd"] <= T}
     lost = []
@@ -216,15 +216,15 @@ def test_answer_latency_and_unregistered(spark, sf001, raw):
         early = [x for x in times if x <= T]
         if early and f"Fresh{n}" not in registered:
             lost.append((n, min(early)))
-    assert norm_rows(spark_rows(jobs.accepted_not_registered(spark, sf001))) == norm_rows(lost)
+    assert norm_rows(spark_rows(jobs.accepted_not_registered(spark, folder))) == norm_rows(lost)
 
 
-def test_approximate_reports_within_bounds(spark, sf001, raw):
+def test_approximate_reports_within_bounds(spark, folder, raw):
     exact = defaultdict(set)
     for d in raw["status_docs"]:
         if d["delivery_n"] is not None:
             exact[d["received_at"].date()].add(d["delivery_n"])
-    got = {r.day: r.shipments for r in jobs.approx_daily_tracked_shipments(spark, sf001).collect()}
+    got = {r.day: r.shipments for r in jobs.approx_daily_tracked_shipments(spark, folder).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[d] - len(v)) <= 0.05 * len(v) for d, v in exact.items())
 
@@ -241,7 +241,7 @@ def test_approximate_reports_within_bounds(spark, sf001, raw):
                     continue
         if at is not None:
             delays[s["delivery_region"]].append((s["received_at"] - at).total_seconds() / 60)
-    rows = {r.delivery_region: r for r in jobs.approx_status_delay_quantiles(spark, sf001).collect()}
+    rows = {r.delivery_region: r for r in jobs.approx_status_delay_quantiles(spark, folder).collect()}
     assert set(rows) == set(delays)
     for region, values in delays.items():
         values.sort()
