@@ -10,8 +10,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from courierlake.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR, no default)."""
@@ -23,6 +21,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from courierlake.session import build_session
+
     session = build_session("local[*]", 8, app="courierlake-tests")
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

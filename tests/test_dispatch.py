@@ -27,6 +27,10 @@ def _text(v):
     return str(v)
 
 
+def _nulls_first(good):
+    return tuple((x is not None, x) for x in good)
+
+
 def test_requests_round_trip(spark, sf001, scratch):
     requests = jobs.prepare_dispatch(spark, sf001, outbox=os.path.join(scratch, "outbox"))
     manifest = {r.order_number: r for r in jobs.pending_orders(spark, sf001).collect()}
@@ -43,8 +47,7 @@ def test_requests_round_trip(spark, sf001, scratch):
         assert el.tag == "Order" and el.get("number") == str(r.order_number)
         for c in MANIFEST_COLUMNS:
             assert el.get(c) == _text(m[c]), c
-        key = lambda g: tuple((x is not None, x) for x in g)
-        want = [tuple(_text(x) for x in g) for g in sorted(items[r.order_number], key=key)]
+        want = [tuple(_text(x) for x in g) for g in sorted(items[r.order_number], key=_nulls_first)]
         got = [(g.get("code"), g.get("name"), g.get("price"), g.get("amount")) for g in el]
         assert got == want
         assert all(g.tag == "good" for g in el)

@@ -208,6 +208,10 @@ def test_durations_with_one_hot_shipment(spark):
     assert got == want
 
 
+def day(d):
+    return ts(f"2024-01-{d:02d} 00:00:00")
+
+
 def test_replay_batches_in_order_and_resume(spark, scratch):
     orders = spark.createDataFrame([_order(1, 21), _order(2, 22)], SCHEMAS["order_info"])
     dels = spark.createDataFrame([_delivery(5, 1, "first")], SCHEMAS["delivery_info"])
@@ -223,7 +227,6 @@ def test_replay_batches_in_order_and_resume(spark, scratch):
     )
     final = deliveries.replay_ack_batches(spark, acks, orders, dels, scratch, first_day="2024-01-01 00:00:00")
     rows = sorted((r.ff_order_info_id, r.delivery_tracking, r.fd, r.td) for r in final.collect())
-    day = lambda d: ts(f"2024-01-{d:02d} 00:00:00")
     assert rows == [
         (1, "Fresh21", day(2), day(4)),
         (1, "Fresh21b", day(4), OPEN),
