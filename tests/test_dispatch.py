@@ -31,12 +31,12 @@ def _nulls_first(good):
     return tuple((x is not None, x) for x in good)
 
 
-def test_requests_round_trip(spark, sf001, scratch):
-    requests = jobs.prepare_dispatch(spark, sf001, outbox=os.path.join(scratch, "outbox"))
-    manifest = {r.order_number: r for r in jobs.pending_orders(spark, sf001).collect()}
-    held = {r.order_number for r in jobs.held_back_orders(spark, sf001).collect()}
+def test_requests_round_trip(spark, folder, scratch):
+    requests = jobs.prepare_dispatch(spark, folder, outbox=os.path.join(scratch, "outbox"))
+    manifest = {r.order_number: r for r in jobs.pending_orders(spark, folder).collect()}
+    held = {r.order_number for r in jobs.held_back_orders(spark, folder).collect()}
     items = defaultdict(list)
-    for i in brute.read_rows(os.path.join(sf001, "order_items.parquet")):
+    for i in brute.read_rows(os.path.join(folder, "order_items.parquet")):
         items[i["order_number"]].append((i["code"], i["name"], i["price"], i["amount"]))
     rows = requests.collect()
     assert {r.order_number for r in rows} | held == set(manifest)
@@ -52,15 +52,15 @@ def test_requests_round_trip(spark, sf001, scratch):
         assert got == want
         assert all(g.tag == "good" for g in el)
     # A rerun of the run replaces its partition instead of appending to it.
-    again = jobs.prepare_dispatch(spark, sf001, outbox=os.path.join(scratch, "outbox"))
+    again = jobs.prepare_dispatch(spark, folder, outbox=os.path.join(scratch, "outbox"))
     assert again.count() == len(rows)
 
 
-def test_answer_outcomes_and_alerts(spark, sf001, scratch):
-    outcomes = {r.order_number: (r.outcome, r.tracking) for r in jobs.apply_answers(spark, sf001, out=scratch).collect()}
-    requests = {r.order_number for r in jobs.prepare_dispatch(spark, sf001, outbox=os.path.join(scratch, "o2")).collect()}
+def test_answer_outcomes_and_alerts(spark, folder, scratch):
+    outcomes = {r.order_number: (r.outcome, r.tracking) for r in jobs.apply_answers(spark, folder, out=scratch).collect()}
+    requests = {r.order_number for r in jobs.prepare_dispatch(spark, folder, outbox=os.path.join(scratch, "o2")).collect()}
     answers = defaultdict(set)
-    for a in brute.read_rows(os.path.join(sf001, "courier_answers.parquet")):
+    for a in brute.read_rows(os.path.join(folder, "courier_answers.parquet")):
         if a["run_id"] == 13248:
             answers[a["order_number"]].add(a["body"])
     want = {}
@@ -72,12 +72,12 @@ def test_answer_outcomes_and_alerts(spark, sf001, scratch):
         else:
             want[n] = ("rejected", None)
     assert outcomes == want
-    alerts = jobs.rejection_alerts(spark, sf001).collect()
+    alerts = jobs.rejection_alerts(spark, folder).collect()
     assert {(a.order_number, a.body) for a in alerts} == {
         (n, b) for n, (o, _) in want.items() if o == "rejected" for b in answers[n]
     }
     assert {a.subject for a in alerts} <= {"Error COURIER31.05.2025 23:50:00"}
-    summary = jobs.dispatch_failure_summary(spark, sf001).collect()
+    summary = jobs.dispatch_failure_summary(spark, folder).collect()
     failed = sorted(n for n, (o, _) in want.items() if o == "rejected")
     assert [tuple(s) for s in summary] == [(13248, bool(failed), "".join(f"{n} " for n in failed))]
 
