@@ -153,11 +153,11 @@ def render(node: Node) -> list[str]:
                 mark = f"{number}. " if node.tag == "ol" else "- "
                 lines = [(mark if i == 0 else " " * len(mark) if line else "") + line for i, line in enumerate(lines)]
                 number += 1
-            flow.add(lines, child.apart)
+            flow.add(lines, child.apart and node.tag != "li")
         else:
             stack.append(iter(child.children))
     flow.end_line()
-    node.apart |= flow.gap
+    node.apart |= flow.gap  # a gap within the last line's element is one after it too
     return flow.lines
 
 
