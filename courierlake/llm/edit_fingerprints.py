@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import BinaryType, DoubleType
 
 WALKS = 2
 SAMPLES_PER_WALK = 64
@@ -91,10 +91,10 @@ def _walk(texts: list[np.ndarray]) -> np.ndarray:
     return seen[wanted, walk * len(texts) + np.arange(len(texts))].T.astype(np.uint8)
 
 
-def fingerprint_texts(texts: list[str | None]) -> list[str]:
-    """Fingerprints, as lowercase hex with two digits per sampled symbol; a missing text counts as empty."""
+def fingerprint_texts(texts: list[str | None]) -> list[bytes]:
+    """Fingerprints, one byte per sampled symbol; a missing text counts as empty."""
     order = sorted(range(len(texts)), key=lambda i: len(texts[i] or ""))
-    prints: list[str] = [""] * len(texts)
+    prints = [b""] * len(texts)
     block: list[int] = []
     size = 0
     for at, i in enumerate(order):
@@ -102,12 +102,12 @@ def fingerprint_texts(texts: list[str | None]) -> list[str]:
         size += len(texts[i] or "") + 1
         if size >= _BLOCK or at == len(order) - 1:
             for j, row in zip(block, _walk([_symbols(texts[j] or "") for j in block])):
-                prints[j] = row.tobytes().hex()
+                prints[j] = row.tobytes()
             block, size = [], 0
     return prints
 
 
-@F.pandas_udf(StringType())
+@F.pandas_udf(BinaryType())
 def fingerprint(text: pd.Series) -> pd.Series:
     """Column form of :func:`fingerprint_texts`."""
     return pd.Series(fingerprint_texts(text.tolist()), index=text.index)
@@ -116,8 +116,8 @@ def fingerprint(text: pd.Series) -> pd.Series:
 @F.pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """Share of equal symbols of two fingerprints; 0 if one is missing."""
-    blank = "00" * SYMBOLS
-    x, y = (np.frombuffer(bytes.fromhex("".join(s.fillna(blank))), dtype=np.uint8).reshape(-1, SYMBOLS) for s in (a, b))
+    blank = bytes(SYMBOLS)
+    x, y = (np.frombuffer(b"".join(v or blank for v in s), dtype=np.uint8).reshape(-1, SYMBOLS) for s in (a, b))
     return pd.Series((x == y).mean(axis=1), index=a.index).where(a.notna() & b.notna(), 0.0)
 
 
@@ -125,26 +125,26 @@ def band_keys(print_: Column, bands: int, symbols: int) -> Column:
     """Array of band keys: each band reads ``symbols`` sampled symbols of the fingerprint."""
     stride = SYMBOLS // symbols
     picks = [[(band + k * stride + band * k) % SYMBOLS for k in range(symbols)] for band in range(bands)]
-    return F.array(*[F.xxhash64(F.lit(band), *[F.substring(print_, 2 * at + 1, 2) for at in pick]) for band, pick in enumerate(picks)])
+    return F.array(*[F.xxhash64(F.lit(band), *[F.substring(print_, at + 1, 1) for at in pick]) for band, pick in enumerate(picks)])
 
 
 def near_copies(prints: DataFrame, key: str = "doc_id", bands: int = 12, symbols: int = 8, least: float = 0.75) -> DataFrame:
-    """Per row with a key, the smallest key among similar rows that lead one of its bands (else its own).
+    """Per row, the smallest key among similar rows that lead one of its bands.
 
     ``prints`` has ``key`` and ``fingerprint``.  Texts that agree on all
     sampled symbols of a band meet there, and each is checked against the
     band's row of smallest key only, so large groups of copies make no pairs.
-    Returns ``key`` and ``copy_of``; rows with a null key are left out.
+    Returns ``key`` and ``copy_of`` of the rows that have such a row; keys must
+    be unique, and rows with a null key are left out.  Only keys and bands move
+    until a pair is found.
     """
-    banded = prints.where(F.col(key).isNotNull()).select(key, "fingerprint", F.explode(band_keys(F.col("fingerprint"), bands, symbols)).alias("band"))
-    leads = banded.groupBy("band").agg(F.min(F.struct(key, "fingerprint")).alias("lead"), F.count("*").alias("n")).where("n > 1")
-    met = banded.join(leads, "band").where(F.col(key) > F.col(f"lead.{key}"))
-    pairs = met.groupBy(key, F.col(f"lead.{key}").alias("other")).agg(
-        F.first("fingerprint").alias("a"), F.first("lead.fingerprint").alias("b")
-    )
-    close = pairs.where(likeness("a", "b") >= least).groupBy(key).agg(F.min("other").alias("other"))
-    own = prints.where(F.col(key).isNotNull()).select(key).distinct()
-    return own.join(close, key, "left").select(key, F.coalesce("other", key).alias("copy_of"))
+    known = prints.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), "fingerprint")
+    banded = known.select("id", F.explode(band_keys(F.col("fingerprint"), bands, symbols)).alias("band"))
+    leads = banded.groupBy("band").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
+    pairs = banded.join(leads, "band").where("id > lead").select("id", "lead").distinct()
+    leading = known.select(F.col("id").alias("lead"), F.col("fingerprint").alias("lead_print"))
+    close = pairs.join(known, "id").join(leading, "lead").where(likeness("fingerprint", "lead_print") >= least)
+    return close.groupBy("id").agg(F.min("lead").alias("copy_of")).withColumnRenamed("id", key)
 
 
 def fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:

@@ -153,7 +153,7 @@ def render(node: Node) -> list[str]:
                 mark = f"{number}. " if node.tag == "ol" else "- "
                 lines = [(mark if i == 0 else " " * len(mark) if line else "") + line for i, line in enumerate(lines)]
                 number += 1
-            flow.add(lines, child.apart and node.tag != "li")
+            flow.add(lines, child.apart and node.tag not in ("li", "ul", "ol"))
         else:
             stack.append(iter(child.children))
     flow.end_line()

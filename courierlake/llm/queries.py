@@ -19,25 +19,24 @@ def edit_fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     tail = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.expr("left(text, length(text) - CAST(floor(length(text) / 4) AS INT))"), F.substring("next_text", F.lit(1), tail))
-    texts = with_next(docs, "doc_id", {"text": "next_text"}).select("doc_id", "text", edited.alias("edited"))
-    prints = saved(
-        texts.select(
+    texts = with_next(docs, "doc_id", {"text": "next_text"}).select("*", edited.alias("edited"))
+    prints = texts.select("*", *[edit_fingerprints.fingerprint(c).alias(f"{c}_print") for c in ("text", "edited", "next_text")])
+    likeness = edit_fingerprints.likeness
+    rows = saved(
+        prints.select(
             "doc_id",
             F.length("text").cast("long").alias("n_chars"),
             F.sha2("edited", 256).alias("edited_sha256"),
-            edit_fingerprints.fingerprint("text").alias("fingerprint"),
-            edit_fingerprints.fingerprint("edited").alias("edited_fingerprint"),
+            F.col("text_print").alias("fingerprint"),
+            F.col("edited_print").alias("edited_fingerprint"),
+            likeness("text_print", "edited_print").alias("near_edited"),
+            likeness("text_print", "next_text_print").alias("near_next"),
         ),
         "fingerprints",
     )
-    copies = edit_fingerprints.near_copies(prints)
-    return (
-        with_next(prints, "doc_id", {"fingerprint": "next_fingerprint"}, rows_per_range=20_000)
-        .withColumn("near_edited", edit_fingerprints.likeness("fingerprint", "edited_fingerprint"))
-        .withColumn("near_next", edit_fingerprints.likeness("fingerprint", "next_fingerprint"))
-        .drop("next_fingerprint")
-        .join(copies, "doc_id", "left")
-    )
+    hexed = {c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")}
+    copies = edit_fingerprints.near_copies(rows)
+    return rows.join(copies, "doc_id", "left").withColumns(hexed | {"copy_of": F.coalesce("copy_of", "doc_id")})
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

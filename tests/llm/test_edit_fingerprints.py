@@ -13,7 +13,7 @@ from courierlake.llm.queries import edit_fingerprint_likeness
 
 
 def agree(a, b):
-    return np.mean([a[i : i + 2] == b[i : i + 2] for i in range(0, 2 * SYMBOLS, 2)])
+    return np.mean([x == y for x, y in zip(a, b)])
 
 
 def test_likeness_falls_with_edits():
@@ -55,8 +55,10 @@ def test_edited_documents(spark, folder):
         edited = text[: len(text) - cut] + after[:cut]
         row = got[key]
         assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert row.near_edited == agree(row.fingerprint, row.edited_fingerprint)
-        assert row.near_next == agree(row.fingerprint, fingerprint_texts([after])[0]) if key % 97 == 0 else True
+        own = bytes.fromhex(row.fingerprint)
+        assert row.near_edited == agree(own, bytes.fromhex(row.edited_fingerprint))
+        if key % 97 == 0:
+            assert own == fingerprint_texts([text])[0] and row.near_next == agree(own, fingerprint_texts([after])[0])
     long_ones = [r for r in got.values() if r.n_chars > 400]
     assert np.mean([r.near_edited > r.near_next for r in long_ones]) > 0.98
 
@@ -66,11 +68,11 @@ def test_copies_lead_to_the_first(spark):
     text = "".join(random.choices("abcdefghij klmnop", k=3000))
     rows = [(i, text[: 30 * i] + "!" + text[30 * i :]) for i in range(50)] + [(90, "other " * 100), (91, None)]
     got = {r.doc_id: r.copy_of for r in near_copies(fingerprints(spark.createDataFrame(rows, "doc_id long, text string"))).collect()}
-    assert got[90] == 90 and got[91] == 91 and sum(got[i] == 0 for i in range(50)) >= 45
+    assert 90 not in got and 91 not in got and sum(got.get(i) == 0 for i in range(50)) >= 45
 
 
 def test_odd_rows(odd_docs, no_docs):
     rows = fingerprints(odd_docs).collect()
-    assert len(rows) == 7 and all(len(r.fingerprint) == 2 * SYMBOLS for r in rows)
-    assert near_copies(fingerprints(odd_docs)).count() == 5
+    assert len(rows) == 7 and all(len(r.fingerprint) == SYMBOLS for r in rows)
+    assert {r.doc_id: r.copy_of for r in near_copies(fingerprints(odd_docs)).collect()} == {3: 2}
     assert fingerprints(no_docs).count() == 0 and with_next(no_docs, "doc_id", {"text": "n"}).count() == 0

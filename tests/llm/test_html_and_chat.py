@@ -16,7 +16,7 @@ def test_layout():
     <table><tr><th>Name<th>Number<tr><td>a<td>10<tr><td>longer<td>7</table><pre>  a
    b</pre>"""
     assert page_text(page).split("\n") == [
-        "Top & more", "", "First bold", "line two", "", "Second part", "", "- one", "- two", "", "  3. x", "  4. y", "", "after", "",
+        "Top & more", "", "First bold", "line two", "", "Second part", "", "- one", "- two", "  3. x", "  4. y", "", "after", "",
         "Name    Number", "a       10", "longer  7", "", "  a", "   b",
     ]
 
