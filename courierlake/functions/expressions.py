@@ -62,9 +62,13 @@ def strip_space(c: Column) -> Column:
 
 
 def parse_order_number(c: Column) -> Column:
-    """An order number typed as text: optional minus and digits after trimming, else NULL."""
+    """An order number typed as text: optional minus and digits after trimming, else NULL.
+
+    A number beyond 64 bits is a number too, though no order can have it; it
+    becomes the smallest 64-bit one, which isn't given out.
+    """
     trimmed = strip_space(c)
-    return F.when(trimmed.rlike(r"^-?[0-9]+\z"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^-?[0-9]+\z"), F.coalesce(trimmed.try_cast("bigint"), F.lit(-(1 << 63))))
 
 
 def make_tracking_number(order_number: Column, prefix: str = "Fresh") -> Column:

@@ -1,10 +1,10 @@
-"""XML in and out with Spark's own ``from_xml`` / ``to_xml``.
+"""Courier XML read with Spark's own ``from_xml``.
 
-Courier documents are parsed permissively: a malformed body fills the
-corrupt-record column of its own row instead of failing the job.  Values
-keep their surrounding white space, and the root element is checked
-separately because ``from_xml`` accepts any root name and ignores content
-after the root element.
+The parser decides what is well-formed, but it takes any root element, stops
+after it, and compares names by the session's case rule.  So a body is read as
+the content of an outer element, in which all that stands beside the root
+shows, and elements whose names differ from known ones in case only are renamed
+before.  Values keep their white space; a malformed body marks its own row only.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ XML_READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreSurroundingSpaces": "false",
     "columnNameOfCorruptRecord": CORRUPT,
+    "wildcardColName": "other",
 }
 
 # Element names of one courier order status, in document-schema order, with
@@ -60,68 +61,87 @@ AGENT_REPORT_FIELDS = [
     ("SmsInform", "sms_inform"),
 ]
 
-STATUS_DOCUMENT_SCHEMA = (
-    "Order array<struct<"
+STATUS_ORDER = (
+    "struct<"
     + ", ".join(f"{name}: string" for name, _ in STATUS_FIELDS)
-    + ", Places: struct<Place: array<struct<_Number: string, _Barcode: string>>>"
+    + ", Places: array<struct<Place: array<struct<_Number: string, _Barcode: string>>>>"
     + ", AgentReport: struct<"
     + ", ".join(f"{name}: string" for name, _ in AGENT_REPORT_FIELDS)
-    + ">>>, "
-    + f"{CORRUPT} string"
+    + ">>"
 )
+ANSWER_ORDER = "struct<Status: array<string>, Message: array<string>>"
 
-ANSWER_SCHEMA = f"Order array<struct<Status: array<string>, Message: array<string>>>, {CORRUPT} string"
+NAMES = ["Orders", "Order", "Message", "Places", "Place", "AgentReport"] + [n for n, _ in STATUS_FIELDS + AGENT_REPORT_FIELDS]
 
-# Optional declaration and comments, then the root element; the document
-# must end with the root's closing tag (or be a single empty-element tag).
-_PROLOG = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--.*?-->\s*)*"
-_ROOT_NAME = _PROLOG + r"<([A-Za-z_][A-Za-z0-9_.:-]*)"
-_WHOLE_DOCUMENT = (
-    r"(?s)" + _PROLOG + r"<([A-Za-z_][A-Za-z0-9_.:-]*)(?:\s[^>]*?)?(?:/>|>.*</\1\s*>)\s*(?:<!--.*?-->\s*)*$"
+# What may stand before the root element and can't stand within another: byte-order mark, declaration, document type.
+_DECLARATION = r"^\x{FEFF}?(?:<\?xml\s[^>]*\?>)?"
+_DOCTYPE = r"(?s)^((?:\s|<\?.*?\?>|<!--.*?-->)*+)<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>"
+
+# Comments and character data as they are (group 1), or a known name in another case (group 3).
+_MISCASED = (
+    r"(?s)(<!--.*?-->|<!\[CDATA\[.*?\]\]>)|(</?)(?!(?:{0})[\s/>])((?i:{0}))(?=[\s/>])".format("|".join(NAMES))
 )
 
 
-def root_element(body: Column) -> Column:
-    """Name of the document's root element ("" when there is none)."""
-    return F.regexp_extract(body, r"(?s)" + _ROOT_NAME, 1)
+def orders_of(body: Column, order: str) -> Column:
+    """Struct of a body: whether it is ``well_formed``, and the ``orders`` (of type ``order``) in a root ``Orders``."""
+    content = F.regexp_replace(F.regexp_replace(F.coalesce(body, F.lit("")), _DECLARATION, ""), _DOCTYPE, "$1")
+    # Doubling the name makes it an unknown one, and leaves what group 1 holds unchanged.
+    named = F.regexp_replace(content, _MISCASED, "$1$2$3$3")
+    schema = f"Orders array<struct<Order: array<{order}>>>, other array<string>, _VALUE string, {CORRUPT} string"
+    parsed = F.from_xml(F.concat(F.lit("<_body_>"), named, F.lit("</_body_>")), schema, XML_READ_OPTIONS)
+    # One pass over the parse, so that no expression repeats it.
+    return F.transform(F.array(parsed), _document)[0]
 
 
-def parse_document(body: Column, schema: str) -> Column:
-    """Permissive ``from_xml`` keeping white space; malformed text lands in ``_corrupt_record``."""
-    return F.from_xml(body, schema, XML_READ_OPTIONS)
+def _document(parsed: Column) -> Column:
+    roots = F.coalesce(F.size(parsed["Orders"]), F.lit(0)) + F.coalesce(F.size(parsed["other"]), F.lit(0))
+    beside = F.coalesce(parsed["_VALUE"], F.lit("")).rlike(r"\S")
+    well_formed = parsed[CORRUPT].isNull() & (F.greatest(roots, F.lit(0)) == 1) & ~beside
+    return F.struct(
+        F.coalesce(well_formed, F.lit(False)).alias("well_formed"),
+        F.when(well_formed, F.get(parsed["Orders"], F.lit(0))["Order"]).alias("orders"),
+    )
 
 
-def well_formed(body: Column, parsed: Column) -> Column:
-    """True when the body parsed cleanly and nothing follows its root element."""
-    return F.coalesce(parsed[CORRUPT].isNull() & body.rlike(_WHOLE_DOCUMENT), F.lit(False))
+def answer_fields(body: Column) -> Column:
+    """Struct of the answer facts: well_formed, status_ok, message, single_status."""
+    return F.transform(F.array(orders_of(body, ANSWER_ORDER)), _answer)[0]
 
 
-def answer_fields(body: Column) -> Column:
-    """Struct of the answer facts: well_formed, root, status_ok, message, single_status."""
-    parsed = parse_document(body, ANSWER_SCHEMA)
-    wf = well_formed(body, parsed)
-    ok_doc = wf & (root_element(body) == F.lit("Orders"))
-    orders = F.coalesce(parsed["Order"], F.array())
-    status_ok = F.exists(
-        orders,
-        lambda o: (F.size(F.coalesce(o["Status"], F.array())) == 1)
-        & F.coalesce(o["Status"][0] == F.lit("Ok"), F.lit(False)),
-    )
+def _answer(found: Column) -> Column:
+    orders = F.coalesce(found["orders"], F.array())
     messages = F.flatten(F.transform(orders, lambda o: F.coalesce(o["Message"], F.array())))
     single = F.filter(orders, lambda o: F.size(F.coalesce(o["Status"], F.array())) == 1)
     return F.struct(
-        wf.alias("well_formed"),
-        (ok_doc & status_ok).alias("status_ok"),
-        F.when(ok_doc, F.get(messages, 0)).alias("message"),
-        F.when(ok_doc, F.get(single, 0)["Status"][0]).alias("single_status"),
+        found["well_formed"].alias("well_formed"),
+        F.exists(single, lambda o: F.coalesce(o["Status"][0] == F.lit("Ok"), F.lit(False))).alias("status_ok"),
+        F.get(messages, F.lit(0)).alias("message"),
+        F.get(single, F.lit(0))["Status"][0].alias("single_status"),
     )
 
 
+def document_fields(body: Column) -> Column:
+    """Struct of a status document: ``reason`` (null if accepted) and ``orders``."""
+    return F.transform(
+        F.array(orders_of(body, STATUS_ORDER)),
+        lambda found: F.struct(
+            F.when(~found["well_formed"], F.lit("malformed")).when(F.coalesce(F.size(found["orders"]), F.lit(0)) < 1, F.lit("no_order")).alias("reason"),
+            found["orders"].alias("orders"),
+        ),
+    )[0]
+
+
 def status_ok(body: Column) -> Column:
     """The courier accepted the request: an ``Order`` with exactly one ``Status`` of exactly ``Ok``."""
     return answer_fields(body)["status_ok"]
 
 
+def parcels_of(order: Column) -> Column:
+    """The ``Place`` elements of an order, in document order."""
+    return F.flatten(F.transform(F.coalesce(order["Places"], F.array()), lambda places: F.coalesce(places["Place"], F.array())))
+
+
 def status_defaults(order: Column) -> list[Column]:
     """The status columns of one decoded ``Order`` with the schema's defaults applied."""
     cols = []

@@ -13,11 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courierlake.functions.expressions import ts_lit
 from courierlake.operators import aggregates
 from courierlake.plans import answers as ans
 from courierlake.plans import audits, deliveries, dispatch, documents, manifest, tracking
 from courierlake.session import new_work_dir, run_concurrently
 from courierlake.settings import DEFAULT_BATCH_ID, DEFAULT_RUN_ID, DEFAULT_T, DEFAULTS
+from courierlake.sources import storage
 from courierlake.sources.tables import VERSIONED_TABLES, Tables
 
 
@@ -292,8 +294,14 @@ def orders_to_track(spark: SparkSession, base: str, courier: int = DEFAULTS.cour
 
 
 def _snapshot(tb: Tables, courier: int, t) -> DataFrame:
-    statuses = documents.decode_statuses(tb.status_docs)
-    return tracking.tracking_snapshot(_pairs(tb, courier, t), statuses, t)
+    pairs = _pairs(tb, courier, t)
+    return tracking.tracking_snapshot(pairs, documents.decode_statuses(_tracked_documents(tb, pairs, t), dedupe=False), t)
+
+
+def _tracked_documents(tb: Tables, pairs: DataFrame, t) -> DataFrame:
+    """Status documents of the tracked shipments that had arrived by ``t``: the only ones worth parsing."""
+    arrived = tb.status_docs.where(F.col("received_at") <= ts_lit(t))
+    return arrived.join(pairs.select(F.col("n").alias("delivery_n")).distinct(), "delivery_n", "left_semi")
 
 
 def tracking_snapshot(spark: SparkSession, base: str, courier: int = DEFAULTS.courier, t=DEFAULT_T) -> DataFrame:
@@ -327,8 +335,9 @@ def tracking_number_conflicts(spark: SparkSession, base: str, courier: int = DEF
 def parcel_count_mismatch(spark: SparkSession, base: str, courier: int = DEFAULTS.courier, t=DEFAULT_T) -> DataFrame:
     """Tracked shipments whose newest status lists another number of parcels than the document's seats."""
     tb = Tables(spark, base)
-    decoded = documents.decoded_orders(tb.status_docs)
-    snapshot = tracking.tracking_snapshot(_pairs(tb, courier, t), documents.statuses_from_orders(decoded), t)
+    pairs = _pairs(tb, courier, t)
+    decoded = documents.decoded_orders(_tracked_documents(tb, pairs, t), dedupe=False)
+    snapshot = tracking.tracking_snapshot(pairs, documents.statuses_from_orders(decoded), t)
     return tracking.parcel_count_mismatch(snapshot, decoded, tb.doc_out, t)
 
 
@@ -378,7 +387,7 @@ def status_durations(spark: SparkSession, base: str) -> DataFrame:
 def delivery_lead_times(spark: SparkSession, base: str) -> DataFrame:
     """Hours from registering an outbound delivery to the first 'delivered' status."""
     tb = Tables(spark, base)
-    return documents.delivery_lead_times(tb.delivery_info, documents.decode_statuses(tb.status_docs))
+    return documents.delivery_lead_times(tb.delivery_info, documents.decode_statuses(tb.status_docs, dedupe=False))
 
 
 def status_counts_by_region_day(spark: SparkSession, base: str) -> DataFrame:
@@ -388,13 +397,13 @@ def status_counts_by_region_day(spark: SparkSession, base: str) -> DataFrame:
 
 def settlement_totals(spark: SparkSession, base: str) -> DataFrame:
     """Settlement totals per contract from the newest agent report of each shipment."""
-    return documents.settlement_totals(documents.decoded_orders(Tables(spark, base).status_docs))
+    return documents.settlement_totals(documents.decoded_orders(Tables(spark, base).status_docs, dedupe=False))
 
 
 def cod_mismatches(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
     """Shipments whose newest courier order sum differs from the order's total value."""
     tb = Tables(spark, base)
-    return documents.cod_mismatches(documents.decode_statuses(tb.status_docs), tb.delivery_info, tb.order_info, t)
+    return documents.cod_mismatches(documents.decode_statuses(tb.status_docs, dedupe=False), tb.delivery_info, tb.order_info, t)
 
 
 def duplicate_parcel_barcodes(spark: SparkSession, base: str) -> DataFrame:
@@ -447,6 +456,17 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
+def _tables_before(spark: SparkSession, base: str, out: str, run_id: int) -> Tables:
+    """The input tables, with orders and deliveries as the latest finished run before ``run_id`` left them."""
+    runs = sorted(int(name.removeprefix("run_id=")) for name in storage.names(spark, os.path.join(out, "stages")) if name.startswith("run_id="))
+    for run in reversed([r for r in runs if r < run_id]):
+        last_stage = os.path.join(out, "stages", f"run_id={run}", "stage=tracking")
+        if storage.exists(spark, last_stage) and spark.read.parquet(last_stage).first().state == "done":
+            left = os.path.join(out, "tables", f"run_id={run}")
+            return Tables(spark, base, instead={t: os.path.join(left, t) for t in ("order_info", "delivery_info")})
+    return Tables(spark, base)
+
+
 def dispatch_cycle(
     spark: SparkSession, base: str, t=DEFAULT_T, run_id: int = DEFAULT_RUN_ID, out: str | None = None
 ) -> DataFrame:
@@ -456,10 +476,14 @@ def dispatch_cycle(
     or finished run can be run again with the same result.  A stage writes a
     status row before the next one starts; a failure is recorded there and
     stops the tick.  API keys appear only in the tracking output.
+
+    A tick starts from the order and delivery tables that the latest finished
+    run before it left in ``out``, so no accepted order is sent again; the first
+    one starts from the tables in ``base``.
     """
     out = out or new_work_dir(spark, "tick")
-    tb = Tables(spark, base)
     status_path = os.path.join(out, "stages")
+    tb = _tables_before(spark, base, out, run_id)
 
     def record(stage: str, state: str, error: str = "") -> None:
         row = spark.createDataFrame(
@@ -471,7 +495,7 @@ def dispatch_cycle(
         try:
             result = fn()
         except Exception as exc:
-            record(stage, "failed", str(exc)[:2000])
+            record(stage, "failed", str(exc))
             raise StageFailed(stage, exc) from exc
         record(stage, "done")
         return result
@@ -491,6 +515,9 @@ def dispatch_cycle(
             applied["delivery_info"], applied["order_info"], tb.client_settings, DEFAULTS.courier, t
         ).withColumn("run_id", F.lit(run_id).cast("int"))
         dispatch.write_partition(tracked, os.path.join(out, "tracking"), run_id)
+        pairs = tracked.select("n", "order_number", "tracking_number")
+        statuses = documents.decode_statuses(_tracked_documents(tb, pairs, t), dedupe=False)
+        dispatch.write_partition(tracking.tracking_snapshot(pairs, statuses, t), os.path.join(out, "newest_statuses"), run_id)
         return dispatch.read_partition(
             spark, os.path.join(out, "tracking"), run_id, "run_id int, auth string, n bigint, order_number bigint, tracking_number string"
         )
@@ -520,7 +547,7 @@ def stream_statuses(spark: SparkSession, base: str, out: str | None = None) -> D
     from courierlake.streaming import statuses as st
 
     out = out or new_work_dir(spark, "status-stream")
-    source = table_path(base, "status_docs")
+    source = table_path(spark, base, "status_docs")
     newest = st.start_status_stream(spark, source, os.path.join(out, "newest"), os.path.join(out, "checkpoint"))
     rejects = st.start_reject_stream(
         spark, source, os.path.join(out, "rejects"), os.path.join(out, "reject-checkpoint")
@@ -537,7 +564,7 @@ def stream_status_rejects(spark: SparkSession, base: str, out: str | None = None
 
     out = out or new_work_dir(spark, "reject-stream")
     query = st.start_reject_stream(
-        spark, table_path(base, "status_docs"), os.path.join(out, "rejects"), os.path.join(out, "checkpoint")
+        spark, table_path(spark, base, "status_docs"), os.path.join(out, "rejects"), os.path.join(out, "checkpoint")
     )
     query.awaitTermination()
     return spark.read.schema("doc_id bigint, delivery_n bigint, received_at timestamp_ntz, reason string").parquet(
@@ -554,7 +581,7 @@ def stream_answers(spark: SparkSession, base: str, out: str | None = None) -> Da
     out = out or new_work_dir(spark, "answer-stream")
     query = sa.start_answer_stream(
         spark,
-        table_path(base, "courier_answers"),
+        table_path(spark, base, "courier_answers"),
         os.path.join(out, "state"),
         os.path.join(out, "checkpoint"),
         tb.order_info,
@@ -569,9 +596,9 @@ def predict_answer_rejection(spark: SparkSession, base: str, t=DEFAULT_T) -> Dat
     from courierlake.plans import scoring
 
     tb = Tables(spark, base)
-    rows = scoring.training_rows(tb.courier_answers, tb.order_info, tb.order_items)
-    model, _ = scoring.fit_rejection_model(rows)
-    return scoring.score_pending(model, _manifest(tb, t), tb.order_info, tb.order_items, tb.courier_answers, t)
+    known = tb.courier_answers.where(F.col("received_at") <= ts_lit(t))
+    model = scoring.rejection_pipeline().fit(scoring.training_rows(known, tb.order_info, tb.order_items))
+    return scoring.score_pending(model, _manifest(tb, t), tb.order_info, tb.order_items, known, t)
 
 
 def replay_answer_runs(spark: SparkSession, base: str, first_run_at: str = "2025-03-01 00:00:00") -> DataFrame:

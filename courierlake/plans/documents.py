@@ -12,14 +12,7 @@ from courierlake.functions.expressions import (
     parse_status_time,
     ts_lit,
 )
-from courierlake.functions.xml import (
-    AGENT_REPORT_FIELDS,
-    STATUS_DOCUMENT_SCHEMA,
-    parse_document,
-    root_element,
-    status_defaults,
-    well_formed,
-)
+from courierlake.functions.xml import AGENT_REPORT_FIELDS, document_fields, parcels_of, status_defaults
 from courierlake.operators.sequences import max_of_strictly_earlier, next_in_order
 from courierlake.operators.temporal import as_of
 from courierlake.settings import DEFAULT_T, DEFAULTS
@@ -30,22 +23,13 @@ NEWEST_FIRST = ["received_at", "doc_id", "order_pos"]
 
 def distinct_documents(status_docs: DataFrame) -> DataFrame:
     """One row per ``doc_id`` (rows sharing a ``doc_id`` are copies of one document)."""
-    return status_docs.dropDuplicates(["doc_id"])
+    return status_docs.distinct()
 
 
 def parse_status_documents(status_docs: DataFrame) -> DataFrame:
     """Documents with their parse: ``orders`` array, ``accepted`` flag and reject ``reason``."""
-    body = F.col("body")
-    parsed = status_docs.select(*DOC_KEYS, "body", parse_document(body, STATUS_DOCUMENT_SCHEMA).alias("p"))
-    wf = well_formed(body, F.col("p"))
-    orders = F.when(root_element(body) == F.lit("Orders"), F.col("p.Order"))
-    has_order = F.coalesce(F.size(orders) > 0, F.lit(False))
-    return parsed.select(
-        *DOC_KEYS,
-        F.when(wf, orders).alias("orders"),
-        (wf & has_order).alias("accepted"),
-        F.when(~wf, F.lit("malformed")).when(~has_order, F.lit("no_order")).alias("reason"),
-    )
+    parsed = status_docs.select(*DOC_KEYS, document_fields(F.col("body")).alias("p"))
+    return parsed.select(*DOC_KEYS, "p.orders", F.col("p.reason").isNull().alias("accepted"), "p.reason")
 
 
 def document_rows(status_docs: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -94,9 +78,13 @@ def statuses_from_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def decode_statuses(status_docs: DataFrame) -> DataFrame:
-    """One typed row per reported order; every leaf stays text with the schema's defaults."""
-    return statuses_from_orders(decoded_orders(status_docs))
+def decode_statuses(status_docs: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One typed row per reported order; every leaf stays text with the schema's defaults.
+
+    Without ``dedupe`` copies of a document give copies of its rows, for uses
+    that they don't change; the bodies are then parsed where they lie.
+    """
+    return statuses_from_orders(decoded_orders(status_docs, dedupe))
 
 
 def status_rejects(status_docs: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -113,7 +101,7 @@ def parcels_from_orders(orders: DataFrame) -> DataFrame:
         "doc_id",
         F.col("order_pos").cast("int").alias("order_pos"),
         "delivery_n",
-        F.posexplode(F.col("o.Places.Place")).alias("pos", "place"),
+        F.posexplode(parcels_of(F.col("o"))).alias("pos", "place"),
     ).select(
         "doc_id",
         "order_pos",

@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from courierlake.sources import storage
+
 SCHEMAS: dict[str, str] = {
     "order_info": (
         "id bigint, ff_order_id bigint, contragent_n bigint, time_from string, time_to string, "
@@ -56,10 +58,10 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
 
-def table_path(base: str, table: str) -> str:
+def table_path(spark: SparkSession, base: str, table: str) -> str:
     """Location of ``table`` under ``base``: ``<base>/<table>.parquet`` or ``<base>/<table>``."""
     single = os.path.join(base, f"{table}.parquet")
-    if "://" in base or os.path.exists(single):
+    if storage.exists(spark, single):
         return single
     return os.path.join(base, table)
 
@@ -87,7 +89,7 @@ def scan_table(spark: SparkSession, base: str, table: str, strict: bool = True)
     first (a footer read, no data scan), so a missing or mistyped column
     fails the job instead of silently reading NULLs.
     """
-    path = table_path(base, table)
+    path = table_path(spark, base, table)
     if strict:
         key = (id(spark.sparkContext), path)
         if key not in _CHECKED:
@@ -108,13 +110,18 @@ def scan_versioned_table(spark: SparkSession, base: str, table: str) -> DataFram
 
 
 class Tables:
-    """Lazily read input tables of one folder, each at most once per instance."""
+    """Lazily read input tables of one folder, each at most once per instance.
+
+    ``instead`` names other places of single tables, such as a job's new version of them.
+    """
 
-    def __init__(self, spark: SparkSession, base: str, strict: bool = True):
+    def __init__(self, spark: SparkSession, base: str, strict: bool = True, instead: dict[str, str] | None = None):
         self.spark = spark
         self.base = base
         self.strict = strict
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = {
+            table: spark.read.schema(schema_of(table)).parquet(path) for table, path in (instead or {}).items()
+        }
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:

@@ -172,8 +172,8 @@ def process_batch(
     )
     _write_batch(alerts, os.path.join(out, "alerts"), batch_id)
 
-    # Orders accepted for the first time: register at the first Ok answer's arrival.
-    newly = combined.where(F.col("ok") & ~F.coalesce(F.col("prev_ok"), F.lit(False)))
+    # Orders accepted for the first time, in whatever run: register at the first Ok answer's arrival.
+    newly = combined.where("ok").join(before.where("ok").select("order_number"), "order_number", "left_anti")
     acks = newly.groupBy("order_number").agg(F.min("first_ok_at").alias("t")).select(
         F.col("order_number").cast("string").alias("order_number"),
         make_tracking_number(F.col("order_number"), settings.tracking_prefix).alias("tracking"),

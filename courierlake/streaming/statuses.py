@@ -97,11 +97,13 @@ def start_reject_stream(
     max_files_per_trigger: int | None = None,
 ):
     """Start the quarantine stream of undecodable documents; returns the ``StreamingQuery``."""
-    docs = read_status_stream(spark, source, max_files_per_trigger).dropDuplicates(["doc_id"])
+    docs = read_status_stream(spark, source, max_files_per_trigger)
     rejects = (
         document_rows(docs, dedupe=False)
         .where(F.col("reason").isNotNull())
         .select("doc_id", "delivery_n", "received_at", "reason")
+        # The state holds the ids of rejected documents only.
+        .dropDuplicates(["doc_id"])
     )
     writer = rejects.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", checkpoint
