@@ -208,7 +208,8 @@ def _matcher(shared: Broadcast):
         for texts in batches:
             yield pa.array([_leaks(automaton, text.as_py()) for text in texts], to_arrow_type(LEAKS))
 
-    return F.arrow_udf(match, LEAKS)
+    # Declared so that a filter on the result doesn't make Spark read each text twice.
+    return F.arrow_udf(match, LEAKS).asNondeterministic()
 
 
 def _leaks(automaton: ItemAutomaton, text: str | None) -> dict:

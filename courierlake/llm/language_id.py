@@ -249,4 +249,5 @@ def predict(docs: DataFrame, model: LanguageModels, text: str = "text") -> Colum
                 found += shared.value.predict(texts[start : start + 500].to_pylist())
             yield pa.array(found, pa.struct([("language", pa.string()), ("score", pa.float64()), ("bits", pa.float64()), ("rejected", pa.bool_())]))
 
-    return F.arrow_udf(run, PREDICTION)(F.col(text))
+    # Declared so that a filter on the result doesn't make Spark score each text twice.
+    return F.arrow_udf(run, PREDICTION).asNondeterministic()(F.col(text))
