@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierlake.llm.common import ROWS_PER_BUCKET, buckets_for, free_name, running_total, saved
+from courierlake.llm.common import ROWS_PER_BUCKET, free_name, running_total, saved
 
 # Weights of sources in their sorted order, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
 
+# Ranges that the finish times are cut into at each step towards the one at which the budget is spent.
+TIME_RANGES = 1_000
+
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
@@ -51,6 +54,30 @@ def source_targets(
     return levels.withColumn("target", target).drop("level")
 
 
+def _last_served(times: DataFrame, budget: float) -> float:
+    """The latest ``time`` up to which the rows have at most ``budget`` words together; -1 if there is none.
+
+    Sums by ranges of time lead to the range in which the budget runs out, and
+    that range is cut again until it is a single instant.  So the order of all
+    rows is never built, and it doesn't matter how unevenly they lie in time.
+    """
+    low, high = times.agg(F.min("time"), F.max("time")).first()
+    spent, last = 0, -1.0
+    while low is not None:
+        part = F.floor((F.col("time") - low) / ((high - low) or 1.0) * TIME_RANGES)
+        sums = times.where(F.col("time").between(low, high)).groupBy(part.alias("part")).agg(
+            F.min("time").alias("low"), F.max("time").alias("high"), F.sum("size").alias("words")
+        )
+        low = None
+        for row in sums.orderBy("part").collect():
+            if spent + row.words > budget:
+                if row.low < row.high:
+                    low, high = row.low, row.high
+                break
+            spent, last = spent + row.words, row.high
+    return last
+
+
 def mix(
     docs: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text", size: str | None = None,
     weights: tuple[float, ...] = WEIGHTS, budget_share: float = 1.5, max_repeats: int = 2, seed: int = 7,
@@ -66,7 +93,7 @@ def mix(
     """
     added = ("size", "source_size", "target", "copies")
     kept = [c for c in docs.columns if c.lower() not in added]
-    no, weight, draw, served, time, rows, name = (free_name(docs, x) for x in ("_no", "_weight", "_draw", "_served", "_time", "_rows", "_name"))
+    no, weight, draw, served, rows, name = (free_name(docs, x) for x in ("_no", "_weight", "_draw", "_served", "_rows", "_name"))
     sized = docs.select(
         *kept,
         (F.col(size).cast("long") if size else word_count(F.col(text))).alias("size"),
@@ -89,14 +116,9 @@ def mix(
         return (F.col(served) + repeat * F.col("source_size")) / F.col(weight)
 
     passes = F.sequence(F.lit(0), F.lit(max_repeats - 1))
-    times = queued(narrow, name, "key").where("size > 0").select("size", F.explode(F.transform(passes, finish)).alias(time))
-    latest, count, words = times.agg(F.max(time), F.count("*"), F.sum("size")).first()
-    last = -1.0
-    if count:
-        # In the order of finish time, by ranges of it, until the budget is spent.
-        ranges = F.floor(F.col(time) / latest * buckets_for(count, rows_per_bucket))
-        spent = running_total(times.withColumn(no, F.lit(0)), served, F.col("size"), [no], ranges, [F.col(time), F.col("size")])
-        last = spent.where(F.col(served) <= words / max_repeats * budget_share).agg(F.max(time)).first()[0] or -1.0
+    times = saved(queued(narrow, name, "key").where("size > 0").select("size", F.explode(F.transform(passes, finish)).alias("time")), "times")
+    words = times.agg(F.sum("size")).first()[0] or 0
+    last = _last_served(times, words / max_repeats * budget_share)
     queue = queued(sized, source, key)
     taken = F.size(F.filter(passes, lambda r: finish(r) <= last))
     return queue.withColumn("copies", taken).select(*kept, *added)
