@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courierlake.session import checkpoint_root
 
 # Rows that one window partition of a running total holds on average.
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 2_000
 
 # Most ranges that a table is cut into where their borders pass through the driver.
 MAX_RANGES = 20_000
