@@ -608,5 +608,5 @@ def replay_answer_runs(spark: SparkSession, base: str, first_run_at: str = "2025
     tb = Tables(spark, base)
     runs = tb.courier_answers.agg(F.max("run_id")).first()[0] or 0
     return replay.replay_answer_runs(
-        tb.order_info, tb.doc_out, tb.courier_params, tb.courier_answers, int(runs), first_run_at
+        tb.order_info, tb.doc_out, tb.courier_params, tb.client_props, tb.order_items, tb.courier_answers, int(runs), first_run_at
     )

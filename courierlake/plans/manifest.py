@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierlake.functions.expressions import (
@@ -224,7 +228,19 @@ def stale_pending_orders(rows_with_ready_at: DataFrame, t=DEFAULT_T, hours: floa
     ).where(F.col("hours_waiting") > F.lit(float(hours)))
 
 
-def pending_index_ranges(
+def index_range(lo: Column, hi: Column, start: str, step_minutes: int, steps: int) -> tuple[Column, Column]:
+    """First and last index ``k`` whose instant lies from ``lo`` to ``hi``; the first is greater if there is none."""
+    begin = ts_lit(start)
+    lo_bound = F.timestamp_add("MINUTE", F.lit(-step_minutes), begin)
+    hi_bound = F.timestamp_add("MINUTE", F.lit(steps * step_minutes), begin)
+    step_us = F.lit(float(step_minutes * 60 * 1_000_000))
+    lo_us, hi_us = (F.timestamp_diff("MICROSECOND", begin, F.least(F.greatest(c, lo_bound), hi_bound)) for c in (lo, hi))
+    k_lo = F.greatest(F.ceil(lo_us / step_us).cast("int"), F.lit(0))
+    k_hi = F.least(F.floor(hi_us / step_us).cast("int"), F.lit(steps - 1))
+    return k_lo, k_hi
+
+
+def pending_row_ranges(
     order_info: DataFrame,
     doc_out: DataFrame,
     courier_params: DataFrame,
@@ -234,51 +250,82 @@ def pending_index_ranges(
     settings: Settings = DEFAULTS,
     ignore_placed: bool = False,
 ) -> DataFrame:
-    """For each order, the ranges of instant indexes ``k`` at which it is pending.
+    """The instant indexes at which each combination of order, document and parameter versions is pending.
 
-    Instant ``k`` is ``start + k * step_minutes``, ``0 <= k < steps``.  The
-    order, document and parameter versions are joined on their keys alone and
-    the intersection of their validity ranges is mapped to the indexes it
-    covers, so the work grows with the number of versions, not with versions
-    times instants.  With ``ignore_placed`` the placed flag is not tested
-    (it is rewritten on every version once set, so it cannot tell what was
-    pending in the past).  Columns: ``id``, ``ff_order_id``, ``k_lo``, ``k_hi``.
+    Every combination makes a manifest row of its own, so equal ones are kept.
+    Takes the arguments of :func:`pending_index_ranges` and adds ``contragent_n``
+    and ``bad_header`` (a required field of the request is missing).
     """
-    step_us = step_minutes * 60 * 1_000_000
     begin = ts_lit(start)
-    lo_bound = F.timestamp_add("MINUTE", F.lit(-step_minutes), begin)
     hi_bound = F.timestamp_add("MINUTE", F.lit(steps * step_minutes), begin)
-
     if ignore_placed:
         orders = order_info.where((F.col("is_normalized") == 1) & (F.col("courier_service") == settings.courier))
     else:
         orders = unplaced_orders(order_info, settings.courier)
-    o = orders.select("id", "ff_order_id", F.col("fd").alias("o_fd"), F.col("td").alias("o_td"))
+    required = [
+        F.col("total_value"),
+        F.col("estimated_value"),
+        shipping_time(F.col("time_from"), settings.default_time_from),
+        shipping_time(F.col("time_to"), settings.default_time_to),
+    ]
+    missing = reduce(or_, [c.isNull() for c in required])
+    o = orders.select("id", "ff_order_id", "contragent_n", missing.alias("missing"), F.col("fd").alias("o_fd"), F.col("td").alias("o_td"))
     d = assembled_docs(doc_out, settings.assembled_status).select(
         "n", F.col("fd").alias("d_fd"), F.col("td").alias("d_td")
     )
-    p = courier_params.select("ff_order_info_id", F.col("fd").alias("p_fd"), F.col("td").alias("p_td"))
+    p = courier_params.select("ff_order_info_id", "service_type", F.col("fd").alias("p_fd"), F.col("td").alias("p_td"))
     # Only versions that can be current at one of the instants take part.
     o = o.where((F.col("o_fd") < hi_bound) & (F.col("o_td") >= begin))
     d = d.where((F.col("d_fd") < hi_bound) & (F.col("d_td") >= begin))
     p = p.where((F.col("p_fd") < hi_bound) & (F.col("p_td") >= begin))
     combos = o.join(d, o["ff_order_id"] == d["n"]).join(p, o["id"] == p["ff_order_info_id"])
-    lo = F.greatest("o_fd", "d_fd", "p_fd")
-    hi = F.least("o_td", "d_td", "p_td")
-    clamp_lo = F.least(F.greatest(lo, lo_bound), hi_bound)
-    clamp_hi = F.least(F.greatest(hi, lo_bound), hi_bound)
-    lo_us = F.timestamp_diff("MICROSECOND", begin, clamp_lo)
-    hi_us = F.timestamp_diff("MICROSECOND", begin, clamp_hi)
-    k_lo = F.greatest(F.ceil(lo_us / F.lit(float(step_us))).cast("int"), F.lit(0))
-    k_hi = F.least(F.floor(hi_us / F.lit(float(step_us))).cast("int"), F.lit(steps - 1))
+    lo, hi = F.greatest("o_fd", "d_fd", "p_fd"), F.least("o_td", "d_td", "p_td")
+    k_lo, k_hi = index_range(lo, hi, start, step_minutes, steps)
+    bad_header = F.col("missing") | F.col("service_type").isNull()
     return (
         combos.where(lo <= hi)
-        .select("id", "ff_order_id", k_lo.alias("k_lo"), k_hi.alias("k_hi"))
+        .select("id", "ff_order_id", "contragent_n", bad_header.alias("bad_header"), k_lo.alias("k_lo"), k_hi.alias("k_hi"))
         .where(F.col("k_lo") <= F.col("k_hi"))
-        .distinct()
     )
 
 
+def pending_index_ranges(
+    order_info: DataFrame,
+    doc_out: DataFrame,
+    courier_params: DataFrame,
+    start: str,
+    step_minutes: int,
+    steps: int,
+    settings: Settings = DEFAULTS,
+    ignore_placed: bool = False,
+) -> DataFrame:
+    """For each order, the ranges of instant indexes ``k`` at which it is pending.
+
+    Instant ``k`` is ``start + k * step_minutes``, ``0 <= k < steps``.  The
+    order, document and parameter versions are joined on their keys alone and
+    the intersection of their validity ranges is mapped to the indexes it
+    covers, so the work grows with the number of versions, not with versions
+    times instants.  With ``ignore_placed`` the placed flag is not tested
+    (it is rewritten on every version once set, so it cannot tell what was
+    pending in the past).  Columns: ``id``, ``ff_order_id``, ``k_lo``, ``k_hi``.
+    """
+    rows = pending_row_ranges(order_info, doc_out, courier_params, start, step_minutes, steps, settings, ignore_placed)
+    return rows.select("id", "ff_order_id", "k_lo", "k_hi").distinct()
+
+
+def ranges_by_load(ranges: DataFrame, key: str, wanted: Callable[[Column], Column]) -> DataFrame:
+    """Ranges of ``k`` in which the ``weight`` of all ranges of one ``key`` that hold ``k`` adds up to a ``wanted`` sum."""
+    ends = ranges.select(key, F.col("k_lo").alias("k"), "weight").unionByName(
+        ranges.select(key, (F.col("k_hi") + 1).alias("k"), (-F.col("weight")).alias("weight"))
+    )
+    changes = ends.groupBy(key, "k").agg(F.sum("weight").alias("change"))
+    ordered = Window.partitionBy(key).orderBy("k")
+    held = changes.select(
+        key, F.col("k").alias("k_lo"), (F.lead("k").over(ordered) - 1).alias("k_hi"), F.sum("change").over(ordered).alias("load")
+    )
+    return held.where(wanted(F.col("load")) & F.col("k_hi").isNotNull()).drop("load")
+
+
 def count_over_instants(ranges: DataFrame, steps: int) -> DataFrame:
     """Distinct ``id`` per instant index ``k`` covered by ``ranges(id, k_lo, k_hi)``.
 

@@ -1,52 +1,87 @@
-"""Set-based replay of dispatch runs against a per-run brute force on sf0.001."""
+"""Set-based replay of dispatch runs against a run-by-run count and against the dispatch job itself."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from courierlake import jobs
+from courierlake.plans import dispatch, manifest, replay
+from courierlake.sources.tables import Tables
 
 from tests import brute
 
+START, STEP = dt.datetime(2025, 3, 1), dt.timedelta(minutes=10)
+
+
+def bad_time(text):
+    """Whether a typed delivery hour can't be read."""
+    found = re.fullmatch(r"([0-9]{1,2})(?::([0-9]{2}))?", text or "10")
+    return not found or int(found[1]) > 23 or int(found[2] or 0) > 59
+
 
 def test_replay_answer_runs(spark, sf0001):
-    rows = {n: brute.read_rows(os.path.join(sf0001, f"{n}.parquet")) for n in ("order_info", "doc_out", "courier_params", "courier_answers")}
-    ok_runs = defaultdict(lambda: defaultdict(bool))
-    for a in rows["courier_answers"]:
-        ok_runs[a["order_number"]][a["run_id"]] |= brute.status_ok(a["body"])
+    names = ("order_info", "doc_out", "courier_params", "client_props", "order_items", "courier_answers")
+    rows = {n: brute.read_rows(os.path.join(sf0001, f"{n}.parquet")) for n in names}
     runs = max(a["run_id"] for a in rows["courier_answers"])
-    first_ok = {n: min(r for r, ok in per.items() if ok) for n, per in ok_runs.items() if any(per.values())}
-    start = dt.datetime(2025, 3, 1)
 
-    def cur(r, at):
-        return r["fd"] is not None and r["td"] is not None and r["fd"] <= at <= r["td"]
+    def current(*versions):
+        """Runs at which all versions are valid."""
+        if any(v["fd"] is None or v["td"] is None for v in versions):
+            return range(0)
+        first = -((START - max(v["fd"] for v in versions)) // STEP) + 1
+        last = (min(v["td"] for v in versions) - START) // STEP + 1
+        return range(max(first, 1), min(last, runs) + 1)
 
-    docs = defaultdict(list)
+    answers, docs, params, sites = defaultdict(bool), defaultdict(list), defaultdict(list), defaultdict(Counter)
+    for a in rows["courier_answers"]:
+        answers[a["order_number"], a["run_id"]] |= brute.status_ok(a["body"])
     for d in rows["doc_out"]:
-        if d["status"] == 8 and d["amount"] is not None and d["amount"] != 0:
+        if d["status"] == 8 and d["amount"]:
             docs[d["n"]].append(d)
-    params = defaultdict(list)
     for p in rows["courier_params"]:
         params[p["ff_order_info_id"]].append(p)
-    sent = Counter()
-    orders = defaultdict(list)
+    for c in rows["client_props"]:
+        if c["client_prop_items_n"] == 1419:
+            sites[c["client_n"]].update(current(c))
+    bad_items = {i["order_number"] for i in rows["order_items"] if i["amount"] is None or i["price"] is None}
+
+    lines, bad = defaultdict(Counter), set()
     for o in rows["order_info"]:
-        if o["is_normalized"] == 1 and o["courier_service"] == 1:
-            orders[o["id"]].append(o)
-    for oid, versions in orders.items():
-        for run in range(1, runs + 1):
-            at = start + dt.timedelta(minutes=10 * (run - 1))
-            ready = any(
-                cur(o, at)
-                and any(cur(d, at) for d in docs[o["ff_order_id"]])
-                and any(cur(p, at) for p in params[oid])
-                and (o["ff_order_id"] not in first_ok or run <= first_ok[o["ff_order_id"]])
-                for o in versions
-            )
-            if ready:
+        if o["is_normalized"] != 1 or o["courier_service"] != 1:
+            continue
+        number = o["ff_order_id"]
+        unreadable = o["total_value"] is None or o["estimated_value"] is None or bad_time(o["time_from"]) or bad_time(o["time_to"])
+        for d in docs[number]:
+            for p in params[o["id"]]:
+                for run in current(o, d, p):
+                    lines[number][run] += max(1, sites[o["contragent_n"]][run])
+                    if unreadable or p["service_type"] is None:
+                        bad.add((number, run))
+    sent, answered, accepted = Counter(), Counter(), Counter()
+    for number in lines.keys() - bad_items:
+        for run in sorted(lines[number]):
+            if lines[number][run] == 1 and (number, run) not in bad:
                 sent[run] += 1
-    got = {r.run_id: r.sent for r in jobs.replay_answer_runs(spark, sf0001).collect()}
-    assert {k: v for k, v in got.items() if v} == dict(sent)
-    assert len(got) == runs
+                answered[run] += (number, run) in answers
+                if answers.get((number, run)):
+                    accepted[run] += 1
+                    break
+    got = {r.run_id: (r.sent, r.answered, r.accepted) for r in jobs.replay_answer_runs(spark, sf0001).collect()}
+    assert got == {run: (sent[run], answered[run], accepted[run]) for run in range(1, runs + 1)}
+    assert sum(accepted.values())
+
+
+def test_sent_orders_are_those_that_a_dispatch_run_sends(spark, sf001):
+    tb = Tables(spark, sf001)
+    unplaced = tb.order_info.withColumn("is_placed_in_cs", F.lit(None).cast(tb.order_info.schema["is_placed_in_cs"].dataType))
+    counted = replay.replay_answer_runs(
+        unplaced, tb.doc_out, tb.courier_params, tb.client_props, tb.order_items, tb.courier_answers.where("false"), 13248
+    )
+    for row in counted.where(F.col("run_id").isin(5000, 13248)).collect():
+        pending = manifest.pending_orders(unplaced, tb.doc_out, tb.courier_params, tb.client_props, str(row["at"]))
+        assert row.sent == dispatch.prepare_requests(pending, tb.order_items).count() > 0
