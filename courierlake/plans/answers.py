@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierlake.functions.expressions import make_tracking_number, minutes_between, ts_lit
@@ -56,21 +56,17 @@ def retry_attempts(answers: DataFrame) -> DataFrame:
         .groupBy("order_number", "run_id")
         .agg(F.bool_or("a.status_ok").alias("ok"))
     )
-    first_ok = per_run.groupBy("order_number").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.min(F.when(F.col("ok"), F.col("run_id"))).alias("first_ok_run"),
-    )
-    failed = (
-        per_run.join(first_ok.select("order_number", "first_ok_run"), "order_number")
-        .where(~F.col("ok") & (F.col("first_ok_run").isNull() | (F.col("run_id") < F.col("first_ok_run"))))
+    # One pass over the parsed answers: each run of an order sees the order's first accepting run.
+    first_ok = F.min(F.when(F.col("ok"), F.col("run_id"))).over(Window.partitionBy("order_number"))
+    failed = ~F.col("ok") & (F.col("first_ok_run").isNull() | (F.col("run_id") < F.col("first_ok_run")))
+    return (
+        per_run.withColumn("first_ok_run", first_ok.cast("int"))
         .groupBy("order_number")
-        .agg(F.count(F.lit(1)).alias("failed_before_ok"))
-    )
-    return first_ok.join(failed, "order_number", "left").select(
-        "order_number",
-        "runs",
-        F.col("first_ok_run").cast("int"),
-        F.coalesce(F.col("failed_before_ok"), F.lit(0)).cast("bigint").alias("failed_before_ok"),
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.min("first_ok_run").alias("first_ok_run"),
+            F.count_if(failed).alias("failed_before_ok"),
+        )
     )
 
 
