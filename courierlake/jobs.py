@@ -456,15 +456,25 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
+REGISTRATION_SCHEMA = "run_id int, id bigint, tracking string, n bigint, at timestamp_ntz"
+
+
 def _tables_before(spark: SparkSession, base: str, out: str, run_id: int) -> Tables:
-    """The input tables, with orders and deliveries as the latest finished run before ``run_id`` left them."""
-    runs = sorted(int(name.removeprefix("run_id=")) for name in storage.names(spark, os.path.join(out, "stages")) if name.startswith("run_id="))
-    for run in reversed([r for r in runs if r < run_id]):
-        last_stage = os.path.join(out, "stages", f"run_id={run}", "stage=tracking")
-        if storage.exists(spark, last_stage) and spark.read.parquet(last_stage).first().state == "done":
-            left = os.path.join(out, "tables", f"run_id={run}")
-            return Tables(spark, base, instead={t: os.path.join(left, t) for t in ("order_info", "delivery_info")})
-    return Tables(spark, base)
+    """The input tables as they are now, with what all runs before ``run_id`` have registered."""
+    stages = os.path.join(out, "stages")
+    if not storage.exists(spark, stages):
+        return Tables(spark, base)
+    states = spark.read.schema("run_id int, stage string, state string").parquet(stages)
+    answered = states.where((F.col("stage") == "answers") & (F.col("state") == "done") & (F.col("run_id") < run_id))
+    runs = sorted(r.run_id for r in answered.select("run_id").collect())
+    if not runs:
+        return Tables(spark, base)
+    # Named one by one, so that a run whose registrations are missing is an error.
+    paths = [os.path.join(out, "registrations", f"run_id={run}") for run in runs]
+    registrations = spark.read.schema(REGISTRATION_SCHEMA.replace("run_id int, ", "")).parquet(*paths)
+    tb = Tables(spark, base)
+    orders, history = deliveries.with_registrations(tb.order_info, tb.delivery_info, registrations)
+    return Tables(spark, base, instead={"order_info": orders, "delivery_info": history})
 
 
 def dispatch_cycle(
@@ -477,9 +487,9 @@ def dispatch_cycle(
     status row before the next one starts; a failure is recorded there and
     stops the tick.  API keys appear only in the tracking output.
 
-    A tick starts from the order and delivery tables that the latest finished
-    run before it left in ``out``, so no accepted order is sent again; the first
-    one starts from the tables in ``base``.
+    A tick starts from the tables in ``base`` as they are now, with the orders
+    that all earlier runs in ``out`` have registered.  So new orders and
+    versions are seen, and no accepted order is sent again.
     """
     out = out or new_work_dir(spark, "tick")
     status_path = os.path.join(out, "stages")
@@ -506,7 +516,10 @@ def dispatch_cycle(
     requests, held = run("dispatch", stage_dispatch)
 
     def stage_answers():
-        return apply_and_write(spark, tb, requests, run_id, t, out)
+        result = apply_and_write(spark, tb, requests, run_id, t, out)
+        registered = dispatch.registrations(result["outcomes"], tb.order_info, tb.delivery_info, t)
+        dispatch.write_partition(registered, os.path.join(out, "registrations"), run_id)
+        return result
 
     applied = run("answers", stage_answers)
 

@@ -112,16 +112,14 @@ def scan_versioned_table(spark: SparkSession, base: str, table: str) -> DataFram
 class Tables:
     """Lazily read input tables of one folder, each at most once per instance.
 
-    ``instead`` names other places of single tables, such as a job's new version of them.
+    ``instead`` has other versions of single tables, such as a job's own.
     """
 
-    def __init__(self, spark: SparkSession, base: str, strict: bool = True, instead: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, base: str, strict: bool = True, instead: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
         self.strict = strict
-        self._cache: dict[str, DataFrame] = {
-            table: spark.read.schema(schema_of(table)).parquet(path) for table, path in (instead or {}).items()
-        }
+        self._cache: dict[str, DataFrame] = dict(instead or {})
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
