@@ -46,11 +46,13 @@ ENDS = {
     "option": ({"option"}, {"select"}),
 }
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>|<[!?][^>]*>", re.S)
+# A name, and a value after "="; only there does a quote begin one that may hold spaces and ">".
+_PAIR = r"""{0}[^\s/>][^\s/>=]*+)(?:\s*+=\s*+{0}"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_ATTRIBUTE = re.compile(_PAIR.format("("))
+_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_PAIR.format('(?:')})*+)>|<[!?][^>]*>", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_UNSEEN = re.compile(
-    r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:"[^"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I
-)
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 _NUMBER = re.compile(r"""(?:^|\s)(?:start|value|colspan)\s*=\s*["']?(\d{1,6})""", re.I)
 
 
@@ -63,6 +65,17 @@ class Node:
         self.tag, self.attributes, self.children, self.apart = tag, attributes, [], tag in APART
 
 
+def _is_unseen(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that hides it."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), value)
+    style = values.get("style", "")
+    return "hidden" in values or bool(_UNSEEN.search(html.unescape(style[1:-1] if style[:1] in ("'", '"') else style)))
+
+
 def build_tree(page: str) -> Node:
     """The elements of a page; unseen ones are empty, and missing end tags are added where HTML implies them."""
     root = Node("html")
@@ -85,7 +98,7 @@ def build_tree(page: str) -> Node:
         if name in BLOCKS:
             _close(stack, {"p"}, CELLS | BLOCKS - {"p"})
         node = Node(name, tag[3])
-        if name not in HIDDEN and not (tag[3] and _UNSEEN.search(tag[3])):
+        if name not in HIDDEN and not _is_unseen(tag[3]):
             stack[-1].children.append(node)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)

@@ -27,6 +27,17 @@ def test_broken_pages():
     assert page_text("<script>never closed") == page_text("<!-- open") == page_text("") == page_text(None) == ""
 
 
+def test_only_hidden_elements_are_left_out():
+    seen = [
+        '<div class="flex hidden lg:flex">', '<p title="the hidden cost of it">', "<p data-a='style=display:none'>", '<p style="backface-visibility: hidden">',
+        '<p aria-hidden=false>', '<p width="100"">', "<p it's>", '<p title="a > b" x>', '<p a="1"b=\'2\'/>',
+    ]
+    for tag in seen:
+        assert page_text(f'<body class="no hidden">{tag}text</p></div><p class="x">more "text"').split() == ["text", "more", '"text"'], tag
+    for tag in ("<p hidden>", '<p class="a"hidden>', "<p HIDDEN=''>", "<p style=display:none>", "<p style='color: red; visibility : hidden'>", '<p\nstyle = "DISPLAY:none !important">'):
+        assert page_text(f"{tag}text</p>more") == "more", tag
+
+
 def test_words_of_all_pages_survive(spark, folder):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
     rows = page_texts(spark, folder).collect()
