@@ -93,13 +93,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets of each document: counts by fixed form, and all spans, live-looking candidates included.
+    """Secrets of each document: counts by fixed form, and all spans, candidates included.
 
-    ``n_live`` counts the spans whose string only one source has.
+    ``n_live`` counts the spans whose string few enough sources have to be live.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
     found = secret_scan.scan(docs)
-    fixed = F.filter("secrets", lambda s: s.kind != secret_scan.CANDIDATE)
+    fixed = F.filter("secrets", lambda s: s.kind.isin(*secret_scan.FORMS))
 
     def count(kind: str):
         return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
@@ -109,7 +109,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         *[count(kind).alias(f"n_{kind}") for kind in secret_scan.FORMS],
         F.sha2(secret_scan.listed(fixed), 256).alias("base_sha256"),
         secret_scan.listed(F.col("secrets")).alias("spans"),
-        F.size(F.filter("secrets", lambda s: s.owners == 1)).cast("long").alias("n_live"),
+        F.size(F.filter("secrets", lambda s: s.owners <= secret_scan.MAX_OWNERS)).cast("long").alias("n_live"),
     )
 
 

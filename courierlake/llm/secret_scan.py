@@ -4,7 +4,7 @@ Credentials of three fixed forms are always reported.  Other strings that look
 random are only candidates: samples from documentation are copied between many
 owners, while a live credential stays with its owner.  So the hash of each
 string is counted over the whole corpus by owner and repository, and a
-candidate is reported only if few owners have it.  Everything runs on Spark's
+candidate that many owners have is reported as copied, not as live.  Everything runs on Spark's
 own functions.
 """
 
@@ -24,9 +24,12 @@ FORMS = {
 }
 
 # Candidates: runs of 20 characters or more that mix digits with small and capital letters.
-CANDIDATE = "live"
+CANDIDATE, COPIED = "live", "copied"
 CANDIDATES = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}"
 
+# Owners that may have a live string.  Texts are copied, and their credentials with them, so a few owners don't make a sample.
+MAX_OWNERS = 10
+
 
 def _spans(text: Column, found: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """The strings ``found`` by ``pattern`` as spans in code points; the pieces between them give their places."""
@@ -49,13 +52,13 @@ def _spans(text: Column, found: Column, kind: str, pattern: str, group: int, lea
     return F.when(F.size(found) > 0, spans).otherwise(empty)
 
 
-def scan(docs: DataFrame, text: str = "text", repository: str = "source", owner: Column | None = None, max_owners: int = 1) -> DataFrame:
+def scan(docs: DataFrame, text: str = "text", repository: str = "source", owner: Column | None = None, max_owners: int = MAX_OWNERS) -> DataFrame:
     """Replace ``text`` by ``secrets``: its spans, sorted by start and then by kind.
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive),
     and ``owners`` and ``repositories`` that have the same string.  A string is
-    live-looking if it has at most ``max_owners`` owners; candidates that
-    aren't, or that lie within a span of a fixed form, are left out.
+    live-looking if it has at most ``max_owners`` owners; other candidates are
+    of the kind ``copied``.  Those within a span of a fixed form are left out.
     ``owner`` is by default the part of ``repository`` before the first slash;
     null counts as an owner.  A null or empty text has no spans.  All rows stay,
     repeated ones too; a column called ``secrets`` is replaced.
@@ -85,11 +88,11 @@ def scan(docs: DataFrame, text: str = "text", repository: str = "source", owner:
         .groupBy("hash", own).agg(F.count("*").alias("n"))
         .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     )
+    kind = F.when((F.col("span.kind") == CANDIDATE) & (F.col("owners") > max_owners), COPIED).otherwise(F.col("span.kind")).alias("kind")
     judged = (
         strings.join(owners, F.col("span.hash") == F.col("hash"))
-        .where((F.col("span.kind") != CANDIDATE) | (F.col("owners") <= max_owners))
         .groupBy(row)
-        .agg(F.array_sort(F.collect_list(F.struct("span.start", "span.kind_no", "span.kind", "span.end", "owners", "repositories"))).alias("secrets"))
+        .agg(F.array_sort(F.collect_list(F.struct("span.start", "span.kind_no", kind, "span.end", "owners", "repositories"))).alias("secrets"))
     )
     none = F.expr("CAST(array() AS array<struct<start: int, kind_no: int, kind: string, end: int, owners: bigint, repositories: bigint>>)")
     return scanned.join(judged, row, "left").select(*kept, F.coalesce("secrets", none).alias("secrets"))
