@@ -21,6 +21,9 @@ from courierlake.llm.common import free_name
 
 WINDOW = 10
 
+# Words of the shortest test item that is cut out of a text.  Shorter ones, such as "yes" or "New York", are part of clean text too.
+LEAST_ITEM = 3
+
 # Words of test items held by one automaton (about 50 MB); more items make more automata.
 BLOCK_WORDS = 100_000
 
@@ -30,7 +33,7 @@ _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97
 _WORD = re.compile("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+")
 
 _SPAN = StructType()
-for _name in ("start", "end", "first", "last"):
+for _name in ("start", "end", "first", "last", "whole"):
     _SPAN = _SPAN.add(_name, IntegerType())
 LEAKS = StructType().add("n_words", LongType()).add("spans", ArrayType(_SPAN)).add("items", ArrayType(StringType()))
 
@@ -52,22 +55,22 @@ class ItemAutomaton:
             for word in item_words:
                 state = self._extend(state, word)
         self.owners: list[set[str]] = [set() for _ in self.link]
-        self.short: dict[int, list[tuple[int, str]]] = {}
+        self.ends: dict[int, list[tuple[int, str]]] = {}
         for item, item_words in items:
             state = 0
             for word in item_words:
                 state = self.moves[state][word]
                 self.owners[state].add(item)
-            if len(item_words) < window:
-                self.short.setdefault(state, []).append((len(item_words), item))
+            if item_words:
+                self.ends.setdefault(state, []).append((len(item_words), item))
         by_length = sorted(range(1, len(self.link)), key=self.length.__getitem__)
         # What ends with a run also ends with the run's suffixes.
         for state in reversed(by_length):
             self.owners[self.link[state]] |= self.owners[state]
-        # The nearest state on the way of suffix links at which whole short items end.
-        self.short_up = [0] * len(self.link)
+        # The nearest state on the way of suffix links at which whole items end.
+        self.ends_up = [0] * len(self.link)
         for state in by_length:
-            self.short_up[state] = state if state in self.short else self.short_up[self.link[state]]
+            self.ends_up[state] = state if state in self.ends else self.ends_up[self.link[state]]
 
     def _extend(self, last: int, word: bytes) -> int:
         moves, link, length = self.moves, self.link, self.length
@@ -104,8 +107,13 @@ class ItemAutomaton:
 
     def matches(self, text_words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word ranges ``[start, end)`` covered by windows, merged and ascending, and the items they come from."""
-        moves, link, length, window, short_up = self.moves, self.link, self.length, self.window, self.short_up
-        spans: list[tuple[int, int]] = []
+        spans, items = self.passages(text_words)
+        return [(start, end) for start, end, _ in spans], items
+
+    def passages(self, text_words: list[bytes]) -> tuple[list[tuple[int, int, int]], set[str]]:
+        """The same, with the length of the longest item that lies in each range as a whole (0 if none does)."""
+        moves, link, length, window, ends_up = self.moves, self.link, self.length, self.window, self.ends_up
+        spans: list[tuple[int, int, int]] = []
         items: set[str] = set()
         state, run = 0, 0
         for at, word in enumerate(text_words):
@@ -120,24 +128,25 @@ class ItemAutomaton:
                 run = length[state]
             state = ahead
             run += 1
-            hit = 0
+            hit = whole = 0
             if run >= window:
                 hit, up = window, state
                 while length[link[up]] >= window:
                     up = link[up]
                 items |= self.owners[up]
-            up = short_up[state]
+            up = ends_up[state]
             while up:
-                for size, item in self.short[up]:
+                for size, item in self.ends[up]:
                     if run >= size:
-                        hit = max(hit, size)
+                        whole = max(whole, size)
                         items.add(item)
-                up = short_up[link[up]]
-            if hit:
+                up = ends_up[link[up]]
+            if hit := max(hit, whole):
                 start = at + 1 - hit
                 while spans and spans[-1][1] >= start:
-                    start = min(start, spans.pop()[0])
-                spans.append((start, at + 1))
+                    before, _, longest = spans.pop()
+                    start, whole = min(start, before), max(whole, longest)
+                spans.append((start, at + 1, whole))
         return spans, items
 
 
@@ -163,7 +172,8 @@ def find_leaks(
     """Add column ``leaks``: ``n_words``, the hit ``spans`` and the sorted ids of the ``items`` found in each text.
 
     A span has the range of its words (``start``, ``end``) and of its code
-    points (``first``, ``last``), ends exclusive.  A null or empty text has no
+    points (``first``, ``last``), ends exclusive, and the words of the longest
+    item that it holds as a ``whole`` (0 if none).  A null or empty text has no
     words and no hits; a null item id counts as the empty string; equal items
     are all reported.  A column called ``leaks`` is replaced.  Items go to the
     tasks in blocks of bounded size, each of which reads every text once.
@@ -193,6 +203,7 @@ def _union(spans: Column) -> Column:
         joined = F.struct(
             last.start.alias("start"), F.greatest(last.end, span.end).alias("end"),
             last.first.alias("first"), F.greatest(last["last"], span["last"]).alias("last"),
+            F.greatest(last.whole, span.whole).alias("whole"),
         )
         grown = F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(joined))
         return F.when(last.end >= span.start, grown).otherwise(F.concat(done, F.array(span)))
@@ -214,26 +225,28 @@ def _matcher(shared: Broadcast):
 
 def _leaks(automaton: ItemAutomaton, text: str | None) -> dict:
     text_words = words(text)
-    hits, items = automaton.matches(text_words)
+    hits, items = automaton.passages(text_words)
     at = [m.span() for m in _WORD.finditer(text)] if hits else []
-    spans = [{"start": a, "end": b, "first": at[a][0], "last": at[b - 1][1]} for a, b in hits]
+    spans = [{"start": a, "end": b, "first": at[a][0], "last": at[b - 1][1], "whole": whole} for a, b, whole in hits]
     return {"n_words": len(text_words), "spans": spans, "items": sorted(items)}
 
 
 def remove_leaks(
-    docs: DataFrame, benchmark: DataFrame, text: str = "text", max_words: int = WINDOW - 1, max_share: float = 0.5, **options
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", max_words: int = WINDOW - 1, max_share: float = 0.5,
+    least_item: int = LEAST_ITEM, **options,
 ) -> DataFrame:
-    """Cut benchmark passages of more than ``max_words`` words out of the texts.
+    """Cut benchmark passages of more than ``max_words`` words, and whole items of ``least_item`` words or more, out of the texts.
 
-    A text of which more than ``max_share`` of the words are hit is dropped
-    whole.  All other rows stay, with their columns; texts without such a
-    passage, null ones included, are unchanged.
+    A shorter item that touches such a passage is cut with it.  A text of which
+    more than ``max_share`` of the words are hit is dropped whole.  All other
+    rows stay, with their columns; texts without such a passage, null ones
+    included, are unchanged.
     """
     found = find_leaks(docs, benchmark, text, **options)
     hit = F.aggregate("leaks.spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
-    long_spans = F.reverse(F.filter("leaks.spans", lambda s: s.end - s.start > max_words))
+    cut_spans = F.reverse(F.filter("leaks.spans", lambda s: (s.end - s.start > max_words) | (s.whole >= least_item)))
     cut = F.aggregate(
-        long_spans, F.col(text),
+        cut_spans, F.col(text),
         lambda t, s: F.concat(F.substring(t, F.lit(1), s.first), F.substring(t, s["last"] + 1, F.length(t))),
     )
     return found.where(hit <= max_share * F.col("leaks.n_words")).withColumn(text, cut).drop("leaks")
