@@ -26,6 +26,12 @@ TRAINING_CHARS = 2_000_000
 # The same for the texts that calibrate the rejection.
 CALIBRATION_CHARS = 500_000
 
+# Share of a language's calibration texts that set its limit; up to as many as the others may have a wrong label.
+TRUSTED = 0.95
+# Least deviation that the limit allows for.  Three times it is well under the 36 and more that texts
+# of 25 characters or more in other languages have, and above nearly all texts of the own language.
+LEAST_DEVIATION = 8.0
+
 # Characters scored at the same time; bounds the memory of a task.
 _BLOCK = 1 << 19
 
@@ -166,15 +172,18 @@ class LanguageModels:
         np.add.at(sizes, rows, own)
 
     def calibrate(self, texts: list[str], language: np.ndarray) -> None:
-        """Set what is normal for each language, and limits that none of these texts comes near."""
+        """Set what is normal for each language, and limits that its texts don't come near; single texts with a wrong label move neither."""
         bits, sizes = self.cross_entropy(texts)
         self.normal, self.limit = np.zeros(len(self.languages)), np.full(len(self.languages), np.inf)
         for number in range(len(self.languages)):
             own = (language == number) & (sizes > 0)
             if own.any():
                 of, length = bits[own, number], sizes[own]
-                self.normal[number] = np.average(of, weights=length)
-                self.limit[number] = 3 * max(1.0, ((of - self.normal[number]) * _evidence(length)).max())
+                order = np.argsort(of)
+                below = np.cumsum(length[order])
+                self.normal[number] = of[order[np.searchsorted(below, below[-1] / 2)]]
+                deviation = np.quantile((of - self.normal[number]) * _evidence(length), TRUSTED, method="lower")
+                self.limit[number] = 3 * max(LEAST_DEVIATION, deviation)
 
     def predict(self, texts: list[str | None]) -> list[dict]:
         """The language of each whole text, with its share of belief, bits per character and rejection."""

@@ -37,6 +37,20 @@ def test_other_languages_are_rejected(spark, sf001):
     assert [r["rejected"] for r in rows] == [True, True, True, True, False]
 
 
+def test_wrong_labels_do_not_lift_the_limit(spark, sf001):
+    # Made-up sentences with a wrong label.
+    wrong = [
+        "Вчера вечером мы долго гуляли по старому городу", "Мой брат работает врачом в большой больнице", "Завтра обещают сильный дождь и холодный ветер",
+        "Дети играют во дворе после школы", "Эта книга стоит слишком дорого для меня", "Поезд опоздал почти на два часа", "Кошка спит на тёплом подоконнике",
+        "Учитель объяснил задачу ещё раз",
+    ]
+    labelled = spark.read.parquet(f"{sf001}/documents.parquet").select("text", "lang")
+    model = fit(labelled.unionByName(spark.createDataFrame([(t, "en") for t in wrong], "text string, lang string")))
+    rows = model.predict(["Быстрая коричневая лиса прыгает через ленивую собаку у реки", "Γρήγορη καφέ αλεπού πηδάει πάνω από το σκυλί", "the cat and the dog"])
+    assert [r["rejected"] for r in rows] == [True, True, False]
+    assert labelled.select(predict(labelled, model).alias("p")).where("p.rejected").count() <= 2
+
+
 def test_long_texts_are_scored_whole(spark, sf001):
     model = fit(spark.read.parquet(f"{sf001}/documents.parquet").select("text", "lang"))
     text = "the and of with this " * 60_000
