@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlake.llm import chat, decontamination, edit_fingerprints, html_text, jaccard_join, language_id, mixing, secret_scan, sharding, token_counts
+from courierlake.llm import chat, decontamination, edit_fingerprints, html_text, jaccard_join, language_id, mixing, secret_scan, sharding, token_counts, warc
 from courierlake.llm.common import read_table, saved, with_next
+from courierlake.session import new_work_dir
 
 
 def edit_fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,3 +127,16 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that links of at least 75 % equal five-word shingles connect."""
     return jaccard_join.groups(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Index of a new web archive of all pages, as read back from its files: what each record holds or refers to."""
+    archive = new_work_dir(spark, "archive")
+    warc.write(read_table(spark, folder, "pages").select("page_id", "url", "html"), archive)
+
+    def page(record):
+        return F.regexp_extract(record, "^urn:page:(-?[0-9]+)$", 1).try_cast("bigint")
+
+    return warc.read(spark, archive).select(
+        page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", page(F.col("refers_to")).alias("refers_to"), "error"
+    )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import folder, sf001, spark
+from tests.conftest import folder, scratch, sf001, spark
 
-__all__ = ["folder", "sf001", "spark"]
+__all__ = ["folder", "scratch", "sf001", "spark"]
 
 
 @pytest.fixture
