@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierlake.llm.common import saved
+from courierlake.llm.common import free_name, saved
 from courierlake.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -30,10 +30,6 @@ SHINGLE_WORDS = 5
 # Shingles whose texts are compared in one task (two such blocks at most).
 BLOCK_SHINGLES = 1_000_000
 
-# A shingle in this share of a batch's texts is common; the list of these is at most so long.
-COMMON_SHARE = 1 / 64
-MOST_COMMON = 100_000
-
 # Bytes of text whose shingles are hashed at the same time.
 _BYTES = 1 << 20
 
@@ -103,54 +99,62 @@ def allowed_missing(size):
 
 
 def _digests(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row: id, key of the word sequence and size of the set; and per batch its common shingles, on one row."""
+    """Per row: ``id``, ``text_key`` of the word sequence, and ``n_shingles``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(k, len(s), s[: len(s) // 2 + 1]) for k, s in shingle_sets(batch.column(1).to_pylist())]
-            common: list = [None] * len(found)
-            if found:
-                values, counts = np.unique(np.concatenate([low for _, _, low in found]), return_counts=True)
-                common[0] = values[counts >= max(2, COMMON_SHARE * len(found))].view(np.int64).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([k for k, _, _ in found], pa.int64()), pa.array([n for _, n, _ in found], pa.int64()), pa.array(common, pa.list_(pa.int64()))],
-                ["id", "text_key", "n_shingles", "common"],
-            )
+            found = [(k, len(s)) for k, s in shingle_sets(batch.column(1).to_pylist())]
+            columns = [batch.column(0), pa.array([k for k, _ in found], pa.int64()), pa.array([n for _, n in found], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text_key", "n_shingles"])
+
+    return docs.select(F.col(key).alias("id"), text).mapInArrow(run, f"id {dict(docs.dtypes)[key]}, text_key bigint, n_shingles bigint")
 
-    return docs.select(F.col(key).alias("id"), text).mapInArrow(run, f"id {dict(docs.dtypes)[key]}, text_key bigint, n_shingles bigint, common array<bigint>")
 
+def needed(size: int) -> int:
+    """Of the first ``allowed_missing + needed`` shingles by hash, two linked texts have so many in common at least."""
+    return -(-size // 10)
 
-def _sharing(docs: DataFrame, text: str, common: list[int]) -> DataFrame:
-    """Keys of texts that have enough of their first shingles, by hash, in common with other texts.
 
-    Of the first ``missing + more`` shingles at least ``more`` must be in
-    another text.  Common shingles are in one for certain and needn't be looked up.
+def look_ups(firsts: dict[int, tuple[int, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """Rows of text, need, shingle and ``spread``, from the number of needed shingles and the first shingles of texts.
+
+    Shingles that two of these texts have are found here, and lower what a text
+    needs.  Each of them is told once, as ``spread`` and for no text, so that
+    very common shingles make few rows.  A text that needs no more has a row in
+    any case, and its other shingles are there for texts elsewhere.
     """
-    spread = docs.sparkSession.sparkContext.broadcast(np.sort(np.array(common, dtype=np.int64).view(np.uint64)))
+    keys = np.fromiter(firsts, dtype=np.int64, count=len(firsts))
+    more, firsts = np.array([n for n, _ in firsts.values()], dtype=np.int64), [s for _, s in firsts.values()]
+    own = np.repeat(np.arange(len(keys)), [len(s) for s in firsts])
+    shingles, at, counts = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *firsts]), return_inverse=True, return_counts=True)
+    alone = counts[at] == 1
+    need = np.maximum(more - np.bincount(own[~alone], minlength=len(keys)), 0)
+    lone = np.setdiff1d(np.flatnonzero(need == 0), own[alone])
+    spread = shingles[counts > 1].view(np.int64)
+    holders = np.concatenate((own[alone], lone))
+    return (
+        np.concatenate((keys[holders], np.zeros(len(spread), dtype=np.int64))),
+        np.concatenate((need[holders], np.zeros(len(spread), dtype=np.int64))),
+        # A text's own key stands in for a shingle where it has none left to look up.
+        np.concatenate((shingles[at[alone]].view(np.int64), keys[lone], spread)),
+        np.arange(len(holders) + len(spread)) >= len(holders),
+    )
+
+
+def _sharing(docs: DataFrame, text: str) -> DataFrame:
+    """Keys of texts that have enough of their first shingles in common with other texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot = spread.value
         for batch in batches:
-            keys, needs, firsts = [], [], []
-            for key, shingles in shingle_sets(batch.column(0).to_pylist()):
-                if len(shingles):
-                    more = -(-len(shingles) // 10)
-                    first = shingles[: allowed_missing(len(shingles)) + more]
-                    own = first[~np.isin(first, hot, assume_unique=True)] if len(hot) else first
-                    need = more - (len(first) - len(own))
-                    keys.append(key)
-                    needs.append(max(need, 0))
-                    firsts.append(own.view(np.int64) if need > 0 else np.array([key]))
-            sizes = np.cumsum([0, *map(len, firsts)], dtype=np.int32)
-            values = pa.array(np.concatenate(firsts) if firsts else np.empty(0, dtype=np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(needs, pa.int32()), pa.ListArray.from_arrays(pa.array(sizes), values)], ["text_key", "need", "first"]
-            )
-
-    rows = docs.select(text).mapInArrow(run, "text_key bigint, need int, first array<bigint>").select("text_key", "need", F.explode("first").alias("shingle"))
+            sets = shingle_sets(batch.column(0).to_pylist())
+            firsts = {key: (needed(len(s)), s[: allowed_missing(len(s)) + needed(len(s))].copy()) for key, s in sets if len(s)}
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in look_ups(firsts)], ["text_key", "need", "shingle", "spread"])
+
+    rows = docs.select(text).mapInArrow(run, "text_key bigint, need bigint, shingle bigint, spread boolean")
     same = Window.partitionBy("shingle")
-    shared = rows.withColumn("shared", F.min("text_key").over(same) != F.max("text_key").over(same)).where("shared OR need = 0")
-    return shared.distinct().groupBy("text_key").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need").select("text_key")
+    elsewhere = F.max("spread").over(same) | (F.min("text_key").over(same) != F.max("text_key").over(same))
+    shared = rows.withColumn("shared", elsewhere).where("NOT spread AND (shared OR need = 0)")
+    return shared.select("text_key", "need", "shingle").distinct().groupBy("text_key").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need").select("text_key")
 
 
 def _sets(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
@@ -233,16 +237,16 @@ def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 
 def _links(sets: DataFrame, blocks: DataFrame) -> DataFrame:
     """Links within blocks.  Small blocks are compared several at a time, a large one in parts, each with each other."""
-    placed = saved(sets.join(blocks, "text_key").withColumn("size", F.size("shingles").cast("long")), "shingle_sets")
-    total = placed.agg(F.sum("size")).first()[0] or 0
+    sizes = saved(sets.select("text_key", F.size("shingles").cast("long").alias("size")).join(blocks, "text_key"), "block_sizes")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
     bins = total // BLOCK_SHINGLES + 1
-    parts = placed.groupBy("block").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("parts"))
+    parts = sizes.groupBy("block").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("parts"))
     cells = F.expr(
         "IF(parts = 1, array(named_struct('block', pmod(xxhash64(block), {0}L), 'i', -1L, 'j', -1L)),"
         " transform(filter(sequence(0L, parts - 1), x -> x <> part), x -> named_struct('block', block, 'i', least(x, part), 'j', greatest(x, part))))".format(bins)
     )
     dealt = (
-        placed.join(parts, "block")
+        sets.join(sizes.join(parts, "block"), "text_key")
         .withColumn("part", F.expr("pmod(xxhash64(text_key), parts)"))
         .select("text_key", "shingles", F.explode(cells).alias("cell"))
     )
@@ -265,12 +269,8 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     apart by 64-bit keys.
     """
     digests = saved(_digests(docs, key, text), "digests")
-    batches = digests.where("common IS NOT NULL").count()
-    common = digests.select(F.explode("common").alias("s")).groupBy("s").count().where(F.col("count") * 2 >= batches)
-    common = [r[0] for r in common.orderBy(F.desc("count"), "s").limit(MOST_COMMON).collect()]
-    sharing = _sharing(docs, text, common)
     texts = digests.where("n_shingles > 0").groupBy("text_key").agg(F.min("id").alias("id"))
-    sets = saved(_sets(docs, key, text, texts.join(sharing, "text_key")), "shingle_sets")
+    sets = saved(_sets(docs, key, text, texts.join(_sharing(docs, text), "text_key")), "shingle_sets")
     joined = connected_components(_links(sets, _blocks(sets))).withColumnRenamed("node", "text_key")
     least = texts.join(joined, "text_key").groupBy("component").agg(F.min("id").alias("component_id"))
     linked_texts = joined.join(least, "component").select("text_key", "component_id")
@@ -282,5 +282,6 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of each group that have its smallest key; all columns stay.  ``key`` should be unique."""
-    others = groups(docs, key, text).where(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_other"))
-    return docs.join(others, F.col(key).eqNullSafe(F.col("_other")), "left_anti")
+    other = free_name(docs, "_other")
+    others = groups(docs, key, text).where(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias(other))
+    return docs.join(others, F.col(key).eqNullSafe(F.col(other)), "left_anti")

@@ -56,6 +56,23 @@ def test_many_near_copies_of_one_text(spark):
     assert got == expected_groups(rows)
 
 
+def test_near_copies_with_shared_boilerplate(spark):
+    """Common passages must not hide the words that near copies share besides them."""
+    random.seed(7)
+    passages = [[f"b{p}_{i}" for i in range(40)] for p in range(3)]
+    rows = []
+    for pair in range(500):
+        # Made-up texts: up to 40 words of a passage that many have, then own ones, of which the copy lacks some.
+        words = passages[pair % 3][: random.randrange(10, 40)] + [f"w{pair}_{i}" for i in range(random.randrange(40, 80))]
+        copy = list(words)
+        for _ in range(random.randrange(1, 5)):
+            copy[random.randrange(len(copy))] = f"x{random.randrange(10_000)}"
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(copy[random.randrange(3) :]))]
+    random.shuffle(rows)
+    got = {r[0]: (r[1], r[2]) for r in groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(16)).collect()}
+    assert got == expected_groups(rows)
+
+
 def test_links_connect_what_all_links_would(spark):
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 40, rng.integers(1, 30)).astype(np.uint64)) for _ in range(150)]
@@ -79,4 +96,4 @@ def test_components_of_a_long_chain(spark):
 def test_odd_rows(odd_docs, no_docs):
     got = sorted(map(tuple, groups(odd_docs).collect()), key=str)
     assert got == sorted([(1, 8, 1), (1, 8, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 5), (None, 5, None)], key=str)
-    assert keep_one(odd_docs).count() == 7 and groups(no_docs).count() == 0 and keep_one(no_docs).columns == no_docs.columns
+    assert keep_one(odd_docs.withColumnRenamed("_bucket", "_other")).count() == 7 and groups(no_docs).count() == 0 and keep_one(no_docs).columns == no_docs.columns
