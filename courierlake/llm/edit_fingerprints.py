@@ -24,7 +24,7 @@ SYMBOLS = WALKS * SAMPLES_PER_WALK
 
 # Steps after which the coins repeat.
 _PERIOD = 1021
-# Characters whose walks are followed at the same time; bounds the memory of a task.
+# Characters whose walks are followed at the same time, each text taken to be as long as the longest; bounds the memory of a task.
 _BLOCK = 1 << 21
 
 
@@ -95,15 +95,15 @@ def fingerprint_texts(texts: list[str | None]) -> list[bytes]:
     """Fingerprints, one byte per sampled symbol; a missing text counts as empty."""
     order = sorted(range(len(texts)), key=lambda i: len(texts[i] or ""))
     prints = [b""] * len(texts)
-    block: list[int] = []
-    size = 0
-    for at, i in enumerate(order):
-        block.append(i)
-        size += len(texts[i] or "") + 1
-        if size >= _BLOCK or at == len(order) - 1:
-            for j, row in zip(block, _walk([_symbols(texts[j] or "") for j in block])):
-                prints[j] = row.tobytes()
-            block, size = [], 0
+    first = 0
+    while first < len(order):
+        last = first + 1
+        while last < len(order) and (last + 1 - first) * len(texts[order[last]] or "") <= _BLOCK:
+            last += 1
+        block = order[first:last]
+        for i, row in zip(block, _walk([_symbols(texts[i] or "") for i in block])):
+            prints[i] = row.tobytes()
+        first = last
     return prints
 
 
@@ -128,12 +128,13 @@ def band_keys(print_: Column, bands: int, symbols: int) -> Column:
     return F.array(*[F.xxhash64(F.lit(band), *[F.substring(print_, at + 1, 1) for at in pick]) for band, pick in enumerate(picks)])
 
 
-def near_copies(prints: DataFrame, key: str = "doc_id", bands: int = 12, symbols: int = 8, least: float = 0.75) -> DataFrame:
+def near_copies(prints: DataFrame, key: str = "doc_id", bands: int = 24, symbols: int = 8, least: float = 0.75) -> DataFrame:
     """Per row, the smallest key among similar rows that lead one of its bands.
 
     ``prints`` has ``key`` and ``fingerprint``.  Texts that agree on all
     sampled symbols of a band meet there, and each is checked against the
     band's row of smallest key only, so large groups of copies make no pairs.
+    Of pairs that are just ``least`` alike, the given bands join nine in ten.
     Returns ``key`` and ``copy_of`` of the rows that have such a row; keys must
     be unique, and rows with a null key are left out.  Only keys and bands move
     until a pair is found.

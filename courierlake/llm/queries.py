@@ -5,41 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlake.llm import chat, decontamination, edit_fingerprints, html_text, jaccard_join, language_id, mixing, secret_scan, sharding, token_counts, warc
-from courierlake.llm.common import read_table, saved, with_next
+from courierlake.llm import chat, decontamination, html_text, jaccard_join, language_id, mixing, secret_scan, sharding, token_counts, warc
+from courierlake.llm.common import read_table, saved
 from courierlake.session import new_work_dir
 
 
-def edit_fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of an edited form of each, to judge how likeness follows edits.
-
-    The edited text ends with the beginning of the next document in place of
-    its own last quarter.  ``copy_of`` is the first document that the bands of
-    the fingerprint lead to, or the document itself.
-    """
-    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    tail = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.expr("left(text, length(text) - CAST(floor(length(text) / 4) AS INT))"), F.substring("next_text", F.lit(1), tail))
-    texts = with_next(docs, "doc_id", {"text": "next_text"}).select("*", edited.alias("edited"))
-    prints = texts.select("*", *[edit_fingerprints.fingerprint(c).alias(f"{c}_print") for c in ("text", "edited", "next_text")])
-    likeness = edit_fingerprints.likeness
-    rows = saved(
-        prints.select(
-            "doc_id",
-            F.length("text").cast("long").alias("n_chars"),
-            F.sha2("edited", 256).alias("edited_sha256"),
-            F.col("text_print").alias("fingerprint"),
-            F.col("edited_print").alias("edited_fingerprint"),
-            likeness("text_print", "edited_print").alias("near_edited"),
-            likeness("text_print", "next_text_print").alias("near_next"),
-        ),
-        "fingerprints",
-    )
-    hexed = {c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")}
-    copies = edit_fingerprints.near_copies(rows)
-    return rows.join(copies, "doc_id", "left").withColumns(hexed | {"copy_of": F.coalesce("copy_of", "doc_id")})
-
-
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words lie in passages of benchmark items, and which items leaked."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -1,15 +1,14 @@
-"""Fingerprints: equal texts, edits, bands and the edited documents of the likeness job."""
+"""Fingerprints: equal texts, edits and bands."""
 
 from __future__ import annotations
 
-import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 
 from courierlake.llm.common import with_next
 from courierlake.llm.edit_fingerprints import SYMBOLS, fingerprint_texts, fingerprints, near_copies
-from courierlake.llm.queries import edit_fingerprint_likeness
 
 
 def agree(a, b):
@@ -46,21 +45,35 @@ def test_next_row_across_ranges(spark):
         assert got == {k: f"t{n}" for k, n in zip(keys, keys[1:] + keys[:1])}
 
 
-def test_edited_documents(spark, folder):
-    docs = sorted((r.doc_id, r.text or "") for r in spark.read.parquet(f"{folder}/documents.parquet").collect())
-    got = {r.doc_id: r for r in edit_fingerprint_likeness(spark, folder).collect()}
-    assert len(got) == len(docs)
-    for (key, text), (_, after) in zip(docs, docs[1:] + docs[:1]):
-        cut = len(text) // 4
-        edited = text[: len(text) - cut] + after[:cut]
-        row = got[key]
-        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        own = bytes.fromhex(row.fingerprint)
-        assert row.near_edited == agree(own, bytes.fromhex(row.edited_fingerprint))
-        if key % 97 == 0:
-            assert own == fingerprint_texts([text])[0] and row.near_next == agree(own, fingerprint_texts([after])[0])
-    long_ones = [r for r in got.values() if r.n_chars > 400]
-    assert np.mean([r.near_edited > r.near_next for r in long_ones]) > 0.98
+def test_memory_follows_the_characters():
+    """One long text among short ones takes no more memory than by itself."""
+
+    def peak(texts):
+        tracemalloc.start()
+        fingerprint_texts(texts)
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return size
+
+    short, long = ["ab c" * 250] * 300, ["xyz " * 50_000]
+    peak(["warm up"])
+    assert peak(short + long) < 1.2 * max(peak(short), peak(long))
+
+
+def test_near_copies_meet(spark):
+    """Of all pairs at least 0.75 alike, the bands find nine in ten."""
+    random.seed(8)
+    rows = []
+    for i in range(400):
+        text = random.choices("abcdefghij klmnop", k=2000)
+        copy = list(text)
+        for _ in range(random.randrange(2, 60)):
+            copy[random.randrange(len(copy))] = random.choice(["", "x", "yz"])
+        rows += [(2 * i, "".join(text)), (2 * i + 1, "".join(copy))]
+    prints = fingerprint_texts([t for _, t in rows])
+    like = {2 * i + 1 for i in range(400) if agree(prints[2 * i], prints[2 * i + 1]) >= 0.75}
+    got = {r.doc_id: r.copy_of for r in near_copies(fingerprints(spark.createDataFrame(rows, "doc_id long, text string"))).collect()}
+    assert set(got) <= like and all(got[i] == i - 1 for i in got) and len(got) >= 0.9 * len(like) > 50
 
 
 def test_copies_lead_to_the_first(spark):
