@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from courierlake.functions.expressions import ts_lit
 from courierlake.operators import aggregates
 from courierlake.plans import answers as ans
-from courierlake.plans import audits, deliveries, dispatch, documents, manifest, tracking
+from courierlake.plans import audits, deliveries, dispatch, documents, geography, history, manifest, tracking
 from courierlake.session import new_work_dir, run_concurrently
 from courierlake.settings import DEFAULT_BATCH_ID, DEFAULT_RUN_ID, DEFAULT_T, DEFAULTS
 from courierlake.sources import storage
@@ -448,6 +448,42 @@ def accepted_not_registered(spark: SparkSession, base: str, t=DEFAULT_T) -> Data
     return ans.accepted_not_registered(tb.courier_answers, tb.delivery_info, t)
 
 
+def geo_deliverability_check(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Whether each current order's courier delivers to its address, by the courier's zones at ``t``."""
+    tb = Tables(spark, base)
+    return geography.deliverability(tb.order_info, tb.order_addresses, tb.delivery_zones, t)
+
+
+def repair_order_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write and return the order history with at most one version of an order at any instant.
+
+    Rows that cover no instant are written to ``quarantine`` beside it.
+    """
+    orders = Tables(spark, base).order_info
+    out = out or new_work_dir(spark, "order-history")
+    run_concurrently(
+        [
+            lambda: orders.where(history.covers_no_instant()).write.mode("overwrite").parquet(os.path.join(out, "quarantine")),
+            lambda: history.repair_versions(orders, "id").write.mode("overwrite").parquet(os.path.join(out, "order_info")),
+        ]
+    )
+    return spark.read.schema(orders.schema).parquet(os.path.join(out, "order_info"))
+
+
+def apply_statuses(spark: SparkSession, base: str, t=DEFAULT_T, out: str | None = None) -> DataFrame:
+    """Write and return the delivery history with the newest courier statuses received by ``t`` carried in."""
+    tb = Tables(spark, base)
+    path = os.path.join(out or new_work_dir(spark, "statuses-applied"), "delivery_info")
+    history.apply_statuses(tb.delivery_info, tb.status_docs, t).write.parquet(path)
+    return spark.read.schema(tb.delivery_info.schema).parquet(path)
+
+
+def order_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """One dated list of events per order number, from warehouse to courier, for support and audits."""
+    tb = Tables(spark, base)
+    return history.order_timeline(tb.order_info, tb.doc_out, tb.courier_answers, tb.delivery_info, tb.status_docs)
+
+
 class StageFailed(RuntimeError):
     """A stage of the dispatch tick failed; the stages after it did not run."""
 

@@ -74,3 +74,20 @@ def max_of_strictly_earlier(
     return joined.withColumn(
         out, F.greatest(F.col("__local_max"), F.col("__prefix_max"))
     ).drop(b, "__order_us", "__local_max", "__prefix_max")
+
+
+def number_in_order(df: DataFrame, key: str, order_cols: list[str], bucket: Column, out: str) -> DataFrame:
+    """Add the int ``out``: the place of each row, from 0 without gaps, among those of its ``key`` in ``order_cols`` order.
+
+    ``bucket`` must be non-decreasing along ``order_cols`` within a key.  Rows
+    of one bucket are numbered in one task, and buckets by their sizes.
+    """
+    b = "__bucket"
+    with_bucket = df.withColumn(b, bucket)
+    earlier = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = with_bucket.groupBy(key, b).agg(F.count("*").alias("__size"))
+    before = sizes.select(key, b, F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"))
+    inner = F.row_number().over(Window.partitionBy(key, b).orderBy(*order_cols))
+    return with_bucket.withColumn("__inner", inner).join(before, [key, b]).withColumn(
+        out, (F.col("__before") + F.col("__inner") - 1).cast("int")
+    ).drop(b, "__inner", "__before")

@@ -157,7 +157,7 @@ def newest_status(statuses: DataFrame, t=None) -> DataFrame:
     )
 
 
-def _time_bucket(c, bucket_minutes: int):
+def time_bucket(c, bucket_minutes: int):
     """Start of the ``bucket_minutes``-wide time bucket of ``c`` (non-decreasing in ``c``)."""
     width = bucket_minutes * 60 * 1_000_000
     us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
@@ -177,7 +177,7 @@ def late_status_docs(status_docs: DataFrame, bucket_minutes: int = 60) -> DataFr
         docs,
         key="delivery_n",
         order_col="landed_at",
-        bucket=_time_bucket(F.col("landed_at"), bucket_minutes),
+        bucket=time_bucket(F.col("landed_at"), bucket_minutes),
         value="received_at",
         out="newest_before",
     )
@@ -204,7 +204,7 @@ def status_durations(statuses: DataFrame, bucket_minutes: int = 60) -> DataFrame
         rows,
         key="delivery_n",
         order_cols=NEWEST_FIRST,
-        bucket=_time_bucket(F.col("received_at"), bucket_minutes),
+        bucket=time_bucket(F.col("received_at"), bucket_minutes),
         value="received_at",
         out="next_received_at",
     )

@@ -40,6 +40,13 @@ SCHEMAS: dict[str, str] = {
     "status_docs": (
         "doc_id bigint, delivery_n bigint, received_at timestamp_ntz, landed_at timestamp_ntz, body string"
     ),
+    "delivery_zones": (
+        "zone_id bigint, courier_service int, name string, ring array<struct<lon: int, lat: int>>, "
+        "fd timestamp_ntz, td timestamp_ntz"
+    ),
+    "order_addresses": (
+        "n bigint, ff_order_info_id bigint, address string, lon int, lat int, fd timestamp_ntz, td timestamp_ntz"
+    ),
 }
 
 # The six tables whose rows carry a validity range [fd, td].
