@@ -9,6 +9,7 @@ the session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from courierlake.operators import aggregates
 from courierlake.plans import answers as ans
 from courierlake.plans import audits, deliveries, dispatch, documents, geography, history, manifest, tracking
 from courierlake.session import new_work_dir, run_concurrently
-from courierlake.settings import DEFAULT_BATCH_ID, DEFAULT_RUN_ID, DEFAULT_T, DEFAULTS
+from courierlake.settings import DEFAULT_BATCH_ID, DEFAULT_RUN_ID, DEFAULT_T, DEFAULTS, FIRST_RUN_AT, RUN_MINUTES
 from courierlake.sources import storage
 from courierlake.sources.tables import VERSIONED_TABLES, Tables
 
@@ -148,8 +149,12 @@ def apply_and_write(
     outcomes = dispatch.answer_outcomes(requests, tb.courier_answers, run_id)
     dispatch.write_partition(outcomes, os.path.join(out, "outcomes"), run_id)
     outcomes = dispatch.read_partition(spark, os.path.join(out, "outcomes"), run_id, _ddl(outcomes))
+    # Both tables and the log of registrations follow from one classification.
+    acks_path = os.path.join(out, "acks", f"run_id={run_id}")
+    dispatch.accepted_acks(outcomes, tb.order_info, tb.delivery_info, t).write.mode("overwrite").parquet(acks_path)
+    acks = spark.read.parquet(acks_path)
     result = dispatch.apply_answers(
-        requests, tb.courier_answers, tb.order_info, tb.delivery_info, run_id, t, outcomes=outcomes
+        requests, tb.courier_answers, tb.order_info, tb.delivery_info, run_id, t, outcomes=outcomes, acks=acks
     )
     tables_dir = os.path.join(out, "tables", f"run_id={run_id}")
     writes = [
@@ -160,7 +165,7 @@ def apply_and_write(
         lambda: dispatch.write_partition(result["summary"], os.path.join(out, "summary"), run_id),
     ]
     run_concurrently(writes)
-    read = {"outcomes": outcomes}
+    read = {"outcomes": outcomes, "acks": acks}
     for name in ("alerts", "audit", "summary"):
         read[name] = dispatch.read_partition(spark, os.path.join(out, name), run_id, _ddl(result[name]))
     read["order_info"] = spark.read.parquet(os.path.join(tables_dir, "order_info"))
@@ -492,25 +497,40 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-REGISTRATION_SCHEMA = "run_id int, id bigint, tracking string, n bigint, at timestamp_ntz"
+REGISTRATION_SCHEMA = "id bigint, tracking string, n bigint, at timestamp_ntz"
 
+# Runs after which the registrations so far are written as one table, so that a tick reads few folders.
+RUNS_PER_LOG = 144
 
-def _tables_before(spark: SparkSession, base: str, out: str, run_id: int) -> Tables:
-    """The input tables as they are now, with what all runs before ``run_id`` have registered."""
+
+def _runs(spark: SparkSession, path: str) -> list[int]:
+    """Runs that have a folder in ``path``, in order."""
+    return sorted(int(name.removeprefix("run_id=")) for name in storage.names(spark, path) if name.startswith("run_id="))
+
+
+def _registrations_before(spark: SparkSession, out: str, run_id: int) -> tuple[DataFrame | None, int]:
+    """What all runs before ``run_id`` have registered, and how many folders of single runs hold it."""
+    logs = [run for run in _runs(spark, os.path.join(out, "registered")) if run < run_id]
+    paths = [os.path.join(out, "registered", f"run_id={run}") for run in logs[-1:]]
     stages = os.path.join(out, "stages")
-    if not storage.exists(spark, stages):
-        return Tables(spark, base)
-    states = spark.read.schema("run_id int, stage string, state string").parquet(stages)
-    answered = states.where((F.col("stage") == "answers") & (F.col("state") == "done") & (F.col("run_id") < run_id))
-    runs = sorted(r.run_id for r in answered.select("run_id").collect())
-    if not runs:
-        return Tables(spark, base)
+    recent = [os.path.join(stages, f"run_id={run}") for run in _runs(spark, stages) if (not logs or run > logs[-1]) and run < run_id]
+    runs = []
+    if recent:
+        states = spark.read.option("basePath", stages).schema("run_id int, stage string, state string").parquet(*recent)
+        runs = sorted(r.run_id for r in states.where("stage = 'answers' AND state = 'done'").select("run_id").collect())
     # Named one by one, so that a run whose registrations are missing is an error.
-    paths = [os.path.join(out, "registrations", f"run_id={run}") for run in runs]
-    registrations = spark.read.schema(REGISTRATION_SCHEMA.replace("run_id int, ", "")).parquet(*paths)
+    paths += [os.path.join(out, "registrations", f"run_id={run}") for run in runs]
+    return (spark.read.schema(REGISTRATION_SCHEMA).parquet(*paths) if paths else None), len(runs)
+
+
+def _tables_before(spark: SparkSession, base: str, out: str, run_id: int) -> Tables:
+    """The input tables as they are now, with what all runs before ``run_id`` have registered."""
     tb = Tables(spark, base)
-    orders, history = deliveries.with_registrations(tb.order_info, tb.delivery_info, registrations)
-    return Tables(spark, base, instead={"order_info": orders, "delivery_info": history})
+    registrations, _ = _registrations_before(spark, out, run_id)
+    if registrations is None:
+        return tb
+    orders, deliveries_now = deliveries.with_registrations(tb.order_info, tb.delivery_info, registrations)
+    return Tables(spark, base, instead={"order_info": orders, "delivery_info": deliveries_now})
 
 
 def dispatch_cycle(
@@ -553,8 +573,12 @@ def dispatch_cycle(
 
     def stage_answers():
         result = apply_and_write(spark, tb, requests, run_id, t, out)
-        registered = dispatch.registrations(result["outcomes"], tb.order_info, tb.delivery_info, t)
+        registered = dispatch.registrations(result["acks"], tb.delivery_info, t)
         dispatch.write_partition(registered, os.path.join(out, "registrations"), run_id)
+        earlier, runs = _registrations_before(spark, out, run_id)
+        if runs >= RUNS_PER_LOG:
+            own = spark.read.schema(REGISTRATION_SCHEMA).parquet(os.path.join(out, "registrations", f"run_id={run_id}"))
+            dispatch.write_partition(earlier.unionByName(own), os.path.join(out, "registered"), run_id)
         return result
 
     applied = run("answers", stage_answers)
@@ -590,6 +614,33 @@ def dispatch_cycle(
     )
 
 
+CYCLE_SCHEMA = (
+    "run_id int, requests bigint, held_back bigint, accepted bigint, rejected bigint, unanswered bigint, tracked bigint, reported bigint"
+)
+
+
+def run_missed_cycles(
+    spark: SparkSession, base: str, first: int = DEFAULT_RUN_ID - 1, last: int = DEFAULT_RUN_ID + 1, out: str | None = None
+) -> DataFrame:
+    """Run the dispatch ticks ``first`` to ``last`` in order, each on the tables that the one before it left.
+
+    Returns the summary of each run, with the number of tracked shipments that
+    have a status (``reported``).  All outputs of the runs are in ``out``.  Called
+    again with the same ``out``, it goes on after the last completed run.
+    """
+    out = out or new_work_dir(spark, "missed-cycles")
+    done = [os.path.join(out, "cycles", f"run_id={run}") for run in range(first, last + 1)]
+    for run, path in zip(range(first, last + 1), done):
+        if storage.exists(spark, os.path.join(path, "_SUCCESS")):
+            continue
+        at = datetime.fromisoformat(FIRST_RUN_AT) + timedelta(minutes=(run - 1) * RUN_MINUTES)
+        summary = dispatch_cycle(spark, base, at, run, out)
+        newest = spark.read.parquet(os.path.join(out, "newest_statuses", f"run_id={run}"))
+        row = summary.select("*", newest.agg(F.count("doc_id")).scalar().alias("reported"))
+        row.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(CYCLE_SCHEMA).parquet(*done)
+
+
 def stream_statuses(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Run the newest-status stream (and the reject quarantine beside it); return the current table."""
     from courierlake.sources.tables import table_path
@@ -622,7 +673,7 @@ def stream_status_rejects(spark: SparkSession, base: str, out: str | None = None
 
 
 def stream_answers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Run the answer stream over the courier answers and return the outcome per (run, order)."""
+    """Run the answer stream over the courier answers, write both tables with what it accepted, and return the outcome per (run, order)."""
     from courierlake.sources.tables import table_path
     from courierlake.streaming import answers as sa
 
@@ -633,10 +684,15 @@ def stream_answers(spark: SparkSession, base: str, out: str | None = None) -> Da
         table_path(spark, base, "courier_answers"),
         os.path.join(out, "state"),
         os.path.join(out, "checkpoint"),
-        tb.order_info,
-        tb.delivery_info,
     )
     query.awaitTermination()
+    orders, history_now = sa.registered_tables(spark, os.path.join(out, "state"), tb.order_info, tb.delivery_info)
+    run_concurrently(
+        [
+            lambda: orders.write.mode("overwrite").parquet(os.path.join(out, "tables", "order_info")),
+            lambda: history_now.write.mode("overwrite").parquet(os.path.join(out, "tables", "delivery_info")),
+        ]
+    )
     return sa.read_answer_outcomes(spark, os.path.join(out, "state"))
 
 
@@ -650,7 +706,7 @@ def predict_answer_rejection(spark: SparkSession, base: str, t=DEFAULT_T) -> Dat
     return scoring.score_pending(model, _manifest(tb, t), tb.order_info, tb.order_items, known, t)
 
 
-def replay_answer_runs(spark: SparkSession, base: str, first_run_at: str = "2025-03-01 00:00:00") -> DataFrame:
+def replay_answer_runs(spark: SparkSession, base: str, first_run_at: str = FIRST_RUN_AT) -> DataFrame:
     """Rebuild every past dispatch run: orders sent, answered and accepted per run."""
     from courierlake.plans import replay
 

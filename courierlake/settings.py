@@ -8,6 +8,9 @@ from dataclasses import dataclass
 DEFAULT_T = "2025-05-31 23:50:00"
 DEFAULT_RUN_ID = 13248
 DEFAULT_BATCH_ID = 92
+# When dispatch run 1 took place; one follows every so many minutes.
+FIRST_RUN_AT = "2025-03-01 00:00:00"
+RUN_MINUTES = 10
 # End of validity written on a newly opened version.
 OPEN_END = "9999-12-31 00:00:00"
 

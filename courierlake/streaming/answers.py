@@ -1,22 +1,16 @@
 """Courier answers applied as they arrive.
 
-Each micro-batch of answers is folded into tables that live in the output
-folder, keyed by the micro-batch id, so the stream keeps no hidden state:
-
-* ``outcomes/batch_id=<b>``: the combined (all answers so far) outcome of
-  every ``(run_id, order_number)`` the batch touched;
-* ``alerts/batch_id=<b>``: one alert per new rejected ``(run_id,
-  order_number, body)`` whose request is not accepted;
-* ``changes/{closes,opened,placed}/batch_id=<b>``: what registering the
-  orders first accepted in the batch (at their answer's ``received_at``)
-  changes in delivery history and order flags.  The tables themselves are
-  never rewritten: the current ``delivery_info`` and ``order_info`` are the
-  input tables with every logged change applied (:func:`current_tables`), so
-  a micro-batch writes only its own changes.
-
-A micro-batch reads only outputs of earlier micro-batches and replaces its
-own, so a retried micro-batch (after a stop or a lost executor) gives the
-same result, and an answer split across micro-batches is applied once.
+Each micro-batch writes only its own part of two tables, keyed by its id:
+
+* ``outcomes/batch_id=<b>``: per ``(run_id, order_number)`` whether an answer
+  accepts the order, and when the first such one was received;
+* ``alerts/batch_id=<b>``: one alert per ``(run_id, order_number, body)`` without
+  ``Ok`` that no earlier micro-batch has queued.
+
+A retried micro-batch replaces its part, so it is applied once.  All else is
+read from these tables: the outcome of each order, and the orders and deliveries
+as they stand with the accepted orders registered.  So a micro-batch doesn't
+grow with the tables, and the split into micro-batches changes no result.
 """
 
 from __future__ import annotations
@@ -26,11 +20,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlake.functions.expressions import alert_subject, make_tracking_number
+from courierlake.functions.expressions import alert_subject, make_tracking_number, ts_lit
 from courierlake.functions.xml import status_ok
-from courierlake.plans.deliveries import changes_from_outcomes, register_acks_at
+from courierlake.plans.deliveries import register_acks_at
 from courierlake.session import run_concurrently
-from courierlake.settings import DEFAULTS, Settings
+from courierlake.settings import DEFAULTS, FIRST_RUN_AT, RUN_MINUTES, Settings
+from courierlake.sources import storage
 from courierlake.sources.tables import schema_of
 
 
@@ -44,22 +39,8 @@ def read_answer_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
-def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows of ``batch_id`` partitions smaller than ``batch_id`` (empty when none)."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+OUTCOME_SCHEMA = "run_id int, order_number bigint, ok boolean, first_ok_at timestamp_ntz, batch_id long"
+ALERT_SCHEMA = "run_id int, order_number bigint, subject string, body string, batch_id long"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -67,134 +48,28 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
-OUTCOME_SCHEMA = "run_id int, order_number bigint, ok boolean, first_ok_at timestamp_ntz, batch_id long"
-ALERT_SCHEMA = "run_id int, order_number bigint, subject string, body string, batch_id long"
-
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of all micro-batches (none if there was none yet)."""
+    return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
 
-CLOSES_SCHEMA = "n bigint, td timestamp_ntz, batch_id long"
-PLACED_SCHEMA = "id bigint, batch_id long"
 
-
-def current_tables(
-    spark: SparkSession,
-    out: str,
-    base_orders: DataFrame,
-    base_deliveries: DataFrame,
-    before_batch: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """``(order_info, delivery_info)``: the input tables with the logged changes applied.
-
-    Only changes of micro-batches before ``before_batch`` count when it is
-    given; otherwise those of every completed micro-batch.
-    """
-    changes = os.path.join(out, "changes")
-    opened_schema = ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in schema_of("delivery_info").fields
-    ) + ", batch_id long"
-
-    def log(name: str, schema: str) -> DataFrame:
-        path = os.path.join(changes, name)
-        if not _exists(spark, path):
-            return spark.createDataFrame([], schema)
-        rows = spark.read.schema(schema).parquet(path)
-        if before_batch is not None:
-            return rows.where(F.col("batch_id") < before_batch)
-        return rows.where(F.col("batch_id").isin(_done_batches(spark, out)))
-
-    from courierlake.operators.versioning import mark_placed
-    from courierlake.plans.deliveries import apply_delivery_changes
-
-    opened = log("opened", opened_schema).drop("batch_id")
-    closes = log("closes", CLOSES_SCHEMA).drop("batch_id")
-    placed = log("placed", PLACED_SCHEMA).drop("batch_id")
-    no_rows = spark.createDataFrame([], base_deliveries.schema)
-    deliveries = apply_delivery_changes(base_deliveries.unionByName(opened), closes, no_rows)
-    return mark_placed(base_orders, placed), deliveries
-
-
-def _done_batches(spark: SparkSession, out: str) -> list[int]:
-    path = os.path.join(out, "changes", "_done")
-    if not _exists(spark, path):
-        return []
-    fs, hpath = _fs(spark, path)
-    return [int(st.getPath().getName()) for st in fs.listStatus(hpath)]
-
-
-def process_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    out: str,
-    base_orders: DataFrame,
-    base_deliveries: DataFrame,
-    settings: Settings = DEFAULTS,
-) -> None:
-    """Fold one micro-batch of answers into the output tables (idempotent per ``batch_id``)."""
-    rows = batch.select("run_id", "order_number", "received_at", "body").distinct().withColumn(
-        "ok", status_ok(F.col("body"))
-    )
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, settings: Settings = DEFAULTS) -> None:
+    """Add one micro-batch of answers to the output tables (idempotent per ``batch_id``)."""
+    outcomes, alerts = os.path.join(out, "outcomes"), os.path.join(out, "alerts")
+    rows = batch.select("run_id", "order_number", "received_at", "body").distinct().withColumn("ok", status_ok(F.col("body")))
     per_key = rows.groupBy("run_id", "order_number").agg(
         F.bool_or("ok").alias("ok"), F.min(F.when(F.col("ok"), F.col("received_at"))).alias("first_ok_at")
     )
-    before = _earlier(spark, os.path.join(out, "outcomes"), batch_id, OUTCOME_SCHEMA)
-    prior = before.groupBy("run_id", "order_number").agg(
-        F.bool_or("ok").alias("prev_ok"), F.min("first_ok_at").alias("prev_first_ok_at")
-    )
-    combined = per_key.join(prior, ["run_id", "order_number"], "left").select(
-        "run_id",
-        "order_number",
-        (F.col("ok") | F.coalesce(F.col("prev_ok"), F.lit(False))).alias("ok"),
-        F.least("first_ok_at", "prev_first_ok_at").alias("first_ok_at"),
-        F.coalesce(F.col("prev_ok"), F.lit(False)).alias("prev_ok"),
-    )
-    outcomes_path = os.path.join(out, "outcomes")
-    _write_batch(combined.select("run_id", "order_number", "ok", "first_ok_at"), outcomes_path, batch_id)
-    combined = spark.read.parquet(outcomes_path).where(F.col("batch_id") == batch_id).join(
-        prior.select("run_id", "order_number", "prev_ok"), ["run_id", "order_number"], "left"
-    )
-
-    # Alerts: rejected answers of requests not accepted so far, each (run, order, body) once.
-    rejected_keys = combined.where(~F.col("ok")).select("run_id", "order_number")
-    sent = _earlier(spark, os.path.join(out, "alerts"), batch_id, ALERT_SCHEMA).select("run_id", "order_number", "body")
-    alerts = (
+    run_at = F.timestamp_add("MINUTE", (F.col("run_id") - 1) * RUN_MINUTES, ts_lit(FIRST_RUN_AT))
+    queued = _read_batches(spark, alerts, ALERT_SCHEMA).where(F.col("batch_id") < batch_id)
+    new = (
         rows.where(~F.col("ok"))
-        .select("run_id", "order_number", "received_at", "body")
-        .join(rejected_keys, ["run_id", "order_number"], "left_semi")
-        .groupBy("run_id", "order_number", "body")
-        .agg(F.max("received_at").alias("at"))
-        .join(sent, ["run_id", "order_number", "body"], "left_anti")
-        .select(
-            "run_id",
-            "order_number",
-            alert_subject(settings.alert_prefix, F.col("at")).alias("subject"),
-            "body",
-        )
-    )
-    _write_batch(alerts, os.path.join(out, "alerts"), batch_id)
-
-    # Orders accepted for the first time, in whatever run: register at the first Ok answer's arrival.
-    newly = combined.where("ok").join(before.where("ok").select("order_number"), "order_number", "left_anti")
-    acks = newly.groupBy("order_number").agg(F.min("first_ok_at").alias("t")).select(
-        F.col("order_number").cast("string").alias("order_number"),
-        make_tracking_number(F.col("order_number"), settings.tracking_prefix).alias("tracking"),
-        "t",
+        .select("run_id", "order_number", alert_subject(settings.alert_prefix, run_at).alias("subject"), "body")
+        .distinct()
+        .join(queued, ["run_id", "order_number", "body"], "left_anti")
+        .select("run_id", "order_number", "subject", "body")
     )
-    orders, deliveries = current_tables(spark, out, base_orders, base_deliveries, before_batch=batch_id)
-    # Classify once and materialize the (small) outcomes; the three change
-    # outputs are derived from them and written as concurrent jobs.
-    classified = register_acks_at(acks, orders, deliveries)[2]
-    outcomes_path = os.path.join(out, "changes", "ack_outcomes")
-    _write_batch(classified, outcomes_path, batch_id)
-    classified = spark.read.parquet(os.path.join(outcomes_path, f"batch_id={batch_id}"))
-    changes = changes_from_outcomes(classified, deliveries)
-    run_concurrently(
-        [
-            (lambda name=name: _write_batch(changes[name], os.path.join(out, "changes", name), batch_id))
-            for name in ("closes", "opened", "placed")
-        ]
-    )
-    fs, hpath = _fs(spark, os.path.join(out, "changes", "_done", str(batch_id)))
-    fs.create(hpath, True).close()
+    run_concurrently([lambda: _write_batch(per_key, outcomes, batch_id), lambda: _write_batch(new, alerts, batch_id)])
 
 
 def start_answer_stream(
@@ -202,8 +77,6 @@ def start_answer_stream(
     source: str,
     out: str,
     checkpoint: str,
-    base_orders: DataFrame,
-    base_deliveries: DataFrame,
     available_now: bool = True,
     processing_time: str = "10 minutes",
     max_files_per_trigger: int | None = None,
@@ -211,7 +84,7 @@ def start_answer_stream(
     """Start applying arriving answers; returns the ``StreamingQuery``."""
     stream = read_answer_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: process_batch(spark, batch, batch_id, out, base_orders, base_deliveries)
+        lambda batch, batch_id: process_batch(spark, batch, batch_id, out)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -219,7 +92,7 @@ def start_answer_stream(
 
 def read_answer_outcomes(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Outcome per ``(run_id, order_number)`` over everything the stream has applied."""
-    rows = spark.read.schema(OUTCOME_SCHEMA).parquet(os.path.join(out, "outcomes"))
+    rows = _read_batches(spark, os.path.join(out, "outcomes"), OUTCOME_SCHEMA)
     per_key = rows.groupBy("run_id", "order_number").agg(F.bool_or("ok").alias("ok"))
     return per_key.select(
         "run_id",
@@ -227,3 +100,20 @@ def read_answer_outcomes(spark: SparkSession, out: str, settings: Settings = DEF
         F.when(F.col("ok"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
         F.when(F.col("ok"), make_tracking_number(F.col("order_number"), settings.tracking_prefix)).alias("tracking"),
     )
+
+
+def registered_tables(
+    spark: SparkSession, out: str, order_info: DataFrame, delivery_info: DataFrame, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """``(order_info, delivery_info)`` with every order accepted so far registered when its first ``Ok`` was received.
+
+    They follow from the input tables and the outcomes alone, so neither the
+    split into micro-batches nor a late answer changes them.
+    """
+    accepted = _read_batches(spark, os.path.join(out, "outcomes"), OUTCOME_SCHEMA).where("ok")
+    acks = accepted.groupBy("order_number").agg(F.min("first_ok_at").alias("t")).select(
+        F.col("order_number").cast("string").alias("order_number"),
+        make_tracking_number(F.col("order_number"), settings.tracking_prefix).alias("tracking"),
+        "t",
+    )
+    return register_acks_at(acks, order_info, delivery_info)[:2]

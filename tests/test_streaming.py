@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from courierlake.functions.xml import status_ok
 from courierlake.plans import documents
 from courierlake.sources.tables import Tables
 from courierlake.streaming import answers as sa
@@ -56,33 +57,34 @@ def test_status_streams_equal_batch_across_restart(spark, sf0001, scratch):
     assert norm_rows(spark_rows(spark.read.parquet(rej))) == norm_rows(spark_rows(documents.status_rejects(docs)))
 
 
-def test_answer_stream_equals_batch_across_restart(spark, sf0001, scratch):
+def test_answer_stream_does_not_depend_on_the_split(spark, sf0001, scratch):
     tb = Tables(spark, sf0001)
     answers = tb.courier_answers
-    parts = _split(answers, os.path.join(scratch, "parts"), 3, F.col("received_at"))
-    source = os.path.join(scratch, "source")
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    _feed(spark, parts[:1], source)
-    sa.start_answer_stream(spark, source, out, ck, tb.order_info, tb.delivery_info, max_files_per_trigger=1).awaitTermination()
-    _feed(spark, parts[1:], source)
-    sa.start_answer_stream(spark, source, out, ck, tb.order_info, tb.delivery_info, max_files_per_trigger=1).awaitTermination()
-    got = sa.read_answer_outcomes(spark, out)
-
-    from courierlake.functions.xml import status_ok
-
-    per_key = answers.groupBy("run_id", "order_number").agg(F.bool_or(status_ok(F.col("body"))).alias("ok"))
-    want = per_key.select(
-        "run_id",
-        "order_number",
-        F.when(F.col("ok"), "accepted").otherwise("rejected"),
-        F.when(F.col("ok"), F.concat(F.lit("Fresh"), F.col("order_number").cast("string"))),
-    )
-    assert norm_rows(spark_rows(got)) == norm_rows(spark_rows(want))
-    alerts = spark.read.parquet(os.path.join(out, "alerts"))
-    assert alerts.count() == alerts.select("run_id", "order_number", "body").distinct().count()
-    # Keys stay unique, and every accepted order has a delivery row with its tracking number.
-    orders, deliveries = sa.current_tables(spark, out, tb.order_info, tb.delivery_info)
-    assert deliveries.select("n").distinct().count() == deliveries.count()
-    accepted = got.where(F.col("outcome") == "accepted").select(F.col("tracking").alias("delivery_tracking")).distinct()
-    assert accepted.join(deliveries, "delivery_tracking", "left_anti").count() == 0
-    assert orders.count() == tb.order_info.count()
+    results = []
+    for parts, order in ((1, F.col("received_at")), (4, F.col("received_at").desc()), (3, F.hash("body"))):
+        folder = os.path.join(scratch, str(parts))
+        files = _split(answers, os.path.join(folder, "parts"), parts, order)
+        source, out, ck = (os.path.join(folder, name) for name in ("source", "out", "ck"))
+        # Stopped after the first file, and started again with the rest and a repeated one.
+        _feed(spark, files[:1], source)
+        sa.start_answer_stream(spark, source, out, ck, max_files_per_trigger=1).awaitTermination()
+        _feed(spark, files[1:], source)
+        _feed(spark, files[:1], os.path.join(source, "again"))
+        sa.start_answer_stream(spark, source, out, ck, max_files_per_trigger=1).awaitTermination()
+        alerts = spark.read.parquet(os.path.join(out, "alerts")).drop("batch_id")
+        orders, deliveries = sa.registered_tables(spark, out, tb.order_info, tb.delivery_info)
+        results.append([norm_rows(spark_rows(df)) for df in (sa.read_answer_outcomes(spark, out), alerts, orders, deliveries)])
+    assert results[0] == results[1] == results[2]
+
+    outcomes, alerts, orders, deliveries = results[0]
+    judged = answers.select("run_id", "order_number", "body", status_ok(F.col("body")).alias("ok")).distinct().collect()
+    accepted = {(r.run_id, r.order_number) for r in judged if r.ok}
+    assert set(outcomes) == {
+        (r.run_id, r.order_number, *(("accepted", f"Fresh{r.order_number}") if (r.run_id, r.order_number) in accepted else ("rejected", None)))
+        for r in judged
+    }
+    # One alert per answer that isn't Ok, whatever else the run has answered.
+    assert sorted((run, number, body) for run, number, _, body in alerts.elements()) == sorted((r.run_id, r.order_number, r.body) for r in judged if not r.ok)
+    keys = [row[0] for row in deliveries.elements()]
+    assert len(set(keys)) == len(keys) and sum(orders.values()) == tb.order_info.count()
+    assert {f"Fresh{number}" for _, number in accepted} <= {row[4] for row in deliveries}
