@@ -49,7 +49,7 @@ ENDS = {
 # A name, and a value after "="; only there does a quote begin one that may hold spaces and ">".
 _PAIR = r"""{0}[^\s/>][^\s/>=]*+)(?:\s*+=\s*+{0}"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _ATTRIBUTE = re.compile(_PAIR.format("("))
-_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_PAIR.format('(?:')})*+)>|<[!?][^>]*>", re.S)
+_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_PAIR.format('(?:')})*+)(?:>|\Z)|<[!?][^>]*>", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _MAY_HIDE = re.compile("hidden|style", re.I)
 _UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
@@ -77,15 +77,20 @@ def _is_unseen(attributes: str) -> bool:
 
 
 def build_tree(page: str) -> Node:
-    """The elements of a page; unseen ones are empty, and missing end tags are added where HTML implies them."""
+    """The elements of a page; unseen ones are empty, and missing end tags are added where HTML implies them.
+
+    What looks like a tag after the last ``>`` of the page is text.
+    """
     root = Node("html")
     stack = [root]
-    at = 0
-    while tag := _TAG.search(page, at):
+    at, last = 0, page.rfind(">") + 1
+    while at < last and (tag := _TAG.search(page, at, last)):
         if tag.start() > at:
             stack[-1].children.append(page[at : tag.start()])
         at = tag.end()
         if not tag[2]:
+            if page.startswith("<!--", tag.start()) and not tag[0].endswith("-->"):
+                at = len(page)
             continue
         name = tag[2].lower()
         if tag[1]:
@@ -106,7 +111,7 @@ def build_tree(page: str) -> Node:
             at = end.end() if end else len(page)
         elif name not in VOID and not tag[3].endswith("/") and len(stack) < MAX_DEPTH:
             stack.append(node)
-    stack[-1].children.append(page[at:])
+    stack[-1].children.append(page[at:].partition("<!--")[0])
     return root
 
 

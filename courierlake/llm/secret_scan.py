@@ -27,6 +27,9 @@ FORMS = {
 CANDIDATE, COPIED = "live", "copied"
 CANDIDATES = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}"
 
+# Spans that are added to one list before lists are joined.
+SPANS_AT_ONCE = 128
+
 # Owners that may have a live string.  Texts are copied, and their credentials with them, so a few owners don't make a sample.
 MAX_OWNERS = 10
 
@@ -46,9 +49,20 @@ def _spans(text: Column, found: Column, kind: str, pattern: str, group: int, lea
         spans = F.when(F.length(secret) >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
+    def add_part(pairs: Column, done: Column, first: Column) -> Column:
+        own = F.aggregate(F.slice(pairs, first + 1, F.lit(SPANS_AT_ONCE)), F.struct(done["at"].alias("at"), empty.alias("spans")), add)
+        return F.transform(F.array(own), lambda o: F.struct(o["at"].alias("at"), F.concat(done["parts"], F.array(o["spans"])).alias("parts")))[0]
+
+    def joined(pairs: Column) -> Column:
+        # Adding to an array copies it, so long lists are built from parts.
+        firsts = F.sequence(F.lit(0), F.size(pairs) - 1, F.lit(SPANS_AT_ONCE))
+        start = F.struct(F.lit(0).alias("at"), F.slice(F.array(empty), 1, 0).alias("parts"))
+        return F.aggregate(firsts, start, lambda done, first: add_part(pairs, done, first), lambda done: F.flatten(done["parts"]))
+
     pieces = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     pairs = F.zip_with(pieces, found, lambda p, f: F.struct(p.alias("piece"), f.alias("found")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda done: done["spans"])
+    # Evaluated for found strings only: the sequence of an empty array would run backwards.
+    spans = F.transform(F.array(pairs), joined)[0]
     return F.when(F.size(found) > 0, spans).otherwise(empty)
 
 

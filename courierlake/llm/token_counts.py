@@ -31,8 +31,8 @@ MAX_PIECES = 1_000_000
 TEXTS_AT_ONCE = 500
 MAX_KNOWN = 1_000_000
 
-# Pre-tokens are cut after this many characters, so that no run of one class holds up a task.
-MAX_PRE_TOKEN = 400
+# Longer pre-tokens are rarely met again, and not kept.
+LONGEST_KNOWN = 100
 
 
 def read_pieces(path: str) -> dict[bytes, float]:
@@ -88,7 +88,7 @@ def _counter(shared: Broadcast, pattern: str):
         for texts in batches:
             totals: list[int] = []
             for part in range(0, len(texts), TEXTS_AT_ONCE):
-                words = [_cut(split.findall(text.as_py() or "")) for text in texts[part : part + TEXTS_AT_ONCE]]
+                words = [split.findall(text.as_py() or "") for text in texts[part : part + TEXTS_AT_ONCE]]
                 new = {word: word.encode("utf-8", "surrogatepass") for word in set().union(*words).difference(known)}
                 if len(known) > MAX_KNOWN:
                     known = {}
@@ -96,17 +96,14 @@ def _counter(shared: Broadcast, pattern: str):
                 counts = count_pieces(new.values(), pieces)
                 known.update((word, counts[code]) for word, code in new.items())
                 totals += [sum(map(known.__getitem__, own)) for own in words]
+                for word in new:
+                    if len(word) > LONGEST_KNOWN:
+                        del known[word]
             yield pa.array(totals, pa.int64())
 
     return F.arrow_udf(count, LongType())
 
 
-def _cut(words: list[str]) -> list[str]:
-    if max(map(len, words), default=0) <= MAX_PRE_TOKEN:
-        return words
-    return [w[i : i + MAX_PRE_TOKEN] for w in words for i in range(0, len(w), MAX_PRE_TOKEN)]
-
-
 def token_count(spark: SparkSession, text: Column, pieces: dict[bytes, float], pattern: str = PRE_TOKENS) -> Column:
     """Number of tokens of each whole text; 0 for a null or empty one."""
     return _counter(spark.sparkContext.broadcast(pieces), pattern)(text)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
+import time
+from collections import Counter, defaultdict
+from html.parser import HTMLParser
 
 from courierlake.llm.chat import render
-from courierlake.llm.html_text import extract, page_text
+from courierlake.llm.html_text import BLOCKS, CELLS, HIDDEN, VOID, extract, page_text
 from courierlake.llm.queries import chat_texts, page_texts
 
 
@@ -38,17 +41,48 @@ def test_only_hidden_elements_are_left_out():
         assert page_text(f"{tag}text</p>more") == "more", tag
 
 
+def test_long_broken_pages_take_no_longer_than_others():
+    """Unfinished tags must not be searched for their end again and again."""
+    started = time.perf_counter()
+    for part in ("<a ", "<!", "<p <b ", "<a b='", '<a b="> ', "<!-- "):
+        page_text(part * 300_000)
+        page_text(part * 300_000 + "'>")
+    assert time.perf_counter() - started < 60
+
+
+class Words(HTMLParser):
+    """Words of a page by the parser of the standard library, without those in elements that aren't shown."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.text, self.unseen = [], []
+        self.feed(page)
+        self.close()
+        self.words = Counter(w for w in "".join(self.text).split() if not re.fullmatch(r"-|\d+\.", w))
+
+    def handle_starttag(self, tag, attributes):
+        hides = tag in HIDDEN or "hidden" in dict(attributes) or re.search("display: *none", dict(attributes).get("style") or "")
+        if tag not in VOID and (hides or self.unseen):
+            self.unseen.append(tag)
+        self.text.append(" " if tag in BLOCKS | CELLS | {"br"} else "")
+
+    def handle_endtag(self, tag):
+        if tag in self.unseen:
+            while self.unseen.pop() != tag:
+                pass
+        self.text.append(" " if tag in BLOCKS | CELLS else "")
+
+    def handle_data(self, data):
+        self.text += [] if self.unseen else [data]
+
+
 def test_words_of_all_pages_survive(spark, folder):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
     rows = page_texts(spark, folder).collect()
     assert len(rows) == len(pages)
     for r in rows:
-        if pages[r.page_id]:
-            assert "<p>" not in r.text and "track(" not in r.text
-            start = pages[r.page_id].find("<li>")
-            if start >= 0:
-                assert r.text
-    assert extract(spark.createDataFrame([(None,)], "html string")).first().text == ""
+        got = Counter(w for w in r.text.split() if not re.fullmatch(r"-|\d+\.", w))
+        assert got == Words(pages[r.page_id] or "").words, r.page_id
 
 
 def test_snapshots_collapse(spark):

@@ -42,6 +42,13 @@ def test_counts_of_documents(spark, sf001):
         assert row.n_tokens == sum(count_pieces([w], pieces)[w] for w in words)
 
 
+def test_long_words_are_counted_whole(spark):
+    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    words = ["international" * 40, "=" * 5000, "international" * 40]
+    rows = with_token_counts(spark.createDataFrame([(w,) for w in words], "text string")).collect()
+    assert [r.n_tokens for r in rows] == [count_pieces([w.encode()], pieces)[w.encode()] for w in words]
+
+
 def test_odd_rows(odd_docs, no_docs):
     counts = {r.doc_id: r.n_tokens for r in with_token_counts(odd_docs).collect()}
     assert counts[2] == counts[3] == 0 and counts[5] >= 30_000
