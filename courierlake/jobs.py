@@ -697,13 +697,12 @@ def stream_answers(spark: SparkSession, base: str, out: str | None = None) -> Da
 
 
 def predict_answer_rejection(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
-    """Score each pending order by the learned chance that the courier rejects its request."""
+    """Score each pending order by the chance that the courier rejects its request, learned from archived requests."""
     from courierlake.plans import scoring
 
     tb = Tables(spark, base)
-    known = tb.courier_answers.where(F.col("received_at") <= ts_lit(t))
-    model = scoring.rejection_pipeline().fit(scoring.training_rows(known, tb.order_info, tb.order_items))
-    return scoring.score_pending(model, _manifest(tb, t), tb.order_info, tb.order_items, known, t)
+    model = scoring.fit_rejection_model(scoring.answered_requests(tb.request_archive))
+    return scoring.score_pending(model, _manifest(tb, t), t)
 
 
 def replay_answer_runs(spark: SparkSession, base: str, first_run_at: str = FIRST_RUN_AT) -> DataFrame:

@@ -44,6 +44,10 @@ SCHEMAS: dict[str, str] = {
         "zone_id bigint, courier_service int, name string, ring array<struct<lon: int, lat: int>>, "
         "fd timestamp_ntz, td timestamp_ntz"
     ),
+    "request_archive": (
+        "request_id bigint, contragent_n bigint, sent_at timestamp_ntz, shippingtimefrom string, shippingdate string, "
+        "phone1 string, email string, summa decimal(18,2), service int, seats int, answered_at timestamp_ntz, answer string"
+    ),
     "order_addresses": (
         "n bigint, ff_order_info_id bigint, address string, lon int, lat int, fd timestamp_ntz, td timestamp_ntz"
     ),

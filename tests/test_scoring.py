@@ -1,33 +1,32 @@
-"""The rejection model learns a planted signal and scores every pending order once."""
+"""The rejection model on weeks it hasn't seen, and on pending orders."""
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import functions as F
 
 from courierlake import jobs
 from courierlake.plans import scoring
-
-
-def test_model_learns_planted_signal(spark):
-    # Made-up training rows: orders without a second phone are rejected far more often.
-    rng = random.Random(7)
-    rows = []
-    for i in range(4000):
-        no_phone2 = float(rng.random() < 0.5)
-        label = float(rng.random() < (0.8 if no_phone2 else 0.1))
-        rows.append((i // 20, i, label, i % 64, rng.random() * 8, no_phone2, 0.0, 0.0, 0.0, 0.0, float(i % 5), 0.0))
-    cols = "run_id int, order_number long, label double, client_bucket int, " + ", ".join(
-        f"{c} double" for c in scoring.NUMERIC
-    )
-    df = spark.createDataFrame(rows, cols)
-    _, auc = scoring.fit_rejection_model(df)
-    assert auc > 0.8
-
-
-def test_scores_each_pending_order_once(spark, sf0001):
-    scores = jobs.predict_answer_rejection(spark, sf0001)
-    pending = jobs.pending_orders(spark, sf0001).select("ff_id").distinct().count()
+from courierlake.sources.tables import Tables
+
+
+def test_latest_weeks_of_the_archive(spark, sf001):
+    rows = scoring.answered_requests(Tables(spark, sf001).request_archive).cache()
+    cut = F.lit(scoring.time_cut(rows, 0.8))
+    latest = rows.where(F.col("sent_at") > cut)
+    scored = scoring.fit_rejection_model(rows.where(F.col("sent_at") <= cut)).score(latest).cache()
+    assert scored.count() == latest.count() > 500
+    quality = scoring.ranking_quality(scored)
+    assert quality > 0.65, quality
+    # Among requests of like probability, about that share was rejected.
+    for low, high in ((0.0, 0.3), (0.3, 1.0)):
+        mean, share, n = scored.where(F.col("rejection_probability").between(low, high)).agg(F.avg("rejection_probability"), F.avg("label"), F.count("*")).first()
+        assert n > 50 and abs(mean - share) < 0.08, (low, mean, share)
+    spark.catalog.clearCache()
+
+
+def test_scores_each_pending_order_once(spark, folder):
+    scores = jobs.predict_answer_rejection(spark, folder).cache()
+    pending = jobs.pending_orders(spark, folder).select("ff_id").distinct().count()
     assert scores.count() == pending == scores.select("ff_id").distinct().count()
-    assert scores.where((F.col("rejection_probability") < 0) | (F.col("rejection_probability") > 1)).count() == 0
+    assert scores.where("rejection_probability BETWEEN 0 AND 1").count() == pending
+    spark.catalog.clearCache()
