@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from courierlake.functions.expressions import ts_lit
 from courierlake.operators import aggregates
 from courierlake.plans import answers as ans
-from courierlake.plans import audits, deliveries, dispatch, documents, geography, history, manifest, tracking
+from courierlake.plans import audits, deliveries, dispatch, documents, geography, history, manifest, reconciliation, tracking
 from courierlake.session import new_work_dir, run_concurrently
 from courierlake.settings import DEFAULT_BATCH_ID, DEFAULT_RUN_ID, DEFAULT_T, DEFAULTS, FIRST_RUN_AT, RUN_MINUTES
 from courierlake.sources import storage
@@ -489,6 +489,36 @@ def order_timeline(spark: SparkSession, base: str) -> DataFrame:
     return history.order_timeline(tb.order_info, tb.doc_out, tb.courier_answers, tb.delivery_info, tb.status_docs)
 
 
+def repair_placements(spark: SparkSession, base: str, t="2025-06-01 00:00:00", out: str | None = None) -> DataFrame:
+    """Find accepted orders that are only half recorded at ``t``, and write both tables with them repaired.
+
+    Accepted order numbers that no current order, or more than one, has are
+    written to ``unresolved`` beside the tables.
+    """
+    tb = Tables(spark, base)
+    out = out or new_work_dir(spark, "placements")
+    accepted_path, found_path = os.path.join(out, "accepted"), os.path.join(out, "incomplete")
+    reconciliation.accepted_orders(tb.courier_answers, tb.order_info, t).write.mode("overwrite").parquet(accepted_path)
+    accepted = spark.read.parquet(accepted_path)
+    reconciliation.incomplete_placements(accepted, tb.order_info, tb.delivery_info).write.mode("overwrite").parquet(found_path)
+    incomplete = spark.read.parquet(found_path)
+    orders, history_now = reconciliation.repaired_placements(incomplete, tb.order_info, tb.delivery_info, t)
+    run_concurrently(
+        [
+            lambda: orders.write.mode("overwrite").parquet(os.path.join(out, "tables", "order_info")),
+            lambda: history_now.write.mode("overwrite").parquet(os.path.join(out, "tables", "delivery_info")),
+            lambda: accepted.where("ids <> 1").select("order_number", "accepted_at", "ids").write.mode("overwrite").parquet(os.path.join(out, "unresolved")),
+        ]
+    )
+    return incomplete
+
+
+def reconcile_settlements(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
+    """Which delivered orders the courier has settled correctly, wrongly or not at all by ``t``."""
+    tb = Tables(spark, base)
+    return reconciliation.reconcile_settlements(tb.status_docs, tb.delivery_info, tb.order_info, t)
+
+
 class StageFailed(RuntimeError):
     """A stage of the dispatch tick failed; the stages after it did not run."""
 
