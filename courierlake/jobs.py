@@ -671,35 +671,44 @@ def run_missed_cycles(
     return spark.read.schema(CYCLE_SCHEMA).parquet(*done)
 
 
-def stream_statuses(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Run the newest-status stream (and the reject quarantine beside it); return the current table."""
+def _status_stream(spark: SparkSession, base: str, out: str | None) -> str:
+    """Run the status stream over all status documents; return the folder of its tables."""
     from courierlake.sources.tables import table_path
     from courierlake.streaming import statuses as st
 
     out = out or new_work_dir(spark, "status-stream")
-    source = table_path(spark, base, "status_docs")
-    newest = st.start_status_stream(spark, source, os.path.join(out, "newest"), os.path.join(out, "checkpoint"))
-    rejects = st.start_reject_stream(
-        spark, source, os.path.join(out, "rejects"), os.path.join(out, "reject-checkpoint")
-    )
-    newest.awaitTermination()
-    rejects.awaitTermination()
-    return st.read_newest_statuses(spark, os.path.join(out, "newest"))
+    tables = os.path.join(out, "tables")
+    st.start_status_stream(
+        spark, table_path(spark, base, "status_docs"), tables, os.path.join(out, "checkpoint")
+    ).awaitTermination()
+    return tables
+
+
+def stream_statuses(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run the status stream, which also quarantines what it can't decode; return the newest status per shipment."""
+    from courierlake.streaming.statuses import read_newest_statuses
+
+    return read_newest_statuses(spark, _status_stream(spark, base, out))
 
 
 def stream_status_rejects(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Run the reject-quarantine stream over the status documents and return the reject table."""
-    from courierlake.sources.tables import table_path
-    from courierlake.streaming import statuses as st
+    """Run the status stream and return the documents that it has quarantined."""
+    from courierlake.streaming.statuses import read_rejects
 
-    out = out or new_work_dir(spark, "reject-stream")
-    query = st.start_reject_stream(
-        spark, table_path(spark, base, "status_docs"), os.path.join(out, "rejects"), os.path.join(out, "checkpoint")
-    )
-    query.awaitTermination()
-    return spark.read.schema("doc_id bigint, delivery_n bigint, received_at timestamp_ntz, reason string").parquet(
-        os.path.join(out, "rejects")
-    )
+    return read_rejects(spark, _status_stream(spark, base, out))
+
+
+def stream_storage_reminders(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run the reminder stream over the status documents; return one row per shipment and end of storage to remind of."""
+    from courierlake.sources.tables import table_path
+    from courierlake.streaming import reminders
+
+    out = out or new_work_dir(spark, "reminder-stream")
+    tables = os.path.join(out, "tables")
+    reminders.start_reminder_stream(
+        spark, table_path(spark, base, "status_docs"), tables, os.path.join(out, "checkpoint")
+    ).awaitTermination()
+    return reminders.read_reminders(spark, tables)
 
 
 def stream_answers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -39,6 +39,8 @@ class Settings:
     alert_prefix: str = "Error COURIER"
     # The courier's status text for a delivered parcel ("Delivered").
     delivered_status: str = "Доставлен"
+    # The courier's status text for a parcel on its way back ("Return").
+    returned_status: str = "Возврат"
     # End of validity of an open version.
     open_end: str = OPEN_END
 

@@ -25,34 +25,13 @@ from courierlake.functions.xml import status_ok
 from courierlake.plans.deliveries import register_acks_at
 from courierlake.session import run_concurrently
 from courierlake.settings import DEFAULTS, FIRST_RUN_AT, RUN_MINUTES, Settings
-from courierlake.sources import storage
-from courierlake.sources.tables import schema_of
-
-
-def read_answer_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema_of("courier_answers"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(source):
-        folder, name = os.path.split(source)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+from courierlake.streaming.batches import read_batches, read_stream, start, write_batch
 
 
 OUTCOME_SCHEMA = "run_id int, order_number bigint, ok boolean, first_ok_at timestamp_ntz, batch_id long"
 ALERT_SCHEMA = "run_id int, order_number bigint, subject string, body string, batch_id long"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the folder ``<path>/batch_id=<batch_id>`` with ``df`` (a retried micro-batch rewrites it)."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
-
-
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of all micro-batches (none if there was none yet)."""
-    return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
-
-
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, settings: Settings = DEFAULTS) -> None:
     """Add one micro-batch of answers to the output tables (idempotent per ``batch_id``)."""
     outcomes, alerts = os.path.join(out, "outcomes"), os.path.join(out, "alerts")
@@ -61,7 +40,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
         F.bool_or("ok").alias("ok"), F.min(F.when(F.col("ok"), F.col("received_at"))).alias("first_ok_at")
     )
     run_at = F.timestamp_add("MINUTE", (F.col("run_id") - 1) * RUN_MINUTES, ts_lit(FIRST_RUN_AT))
-    queued = _read_batches(spark, alerts, ALERT_SCHEMA).where(F.col("batch_id") < batch_id)
+    queued = read_batches(spark, alerts, ALERT_SCHEMA).where(F.col("batch_id") < batch_id)
     new = (
         rows.where(~F.col("ok"))
         .select("run_id", "order_number", alert_subject(settings.alert_prefix, run_at).alias("subject"), "body")
@@ -69,7 +48,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
         .join(queued, ["run_id", "order_number", "body"], "left_anti")
         .select("run_id", "order_number", "subject", "body")
     )
-    run_concurrently([lambda: _write_batch(per_key, outcomes, batch_id), lambda: _write_batch(new, alerts, batch_id)])
+    run_concurrently([lambda: write_batch(per_key, outcomes, batch_id), lambda: write_batch(new, alerts, batch_id)])
 
 
 def start_answer_stream(
@@ -82,17 +61,13 @@ def start_answer_stream(
     max_files_per_trigger: int | None = None,
 ):
     """Start applying arriving answers; returns the ``StreamingQuery``."""
-    stream = read_answer_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: process_batch(spark, batch, batch_id, out)
-    ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    stream = read_stream(spark, source, "courier_answers", max_files_per_trigger)
+    return start(stream, lambda batch, batch_id: process_batch(spark, batch, batch_id, out), checkpoint, available_now, processing_time)
 
 
 def read_answer_outcomes(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Outcome per ``(run_id, order_number)`` over everything the stream has applied."""
-    rows = _read_batches(spark, os.path.join(out, "outcomes"), OUTCOME_SCHEMA)
+    rows = read_batches(spark, os.path.join(out, "outcomes"), OUTCOME_SCHEMA)
     per_key = rows.groupBy("run_id", "order_number").agg(F.bool_or("ok").alias("ok"))
     return per_key.select(
         "run_id",
@@ -110,7 +85,7 @@ def registered_tables(
     They follow from the input tables and the outcomes alone, so neither the
     split into micro-batches nor a late answer changes them.
     """
-    accepted = _read_batches(spark, os.path.join(out, "outcomes"), OUTCOME_SCHEMA).where("ok")
+    accepted = read_batches(spark, os.path.join(out, "outcomes"), OUTCOME_SCHEMA).where("ok")
     acks = accepted.groupBy("order_number").agg(F.min("first_ok_at").alias("t")).select(
         F.col("order_number").cast("string").alias("order_number"),
         make_tracking_number(F.col("order_number"), settings.tracking_prefix).alias("tracking"),

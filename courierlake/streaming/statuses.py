@@ -1,20 +1,14 @@
 """Continuous decoding of courier status documents.
 
-Two streaming queries read the same folder of status documents:
-
-* the newest status per shipment is a streaming aggregate (``max_by`` over
-  ``(received_at, doc_id, order_pos)``) in update mode; each micro-batch
-  writes only the shipments it changed, into its own ``batch_id``
-  partition, replacing that partition on a retry.  Because the aggregate is
-  a maximum, the current table is the maximum over all written rows, so a
-  late, older document can never replace a newer one;
-* rejected documents are de-duplicated by ``doc_id`` in streaming state and
-  appended to a Parquet sink, whose commit log makes the output exactly-once
-  across restarts.
-
-Neither state has a watermark (``withWatermark`` does not accept
-``timestamp_ntz``, and a shipment may report for months), so both grow with
-the number of shipments and documents; the state store keeps them on disk.
+Each micro-batch parses its documents once and adds its own part to two tables:
+
+* ``newest/batch_id=<b>``: the newest decoded status of each shipment in it;
+* ``rejects/batch_id=<b>``: its documents that can't be decoded.
+
+A retried micro-batch replaces its part.  The newest status of a shipment is
+the greatest of all parts, so a late, older document never replaces a newer
+one, and copies of a rejected document are one row.  Both follow from the parts
+when they are read; the stream itself keeps no state, however long it runs.
 """
 
 from __future__ import annotations
@@ -24,27 +18,37 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlake.plans.documents import NEWEST_FIRST, document_rows, statuses_from_orders
-from courierlake.sources.tables import schema_of
-
-
-def read_status_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Status documents arriving as Parquet files in ``source`` (fixed schema)."""
-    reader = spark.readStream.schema(schema_of("status_docs"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(source):
-        folder, name = os.path.split(source)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
-
-
-def newest_status_updates(docs: DataFrame) -> DataFrame:
-    """Streaming aggregate: the newest decoded status per shipment."""
-    orders = document_rows(docs, dedupe=False).where(F.col("reason").isNull())
-    statuses = statuses_from_orders(orders).where(F.col("delivery_n").isNotNull())
-    payload = F.struct("doc_id", "order_pos", "received_at", "status", "status_datetime")
-    return statuses.groupBy("delivery_n").agg(F.max_by(payload, F.struct(*NEWEST_FIRST)).alias("s"))
+from courierlake.plans.documents import document_rows, newest_status
+from courierlake.session import run_concurrently
+from courierlake.streaming.batches import read_batches, read_stream, start, write_batch
+
+NEWEST_SCHEMA = "delivery_n long, doc_id long, order_pos int, received_at timestamp_ntz, status string, status_datetime string"
+REJECT_SCHEMA = "doc_id long, delivery_n long, received_at timestamp_ntz, reason string"
+
+
+def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Add one micro-batch of status documents to both tables (idempotent per ``batch_id``)."""
+    rows = document_rows(batch, dedupe=False)
+    decoded = rows.select(
+        "doc_id",
+        "delivery_n",
+        "received_at",
+        "order_pos",
+        "reason",
+        F.coalesce("o.Status", F.lit("")).alias("status"),
+        F.coalesce("o.StatusDateTime", F.lit("")).alias("status_datetime"),
+    ).persist()
+    newest = newest_status(decoded.where("reason IS NULL"))
+    rejects = decoded.where("reason IS NOT NULL").select("doc_id", "delivery_n", "received_at", "reason").distinct()
+    try:
+        run_concurrently(
+            [
+                lambda: write_batch(newest, os.path.join(out, "newest"), batch_id),
+                lambda: write_batch(rejects, os.path.join(out, "rejects"), batch_id),
+            ]
+        )
+    finally:
+        decoded.unpersist()
 
 
 def start_status_stream(
@@ -56,57 +60,17 @@ def start_status_stream(
     processing_time: str = "10 minutes",
     max_files_per_trigger: int | None = None,
 ):
-    """Start the newest-status stream; returns the ``StreamingQuery``."""
-    updates = newest_status_updates(read_status_stream(spark, source, max_files_per_trigger))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "delivery_n",
-            "s.doc_id",
-            "s.order_pos",
-            "s.received_at",
-            "s.status",
-            "s.status_datetime",
-        )
-        # Each micro-batch replaces its own folder, so a retried batch rewrites it.
-        rows.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    """Start decoding arriving status documents; returns the ``StreamingQuery``."""
+    stream = read_stream(spark, source, "status_docs", max_files_per_trigger)
+    return start(stream, lambda batch, batch_id: process_batch(batch, batch_id, out), checkpoint, available_now, processing_time)
 
 
 def read_newest_statuses(spark: SparkSession, out: str) -> DataFrame:
-    """The current newest status per shipment from the stream's output folder."""
-    rows = spark.read.parquet(out)
-    payload = F.struct("doc_id", "order_pos", "received_at", "status", "status_datetime")
-    return rows.groupBy("delivery_n").agg(F.max_by(payload, F.struct(*NEWEST_FIRST)).alias("s")).select(
-        "delivery_n", "s.doc_id", "s.order_pos", "s.received_at", "s.status", "s.status_datetime"
-    )
+    """The newest status of each shipment over everything the stream has read."""
+    return newest_status(read_batches(spark, os.path.join(out, "newest"), NEWEST_SCHEMA))
 
 
-def start_reject_stream(
-    spark: SparkSession,
-    source: str,
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str = "10 minutes",
-    max_files_per_trigger: int | None = None,
-):
-    """Start the quarantine stream of undecodable documents; returns the ``StreamingQuery``."""
-    docs = read_status_stream(spark, source, max_files_per_trigger)
-    rejects = (
-        document_rows(docs, dedupe=False)
-        .where(F.col("reason").isNotNull())
-        .select("doc_id", "delivery_n", "received_at", "reason")
-        # The state holds the ids of rejected documents only.
-        .dropDuplicates(["doc_id"])
-    )
-    writer = rejects.writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", checkpoint
-    ).option("path", out)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+def read_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """The documents that couldn't be decoded, one row each."""
+    rejects = read_batches(spark, os.path.join(out, "rejects"), REJECT_SCHEMA)
+    return rejects.select("doc_id", "delivery_n", "received_at", "reason").distinct()

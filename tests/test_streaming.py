@@ -42,19 +42,16 @@ def test_status_streams_equal_batch_across_restart(spark, sf0001, scratch):
     source = os.path.join(scratch, "source")
     _feed(spark, parts[:2], source)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    rej, rck = os.path.join(scratch, "rej"), os.path.join(scratch, "rck")
     st.start_status_stream(spark, source, out, ck, max_files_per_trigger=1).awaitTermination()
-    st.start_reject_stream(spark, source, rej, rck, max_files_per_trigger=1).awaitTermination()
     _feed(spark, parts[2:], source)
     # A repeated copy of an earlier file: the same documents arrive twice.
     _feed(spark, parts[:1], os.path.join(source, "again"))
     st.start_status_stream(spark, source, out, ck, max_files_per_trigger=1).awaitTermination()
-    st.start_reject_stream(spark, source, rej, rck, max_files_per_trigger=1).awaitTermination()
 
     want = documents.newest_status(documents.decode_statuses(docs))
     got = st.read_newest_statuses(spark, out)
     assert norm_rows(spark_rows(got)) == norm_rows(spark_rows(want.select(*got.columns)))
-    assert norm_rows(spark_rows(spark.read.parquet(rej))) == norm_rows(spark_rows(documents.status_rejects(docs)))
+    assert norm_rows(spark_rows(st.read_rejects(spark, out))) == norm_rows(spark_rows(documents.status_rejects(docs)))
 
 
 def test_answer_stream_does_not_depend_on_the_split(spark, sf0001, scratch):
