@@ -10,7 +10,7 @@ keeps the characters emitted at sampled steps of several walks.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -18,10 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
+from courierlake.llm.common import saved
+
 WALKS = 2
 SAMPLES_PER_WALK = 64
 SYMBOLS = WALKS * SAMPLES_PER_WALK
 
+# Parts that a band of unlike rows is split into, and the symbols that each adds.  Two rows that are under 0.75 alike
+# share less than one part on average, so the rows left to compare become fewer with each split.
+SPLITS = 2
+SPLIT_SYMBOLS = 4
+
 # Steps after which the coins repeat.
 _PERIOD = 1021
 # Characters whose walks are followed at the same time, each text taken to be as long as the longest; bounds the memory of a task.
@@ -128,24 +135,48 @@ def band_keys(print_: Column, bands: int, symbols: int) -> Column:
     return F.array(*[F.xxhash64(F.lit(band), *[F.substring(print_, at + 1, 1) for at in pick]) for band, pick in enumerate(picks)])
 
 
+def finer_keys(print_: Column, band: Column, level: int) -> Column:
+    """Array of keys that split a band: each adds a few further symbols, picked by the band itself."""
+    picks = [[F.pmod(F.xxhash64(band, F.lit(level), F.lit(split), F.lit(k)), F.lit(SYMBOLS)) for k in range(SPLIT_SYMBOLS)] for split in range(SPLITS)]
+    return F.array(*[F.xxhash64(band, F.lit(split), *[F.substring(print_, (at + 1).cast("int"), F.lit(1)) for at in pick]) for split, pick in enumerate(picks)])
+
+
 def near_copies(prints: DataFrame, key: str = "doc_id", bands: int = 24, symbols: int = 8, least: float = 0.75) -> DataFrame:
     """Per row, the smallest key among similar rows that lead one of its bands.
 
-    ``prints`` has ``key`` and ``fingerprint``.  Texts that agree on all
-    sampled symbols of a band meet there, and each is checked against the
-    band's row of smallest key only, so large groups of copies make no pairs.
-    Of pairs that are just ``least`` alike, the given bands join nine in ten.
+    ``prints`` has ``key`` and ``fingerprint``.  Rows of equal fingerprints
+    count as one.  Those that agree on all sampled symbols of a band meet there,
+    and each is compared with the band's row of smallest key, so groups of
+    copies make no pairs.  Rows unlike it stay: their band is split by further
+    symbols, and each part has a first row of its own, until no two such rows
+    are left together.  So near copies also meet within a large group of texts
+    that are only somewhat alike.  Of pairs that are just ``least`` alike, the
+    given bands join nine in ten.
+
     Returns ``key`` and ``copy_of`` of the rows that have such a row; keys must
-    be unique, and rows with a null key are left out.  Only keys and bands move
-    until a pair is found.
+    be unique, and rows with a null key are left out.
     """
     known = prints.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), "fingerprint")
-    banded = known.select("id", F.explode(band_keys(F.col("fingerprint"), bands, symbols)).alias("band"))
-    leads = banded.groupBy("band").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(leads, "band").where("id > lead").select("id", "lead").distinct()
-    leading = known.select(F.col("id").alias("lead"), F.col("fingerprint").alias("lead_print"))
-    close = pairs.join(known, "id").join(leading, "lead").where(likeness("fingerprint", "lead_print") >= least)
-    return close.groupBy("id").agg(F.min("lead").alias("copy_of")).withColumnRenamed("id", key)
+    firsts = saved(known.groupBy("fingerprint").agg(F.min("id").alias("id")), "prints")
+    leading = firsts.select(F.col("id").alias("lead"), F.col("fingerprint").alias("lead_print"))
+    banded = firsts.select("id", F.explode(band_keys(F.col("fingerprint"), bands, symbols)).alias("band"))
+    close, level = [], 0
+    while True:
+        leads = banded.groupBy("band").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
+        pairs = banded.join(leads, "band").where("id > lead").groupBy("id", "lead").agg(F.collect_set("band").alias("bands"))
+        compared = pairs.join(firsts, "id").join(leading, "lead").withColumn("alike", likeness("fingerprint", "lead_print"))
+        compared = saved(compared.select("id", "lead", "alike", F.when(F.col("alike") < least, F.col("bands")).alias("bands")), "compared")
+        close.append(compared.where(F.col("alike") >= least).select("id", "lead"))
+        unlike = compared.where(F.col("alike") < least)
+        if unlike.isEmpty():
+            break
+        level += 1
+        parts = unlike.select("id", F.explode("bands").alias("band")).join(firsts, "id")
+        banded = parts.select("id", F.explode(finer_keys(F.col("fingerprint"), F.col("band"), level)).alias("band"))
+    led = reduce(DataFrame.unionByName, close).groupBy("id").agg(F.min("lead").alias("lead"))
+    first = firsts.join(led, "id", "left").select("fingerprint", F.col("id").alias("first"), "lead")
+    copies = known.join(first, "fingerprint").withColumn("copy_of", F.coalesce("lead", "first")).where("id > copy_of")
+    return copies.select(F.col("id").alias(key), "copy_of")
 
 
 def fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:

@@ -76,6 +76,23 @@ def test_near_copies_meet(spark):
     assert set(got) <= like and all(got[i] == i - 1 for i in got) and len(got) >= 0.9 * len(like) > 50
 
 
+def test_near_copies_meet_within_a_group_of_unlike_texts(spark):
+    """Made-up fingerprints of one template, most of them just too unlike, compared with all pairs."""
+    rng = np.random.default_rng(3)
+
+    def changed(prints, share):
+        return np.where(rng.random(prints.shape) < share, rng.integers(1, 256, prints.shape), prints)
+
+    firsts = changed(np.tile(rng.integers(1, 256, SYMBOLS), (1500, 1)), 0.17)
+    prints = np.concatenate([firsts, changed(firsts, 0.1)]).astype(np.uint8)
+    best = {i: (prints[:i] == prints[i]).mean(axis=1) for i in range(1, len(prints))}
+    clear = {i for i, alike in best.items() if alike.max() >= 0.85}
+    rows = spark.createDataFrame([(i, p.tobytes()) for i, p in enumerate(prints)], "doc_id long, fingerprint binary")
+    got = {r.doc_id: r.copy_of for r in near_copies(rows).collect()}
+    assert all(best[i][first] >= 0.75 for i, first in got.items())
+    assert len(clear) > 1000 and len(clear & set(got)) >= 0.9 * len(clear), len(clear & set(got)) / len(clear)
+
+
 def test_copies_lead_to_the_first(spark):
     random.seed(6)
     text = "".join(random.choices("abcdefghij klmnop", k=3000))
