@@ -305,7 +305,7 @@ def _snapshot(tb: Tables, courier: int, t) -> DataFrame:
 
 def _tracked_documents(tb: Tables, pairs: DataFrame, t) -> DataFrame:
     """Status documents of the tracked shipments that had arrived by ``t``: the only ones worth parsing."""
-    arrived = tb.status_docs.where(F.col("received_at") <= ts_lit(t))
+    arrived = tb.spread("status_docs").where(F.col("received_at") <= ts_lit(t))
     return arrived.join(pairs.select(F.col("n").alias("delivery_n")).distinct(), "delivery_n", "left_semi")
 
 
@@ -341,20 +341,18 @@ def parcel_count_mismatch(spark: SparkSession, base: str, courier: int = DEFAULT
     """Tracked shipments whose newest status lists another number of parcels than the document's seats."""
     tb = Tables(spark, base)
     pairs = _pairs(tb, courier, t)
-    decoded = documents.decoded_orders(_tracked_documents(tb, pairs, t), dedupe=False)
-    snapshot = tracking.tracking_snapshot(pairs, documents.statuses_from_orders(decoded), t)
-    return tracking.parcel_count_mismatch(snapshot, decoded, tb.doc_out, t)
+    return tracking.parcel_count_mismatch(pairs, documents.decoded_orders(_tracked_documents(tb, pairs, t)), tb.doc_out, t)
 
 
 def decode_statuses(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Decode status documents; statuses and rejected documents are written as separate outputs."""
     tb = Tables(spark, base)
     out = out or new_work_dir(spark, "statuses")
-    rows = documents.document_rows(tb.status_docs)
+    rows = documents.document_rows(tb.spread("status_docs"))
     rows.write.mode("overwrite").parquet(os.path.join(out, "rows"))
     parsed = spark.read.parquet(os.path.join(out, "rows"))
-    rejects = parsed.where(F.col("reason").isNotNull()).select("doc_id", "delivery_n", "received_at", "reason")
-    statuses = documents.statuses_from_orders(parsed.where(F.col("reason").isNull()))
+    rejects = documents.rejects_from_rows(parsed)
+    statuses = documents.statuses_from_orders(parsed.where(F.col("reason").isNull())).distinct()
     run_concurrently(
         [
             lambda: rejects.write.mode("overwrite").parquet(os.path.join(out, "status_rejects")),
@@ -366,17 +364,17 @@ def decode_statuses(spark: SparkSession, base: str, out: str | None = None) -> D
 
 def status_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Status documents that cannot be decoded, with the reason."""
-    return documents.status_rejects(Tables(spark, base).status_docs)
+    return documents.status_rejects(Tables(spark, base).spread("status_docs"))
 
 
 def status_parcels(spark: SparkSession, base: str) -> DataFrame:
     """One row per parcel of each decoded status, in document order."""
-    return documents.status_parcels(Tables(spark, base).status_docs)
+    return documents.status_parcels(Tables(spark, base).spread("status_docs"))
 
 
 def status_settlements(spark: SparkSession, base: str) -> DataFrame:
     """Agent-report (settlement) fields of each decoded status that has one."""
-    return documents.status_settlements(Tables(spark, base).status_docs)
+    return documents.status_settlements(Tables(spark, base).spread("status_docs"))
 
 
 def late_status_docs(spark: SparkSession, base: str) -> DataFrame:
@@ -386,34 +384,34 @@ def late_status_docs(spark: SparkSession, base: str) -> DataFrame:
 
 def status_durations(spark: SparkSession, base: str) -> DataFrame:
     """How long each shipment stayed in each reported status."""
-    return documents.status_durations(documents.decode_statuses(Tables(spark, base).status_docs))
+    return documents.status_durations(documents.decode_statuses(Tables(spark, base).spread("status_docs"), dedupe=False))
 
 
 def delivery_lead_times(spark: SparkSession, base: str) -> DataFrame:
     """Hours from registering an outbound delivery to the first 'delivered' status."""
     tb = Tables(spark, base)
-    return documents.delivery_lead_times(tb.delivery_info, documents.decode_statuses(tb.status_docs, dedupe=False))
+    return documents.delivery_lead_times(tb.delivery_info, documents.decode_statuses(tb.spread("status_docs"), dedupe=False))
 
 
 def status_counts_by_region_day(spark: SparkSession, base: str) -> DataFrame:
     """Daily status reports and distinct shipments per delivery region."""
-    return documents.status_counts_by_region_day(documents.decode_statuses(Tables(spark, base).status_docs))
+    return documents.status_counts_by_region_day(documents.decode_statuses(Tables(spark, base).spread("status_docs"), dedupe=False))
 
 
 def settlement_totals(spark: SparkSession, base: str) -> DataFrame:
     """Settlement totals per contract from the newest agent report of each shipment."""
-    return documents.settlement_totals(documents.decoded_orders(Tables(spark, base).status_docs, dedupe=False))
+    return documents.settlement_totals(documents.decoded_orders(Tables(spark, base).spread("status_docs")))
 
 
 def cod_mismatches(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
     """Shipments whose newest courier order sum differs from the order's total value."""
     tb = Tables(spark, base)
-    return documents.cod_mismatches(documents.decode_statuses(tb.status_docs, dedupe=False), tb.delivery_info, tb.order_info, t)
+    return documents.cod_mismatches(documents.decode_statuses(tb.spread("status_docs"), dedupe=False), tb.delivery_info, tb.order_info, t)
 
 
 def duplicate_parcel_barcodes(spark: SparkSession, base: str) -> DataFrame:
     """Parcel barcodes reported under two or more shipments."""
-    return documents.duplicate_parcel_barcodes(documents.status_parcels(Tables(spark, base).status_docs))
+    return documents.duplicate_parcel_barcodes(documents.status_parcels(Tables(spark, base).spread("status_docs")))
 
 
 def approx_daily_tracked_shipments(spark: SparkSession, base: str) -> DataFrame:
@@ -423,34 +421,34 @@ def approx_daily_tracked_shipments(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_status_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate delay quantiles from a status event to its arrival, per region."""
-    return documents.approx_status_delay_quantiles(documents.decode_statuses(Tables(spark, base).status_docs))
+    return documents.approx_status_delay_quantiles(documents.decode_statuses(Tables(spark, base).spread("status_docs"), dedupe=False))
 
 
 def answer_outcomes_by_run(spark: SparkSession, base: str) -> DataFrame:
     """Per dispatch run: orders answered, accepted and rejected."""
-    return ans.answer_outcomes_by_run(Tables(spark, base).courier_answers)
+    return ans.answer_outcomes_by_run(Tables(spark, base).spread("courier_answers"))
 
 
 def rejection_reasons(spark: SparkSession, base: str) -> DataFrame:
     """Frequency of each rejection reason over the answers without ``Ok``."""
-    return ans.rejection_reasons(Tables(spark, base).courier_answers)
+    return ans.rejection_reasons(Tables(spark, base).spread("courier_answers"))
 
 
 def retry_attempts(spark: SparkSession, base: str) -> DataFrame:
     """Per order: runs answered, first accepting run, failed runs before it."""
-    return ans.retry_attempts(Tables(spark, base).courier_answers)
+    return ans.retry_attempts(Tables(spark, base).spread("courier_answers"))
 
 
 def dispatch_latency(spark: SparkSession, base: str) -> DataFrame:
     """Minutes from an order's first assembled document to its first acceptance."""
     tb = Tables(spark, base)
-    return ans.dispatch_latency(tb.courier_answers, tb.doc_out)
+    return ans.dispatch_latency(tb.spread("courier_answers"), tb.doc_out)
 
 
 def accepted_not_registered(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
     """Accepted orders that never got a delivery record with their tracking number."""
     tb = Tables(spark, base)
-    return ans.accepted_not_registered(tb.courier_answers, tb.delivery_info, t)
+    return ans.accepted_not_registered(tb.spread("courier_answers"), tb.delivery_info, t)
 
 
 def geo_deliverability_check(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
@@ -479,14 +477,14 @@ def apply_statuses(spark: SparkSession, base: str, t=DEFAULT_T, out: str | None
     """Write and return the delivery history with the newest courier statuses received by ``t`` carried in."""
     tb = Tables(spark, base)
     path = os.path.join(out or new_work_dir(spark, "statuses-applied"), "delivery_info")
-    history.apply_statuses(tb.delivery_info, tb.status_docs, t).write.parquet(path)
+    history.apply_statuses(tb.delivery_info, tb.spread("status_docs"), t).write.parquet(path)
     return spark.read.schema(tb.delivery_info.schema).parquet(path)
 
 
 def order_timeline(spark: SparkSession, base: str) -> DataFrame:
     """One dated list of events per order number, from warehouse to courier, for support and audits."""
     tb = Tables(spark, base)
-    return history.order_timeline(tb.order_info, tb.doc_out, tb.courier_answers, tb.delivery_info, tb.status_docs)
+    return history.order_timeline(tb.order_info, tb.doc_out, tb.spread("courier_answers"), tb.delivery_info, tb.spread("status_docs"))
 
 
 def repair_placements(spark: SparkSession, base: str, t="2025-06-01 00:00:00", out: str | None = None) -> DataFrame:
@@ -498,7 +496,7 @@ def repair_placements(spark: SparkSession, base: str, t="2025-06-01 00:00:00", o
     tb = Tables(spark, base)
     out = out or new_work_dir(spark, "placements")
     accepted_path, found_path = os.path.join(out, "accepted"), os.path.join(out, "incomplete")
-    reconciliation.accepted_orders(tb.courier_answers, tb.order_info, t).write.mode("overwrite").parquet(accepted_path)
+    reconciliation.accepted_orders(tb.spread("courier_answers"), tb.order_info, t).write.mode("overwrite").parquet(accepted_path)
     accepted = spark.read.parquet(accepted_path)
     reconciliation.incomplete_placements(accepted, tb.order_info, tb.delivery_info).write.mode("overwrite").parquet(found_path)
     incomplete = spark.read.parquet(found_path)
@@ -516,7 +514,7 @@ def repair_placements(spark: SparkSession, base: str, t="2025-06-01 00:00:00", o
 def reconcile_settlements(spark: SparkSession, base: str, t=DEFAULT_T) -> DataFrame:
     """Which delivered orders the courier has settled correctly, wrongly or not at all by ``t``."""
     tb = Tables(spark, base)
-    return reconciliation.reconcile_settlements(tb.status_docs, tb.delivery_info, tb.order_info, t)
+    return reconciliation.reconcile_settlements(tb.spread("status_docs"), tb.delivery_info, tb.order_info, t)
 
 
 class StageFailed(RuntimeError):

@@ -1,4 +1,9 @@
-"""Courier status documents: decoding, quarantine and reports over decoded statuses."""
+"""Courier status documents: decoding, quarantine and reports over decoded statuses.
+
+Bodies are parsed where they lie.  A document may be stored in several copies,
+so what is counted is made distinct afterwards, when only a few short columns
+are left to shuffle; each row still has its document's key and place.
+"""
 
 from __future__ import annotations
 
@@ -21,28 +26,23 @@ DOC_KEYS = ["doc_id", "delivery_n", "received_at", "landed_at"]
 NEWEST_FIRST = ["received_at", "doc_id", "order_pos"]
 
 
-def distinct_documents(status_docs: DataFrame) -> DataFrame:
-    """One row per ``doc_id`` (rows sharing a ``doc_id`` are copies of one document)."""
-    return status_docs.distinct()
-
-
 def parse_status_documents(status_docs: DataFrame) -> DataFrame:
     """Documents with their parse: ``orders`` array, ``accepted`` flag and reject ``reason``."""
     parsed = status_docs.select(*DOC_KEYS, document_fields(F.col("body")).alias("p"))
     return parsed.select(*DOC_KEYS, "p.orders", F.col("p.reason").isNull().alias("accepted"), "p.reason")
 
 
-def document_rows(status_docs: DataFrame, dedupe: bool = True) -> DataFrame:
+def document_rows(status_docs: DataFrame) -> DataFrame:
     """One row per decoded order of an accepted document, and one reject row per other document.
 
     Columns: the document keys, ``order_pos`` and ``o`` (the decoded order)
     for accepted documents, ``reason`` for rejected ones.  Every document is
     parsed exactly once: both kinds of rows come out of a single ``explode``,
     and filters on its output cannot be pushed below it, so Catalyst never
-    copies the parse into a filter condition.
+    copies the parse into a filter condition.  Copies of a document give copies
+    of its rows.
     """
-    docs = distinct_documents(status_docs) if dedupe else status_docs
-    parsed = parse_status_documents(docs)
+    parsed = parse_status_documents(status_docs)
     item = "struct<order_pos:int,o:{o},reason:string>".format(
         o=parsed.schema["orders"].dataType.elementType.simpleString()
     )
@@ -63,9 +63,9 @@ def document_rows(status_docs: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def decoded_orders(status_docs: DataFrame, dedupe: bool = True) -> DataFrame:
+def decoded_orders(status_docs: DataFrame) -> DataFrame:
     """One row per ``Order`` of every accepted document, with the nested ``o`` struct."""
-    return document_rows(status_docs, dedupe).where(F.col("reason").isNull()).drop("reason")
+    return document_rows(status_docs).where(F.col("reason").isNull()).drop("reason")
 
 
 def statuses_from_orders(orders: DataFrame) -> DataFrame:
@@ -82,18 +82,19 @@ def decode_statuses(status_docs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One typed row per reported order; every leaf stays text with the schema's defaults.
 
     Without ``dedupe`` copies of a document give copies of its rows, for uses
-    that they don't change; the bodies are then parsed where they lie.
+    that they don't change or that make fewer columns distinct.
     """
-    return statuses_from_orders(decoded_orders(status_docs, dedupe))
+    statuses = statuses_from_orders(decoded_orders(status_docs))
+    return statuses.distinct() if dedupe else statuses
+
+
+def rejects_from_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("reason").isNotNull()).select("doc_id", "delivery_n", "received_at", "reason").distinct()
 
 
-def status_rejects(status_docs: DataFrame, dedupe: bool = True) -> DataFrame:
+def status_rejects(status_docs: DataFrame) -> DataFrame:
     """Documents that cannot be decoded: ``malformed`` or ``no_order``."""
-    return (
-        document_rows(status_docs, dedupe)
-        .where(F.col("reason").isNotNull())
-        .select("doc_id", "delivery_n", "received_at", "reason")
-    )
+    return rejects_from_rows(document_rows(status_docs))
 
 
 def parcels_from_orders(orders: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def parcels_from_orders(orders: DataFrame) -> DataFrame:
 
 def status_parcels(status_docs: DataFrame) -> DataFrame:
     """One row per ``Place`` of each decoded order, in document order."""
-    return parcels_from_orders(decoded_orders(status_docs))
+    return parcels_from_orders(decoded_orders(status_docs)).distinct()
 
 
 def settlements_from_orders(orders: DataFrame) -> DataFrame:
@@ -131,11 +132,11 @@ def settlements_from_orders(orders: DataFrame) -> DataFrame:
 
 def status_settlements(status_docs: DataFrame) -> DataFrame:
     """Agent-report fields of each decoded order that carries a report."""
-    return settlements_from_orders(decoded_orders(status_docs))
+    return settlements_from_orders(decoded_orders(status_docs)).distinct()
 
 
-def newest_status(statuses: DataFrame, t=None) -> DataFrame:
-    """Per shipment, the decoded status with the greatest ``(received_at, doc_id, order_pos)``.
+def newest_status(statuses: DataFrame, t=None, facts: tuple[str, ...] = ("status", "status_datetime")) -> DataFrame:
+    """Per shipment, the key and ``facts`` of the decoded status with the greatest ``(received_at, doc_id, order_pos)``.
 
     Optionally only statuses received by ``t`` count.  The reduction is an
     aggregate with map-side partial results, so a shipment with a very
@@ -144,7 +145,7 @@ def newest_status(statuses: DataFrame, t=None) -> DataFrame:
     rows = statuses.where(F.col("delivery_n").isNotNull())
     if t is not None:
         rows = rows.where(F.col("received_at") <= ts_lit(t))
-    payload = F.struct("doc_id", "order_pos", "received_at", "status", "status_datetime")
+    payload = F.struct("doc_id", "order_pos", "received_at", *facts)
     return rows.groupBy("delivery_n").agg(
         F.max_by(payload, F.struct(*NEWEST_FIRST)).alias("s")
     ).select(
@@ -152,8 +153,7 @@ def newest_status(statuses: DataFrame, t=None) -> DataFrame:
         "s.doc_id",
         "s.order_pos",
         "s.received_at",
-        "s.status",
-        "s.status_datetime",
+        *[f"s.{fact}" for fact in facts],
     )
 
 
@@ -170,9 +170,7 @@ def late_status_docs(status_docs: DataFrame, bucket_minutes: int = 60) -> DataFr
     ``bucket_minutes`` sets how finely one shipment's documents are split
     for the ordered scan; any width gives the same result.
     """
-    docs = distinct_documents(status_docs).where(F.col("delivery_n").isNotNull()).select(
-        "doc_id", "delivery_n", "received_at", "landed_at"
-    )
+    docs = status_docs.where(F.col("delivery_n").isNotNull()).select(*DOC_KEYS).distinct()
     with_max = max_of_strictly_earlier(
         docs,
         key="delivery_n",
@@ -199,7 +197,7 @@ def status_durations(statuses: DataFrame, bucket_minutes: int = 60) -> DataFrame
     """
     rows = statuses.where(F.col("delivery_n").isNotNull()).select(
         "delivery_n", "doc_id", "order_pos", "status", "received_at"
-    )
+    ).distinct()
     with_next = next_in_order(
         rows,
         key="delivery_n",
@@ -240,7 +238,8 @@ def delivery_lead_times(
 
 def status_counts_by_region_day(statuses: DataFrame) -> DataFrame:
     """Daily status reports and distinct shipments per delivery region."""
-    return statuses.groupBy("delivery_region", F.to_date("received_at").alias("day")).agg(
+    rows = statuses.select("doc_id", "order_pos", "delivery_n", "delivery_region", F.to_date("received_at").alias("day")).distinct()
+    return rows.groupBy("delivery_region", "day").agg(
         F.count(F.lit(1)).alias("statuses"),
         F.countDistinct("delivery_n").alias("shipments"),
     )
@@ -327,7 +326,7 @@ def approx_daily_tracked_shipments(status_docs: DataFrame, rsd: float = 0.01) ->
 def approx_status_delay_quantiles(statuses: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50/90/99 % quantiles of the status-to-arrival delay per region."""
     event_at = parse_status_time(F.col("status_datetime"))
-    delays = statuses.select(
+    delays = statuses.select("doc_id", "order_pos", "delivery_region", "received_at", "status_datetime").distinct().select(
         "delivery_region", minutes_between(F.col("received_at"), event_at).alias("delay")
     ).where(F.col("delay").isNotNull())
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)

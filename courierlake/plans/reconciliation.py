@@ -68,7 +68,7 @@ def reconcile_settlements(status_docs: DataFrame, delivery_info: DataFrame, orde
     """
     outbound = delivery_info.where("up = 0").select(F.col("n").alias("delivery_n"), F.col("ff_order_info_id").alias("id"))
     # Bodies are parsed where they lie; each shipment's rows are reduced before they meet.
-    decoded = documents.decoded_orders(status_docs.where(F.col("received_at") <= ts_lit(t)), dedupe=False)
+    decoded = documents.decoded_orders(status_docs.where(F.col("received_at") <= ts_lit(t)))
     delivered = strip_space(F.col("o.Status")) == settings.delivered_status
     report = F.struct("received_at", "doc_id", "order_pos", F.coalesce("o.AgentReport.Sum", F.lit("")).alias("sum"))
     shipments = decoded.groupBy("delivery_n").agg(

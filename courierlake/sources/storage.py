@@ -21,6 +21,12 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(at)] if fs.exists(at) else []
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes in a file, or in all files of a folder."""
+    fs, at = _at(spark, path)
+    return fs.getContentSummary(at).getLength()
+
+
 def mark(spark: SparkSession, path: str, done: bool) -> None:
     """Write a marker: empty when the work it stands for is done, else one byte."""
     fs, at = _at(spark, path)

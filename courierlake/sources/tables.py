@@ -120,6 +120,10 @@ def scan_versioned_table(spark: SparkSession, base: str, table: str) -> DataFram
     return scan_table(spark, base, table)
 
 
+# A common size of a row group: with less than this a core, some cores may have nothing to read.
+SPREAD_BELOW = 128 * 1024 * 1024
+
+
 class Tables:
     """Lazily read input tables of one folder, each at most once per instance.
 
@@ -130,6 +134,7 @@ class Tables:
         self.spark = spark
         self.base = base
         self.strict = strict
+        self._given = frozenset(instead or ())
         self._cache: dict[str, DataFrame] = dict(instead or {})
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -137,6 +142,18 @@ class Tables:
             self._cache[table] = scan_table(self.spark, self.base, table, self.strict)
         return self._cache[table]
 
+    def spread(self, table: str) -> DataFrame:
+        """``table`` for costly work on each row, such as parsing.
+
+        A row group is read by one task, and a small table may be a single
+        one.  So a table with less than ``SPREAD_BELOW`` bytes a core is dealt
+        to all cores first; a larger one is read where it lies.
+        """
+        rows = self[table]
+        cores = self.spark.sparkContext.defaultParallelism
+        given = table in self._given
+        return rows if given or storage.size(self.spark, table_path(self.spark, self.base, table)) >= cores * SPREAD_BELOW else rows.repartition(cores)
+
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_") or table not in SCHEMAS:
             raise AttributeError(table)

@@ -88,7 +88,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
     now = ts_lit(reached)
 
     arrived = (
-        decoded_orders(batch, dedupe=False)
+        decoded_orders(batch)
         .where("delivery_n IS NOT NULL")
         .withColumn("landed_at", F.greatest("landed_at", before))
         .where(F.col("landed_at") <= F.timestamp_add("DAY", F.lit(LATEST_DAYS), F.col("received_at")))

@@ -28,7 +28,7 @@ REJECT_SCHEMA = "doc_id long, delivery_n long, received_at timestamp_ntz, reason
 
 def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Add one micro-batch of status documents to both tables (idempotent per ``batch_id``)."""
-    rows = document_rows(batch, dedupe=False)
+    rows = document_rows(batch)
     decoded = rows.select(
         "doc_id",
         "delivery_n",
