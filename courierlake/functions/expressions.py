@@ -33,6 +33,7 @@ def shipping_time(c: Column, default_hour: int) -> Column:
     ``HH:MM`` up to 23:59, gives the zero-padded time; anything else NULL.
     The text is not trimmed, so padded values are treated as junk.
     """
+    c = null_default(c, f"{default_hour:02d}")
     hour_only = c.rlike(r"^[0-9]{1,2}\z")
     hour_minute = c.rlike(r"^[0-9]{1,2}:[0-9]{2}\z")
     hour = F.regexp_extract(c, r"^([0-9]{1,2})", 1).try_cast("int")
@@ -43,12 +44,7 @@ def shipping_time(c: Column, default_hour: int) -> Column:
     formatted = F.concat(
         F.lpad(hour.cast("string"), 2, "0"), F.lit(":"), F.lpad(minute.cast("string"), 2, "0")
     )
-    default = F.lit(f"{default_hour:02d}:00")
-    return (
-        F.when(c.isNull() | (c == F.lit("")), default)
-        .when(valid, formatted)
-        .otherwise(F.lit(None).cast("string"))
-    )
+    return F.when(valid, formatted)
 
 
 def shipping_date(c: Column, t: Column) -> Column:

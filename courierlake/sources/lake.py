@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,41 @@ def read_copy(spark: SparkSession, folder: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(*[os.path.join(folder, place) for place in places]) if places else spark.createDataFrame([], schema)
 
 
+def _range_of(key: str, key_range: int) -> Column:
+    """The range that a key is in; null keys have one of their own."""
+    return F.coalesce(F.floor(F.col(key) / key_range), F.lit(-(1 << 62))).cast("long").alias("range")
+
+
+def _replace_ranges(spark: SparkSession, folder: str, places: dict[int, str], ranges: list[int], rows: DataFrame) -> None:
+    """Write ``rows`` (with their ``range``) to new folders, and list them in the place of ``ranges``."""
+    version = f"data/{len(_lists(spark, folder)):08d}-{uuid.uuid4().hex[:12]}"
+    rows.repartition("range").write.partitionBy("range").parquet(os.path.join(folder, version))
+    written = [name for name in storage.names(spark, os.path.join(folder, version)) if name.startswith("range=")]
+    current = {k: p for k, p in places.items() if k not in ranges} | {int(name.removeprefix("range=")): f"{version}/{name}" for name in written}
+    listed = spark.createDataFrame(list(current.items()), "range bigint, place string").coalesce(1)
+    listed.write.parquet(os.path.join(folder, "lists", os.path.basename(version)))
+
+
+def change_copy(
+    spark: SparkSession, folder: str, schema: StructType, key: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame], key_range: int = KEY_RANGE
+) -> int:
+    """Apply ``change`` to the rows of the copy in ``folder`` that share a range with ``keys``; returns how many ranges that are.
+
+    Only these ranges are read and written anew.  ``keys`` (one column) must
+    have the key of every row that ``change`` alters, removes or adds;
+    ``key_range`` is that of the copy.  Without keys nothing is written.
+    """
+    places = _places(spark, folder)
+    # One row per range comes back.
+    ranges = [r.range for r in keys.toDF(key).select(_range_of(key, key_range)).distinct().collect()]
+    if not ranges:
+        return 0
+    held = [os.path.join(folder, places[r]) for r in ranges if r in places]
+    rows = spark.read.schema(schema).parquet(*held) if held else spark.createDataFrame([], schema)
+    _replace_ranges(spark, folder, places, ranges, change(rows).select("*", _range_of(key, key_range)))
+    return len(ranges)
+
+
 def update_copy(source: DataFrame, folder: str, key: str, key_range: int = KEY_RANGE) -> Changes:
     """Make the copy in ``folder`` equal to ``source``, repeats included, and say what changed.
 
@@ -63,7 +99,7 @@ def update_copy(source: DataFrame, folder: str, key: str, key_range: int = KEY_R
     spark = source.sparkSession
     places = _places(spark, folder)
     copy = read_copy(spark, folder, source.schema)
-    part = F.coalesce(F.floor(F.col(key) / key_range), F.lit(-(1 << 62))).cast("long").alias("range")
+    part = _range_of(key, key_range)
 
     def side(df: DataFrame, n: int) -> DataFrame:
         return df.select("*", part, F.lit(n).alias("side"))
@@ -85,13 +121,7 @@ def update_copy(source: DataFrame, folder: str, key: str, key_range: int = KEY_R
     kept, removed, added = rows.agg(
         F.sum(F.least("new", "old")), F.sum(F.greatest(F.col("old") - F.col("new"), F.lit(0))), F.sum(F.greatest(F.col("new") - F.col("old"), F.lit(0)))
     ).first()
-    version = f"data/{len(_lists(spark, folder)):08d}-{uuid.uuid4().hex[:12]}"
-    written = touched.where("side = 1").drop("side").repartition("range")
-    written.write.partitionBy("range").parquet(os.path.join(folder, version))
-    filled = {r.range for r in state if r.rows and not r.same}
-    current = {k: p for k, p in places.items() if k not in changed} | {k: f"{version}/range={k}" for k in filled}
-    listed = spark.createDataFrame(list(current.items()), "range bigint, place string").coalesce(1)
-    listed.write.parquet(os.path.join(folder, "lists", os.path.basename(version)))
+    _replace_ranges(spark, folder, places, changed, touched.where("side = 1").drop("side"))
     return Changes(done.kept + kept, removed, added)
 
 

@@ -8,7 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
-from courierlake.sources.lake import Changes, read_copy, update_copy
+from courierlake.plans.deliveries import register_acks, register_in_copies
+from courierlake.sources.lake import Changes, change_copy, read_copy, sync_tables, update_copy
+from courierlake.sources.tables import Tables
 from tests.compare import norm_rows, spark_rows
 
 
@@ -60,3 +62,39 @@ def test_only_changed_ranges_are_written_and_a_stop_leaves_the_old_copy(table, s
     data = {f for f in files(folder) - stored if "/data/" in f}
     assert data and all("range=9" in f for f in data) and stored <= files(folder)
     assert isinstance(read_copy(spark, folder, table([]).schema), DataFrame)
+
+
+def test_a_change_rewrites_only_the_ranges_of_its_keys(table, spark, scratch):
+    folder = os.path.join(scratch, "copy")
+    rows = [(i, "a", None) for i in range(100)] + [(None, "n", None)]
+    update_copy(table(rows), folder, "id", key_range=10)
+    stored, schema = files(folder), table([]).schema
+
+    def change(held):
+        assert held.count() == 11
+        return held.where("id IS NULL OR id <> 42").unionByName(table([(205, "new", "x")]))
+
+    keys = table([(42, "", ""), (205, "", ""), (None, "", "")]).select("id")
+    assert change_copy(spark, folder, schema, "id", keys, change, key_range=10) == 3
+    assert norm_rows(spark_rows(read_copy(spark, folder, schema))) == norm_rows([r for r in rows if r[0] != 42] + [(205, "new", "x")])
+    assert len({os.path.dirname(f) for f in files(folder) - stored if "/data/" in f}) == 3
+    stored = files(folder)
+    assert change_copy(spark, folder, schema, "id", keys.limit(0), change, key_range=10) == 0 and files(folder) == stored
+
+
+def test_acknowledgements_registered_in_copies(spark, folder, scratch):
+    tb, t = Tables(spark, folder), "2025-05-31 23:50:00"
+    copies = os.path.join(scratch, "copies")
+    names = ("order_info", "delivery_info")
+    sync_tables(spark, {name: tb[name] for name in names}, copies, key_range=100)
+    acks = tb.delivery_acks.where("batch_id = 92").drop("batch_id").limit(5)
+    acks.write.parquet(os.path.join(scratch, "acks"))
+    acks = spark.read.parquet(os.path.join(scratch, "acks"))
+    want = register_acks(acks, tb.order_info, tb.delivery_info, t)
+    stored = files(copies)
+    done = register_in_copies(spark, acks, copies, t, os.path.join(scratch, "one"), key_range=100)
+    for name, table in zip(names, want):
+        assert norm_rows(spark_rows(read_copy(spark, os.path.join(copies, name), tb[name].schema))) == norm_rows(spark_rows(table))
+    assert stored <= files(copies) and all(n <= 25 for n in done.values())
+    # Applied again, the same acknowledgements write nothing.
+    assert register_in_copies(spark, acks, copies, t, os.path.join(scratch, "two"), key_range=100) == {"order_info": 0, "delivery_info": 0}
