order_timeline: shuffle the events once to number them

Symptom: order_timeline shuffled over four times as many MB as its tables hold, and parsed every status document twice.
Evidence: Numbering joins the events with the sizes of their time buckets. The join dropped null buckets on one side only, so the two sides were different plans and Spark ran all the work before them twice. Removing copies took one more shuffle of all events.
Fix: Events are dealt out once by order and time bucket. Their numbers, the bucket sizes and the removal of copies all come from that shuffle and one sort order. A hot order is still split by time bucket.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1830 -> 1132 s, shuffle 3.16 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.53 GB, longest task 57 -> 72 s, peak JVM execution memory of a task 252 -> 201 MB; at 6 GB of input CPU 8281 -> 4201 s, shuffle 9.24 -> 4.29 GB, spill 0.06 -> 0.00 GB, read 6.04 -> 3.15 GB, longest task 125 -> 104 s, peak JVM execution memory of a task 1141 -> 738 MB; with hot keys, at 1 GB of input CPU 1770 -> 959 s, shuffle 3.04 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.53 GB, longest task 61 -> 47 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -79,15 +79,24 @@ def max_of_strictly_earlier(
 def number_in_order(df: DataFrame, key: str, order_cols: list[str], bucket: Column, out: str) -> DataFrame:
     """Add the int ``out``: the place of each row, from 0 without gaps, among those of its ``key`` in ``order_cols`` order.
 
-    ``bucket`` must be non-decreasing along ``order_cols`` within a key.  Rows
-    of one bucket are numbered in one task, and buckets by their sizes.
+    Rows that agree in ``key`` and ``order_cols`` are copies: one of them is
+    returned.  ``bucket`` must be a bigint that is non-decreasing along
+    ``order_cols`` within a key; rows where it is null count, before all
+    others, but are left out.  Rows of one bucket are numbered in one task, and
+    buckets by their sizes.
     """
     b = "__bucket"
-    with_bucket = df.withColumn(b, bucket)
+    # Without nulls the join has nothing to filter on one side only, so both sides read the same shuffled rows.
+    never_null = F.coalesce(bucket, F.lit(-(2**63)))
+    inner = Window.partitionBy(key, b).orderBy(*order_cols)
+    placed = df.repartition(key, never_null).withColumn(b, never_null).select(
+        "*",
+        F.dense_rank().over(inner).alias("__inner"),
+        (F.row_number().over(inner) == F.rank().over(inner)).alias("__first_copy"),
+        F.lead(F.lit(True)).over(inner).isNull().alias("__ends_bucket"),
+    )
     earlier = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = with_bucket.groupBy(key, b).agg(F.count("*").alias("__size"))
-    before = sizes.select(key, b, F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"))
-    inner = F.row_number().over(Window.partitionBy(key, b).orderBy(*order_cols))
-    return with_bucket.withColumn("__inner", inner).join(before, [key, b]).withColumn(
-        out, (F.col("__before") + F.col("__inner") - 1).cast("int")
-    ).drop(b, "__inner", "__before")
+    before = placed.where("__ends_bucket").select(key, b, F.coalesce(F.sum("__inner").over(earlier), F.lit(0)).alias("__before"))
+    return placed.where(F.col("__first_copy") & bucket.isNotNull()).join(before, [key, b]).select(
+        *df.columns, (F.col("__before") + F.col("__inner") - 1).cast("int").alias(out)
+    )

@@ -120,6 +120,7 @@ def order_timeline(
     # Bodies are parsed where they lie; only what they say is joined.
     decoded = documents.decode_statuses(status_docs, dedupe=False).select(F.col("delivery_n").alias("n"), "received_at", "status")
     statuses = events(decoded.join(sent.select("n", "order_number"), "n"), "status", "received_at", F.col("status"))
-    told = versions.unionByName(papers).unionByName(answers).unionByName(deliveries).unionByName(statuses).distinct()
+    told = versions.unionByName(papers).unionByName(answers).unionByName(deliveries).unionByName(statuses)
+    # Numbering removes copies too, in the same sort.
     bucket = documents.time_bucket(F.col("at"), bucket_minutes)
     return number_in_order(told, "order_number", ["at", "event", "detail"], bucket, "pos").select("order_number", "pos", "at", "event", "detail")

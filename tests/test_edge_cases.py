@@ -14,7 +14,7 @@ from courierlake.functions.xml import answer_fields
 from courierlake.operators.aggregates import collect_goods, failure_summary
 from courierlake.operators.joins import lookup_setting
 from courierlake.operators.temporal import as_of
-from courierlake.plans import deliveries, documents, manifest
+from courierlake.plans import deliveries, documents, history, manifest
 from courierlake.plans.tracking import orders_to_track
 from courierlake.sources.tables import SCHEMAS
 
@@ -208,6 +208,38 @@ def test_durations_with_one_hot_shipment(spark):
     assert got == want
 
 
+def final_plan(df):
+    """The plan as it ran, with what was reused; only after an action on ``df``."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
+def test_timeline_of_odd_rows_parses_documents_once(spark):
+    at = ts("2024-01-02 10:00:00")
+    body = "<Orders><Order><Status>{}</Status></Order></Orders>".format
+    orders = [_order(1, 21), _order(1, 21), _order(2, None), (*_order(3, 23)[:-2], None, OPEN), _order(3, 23)]
+    dels = [_delivery(10, 1, "a"), _delivery(10, 1, "a"), _delivery(11, 2, "b"), _delivery(12, None, "c")]
+    docs = [
+        (1, 10, at, at, body("x")), (1, 10, at, at, body("x")), (2, 10, at, at, body("")), (3, 11, at, at, body("x")),
+        (4, None, at, at, body("x")), (5, 10, at + dt.timedelta(days=3), at, body("x")), (6, 10, at, at, None),
+    ]
+    papers = [(21, None, 1, at, OPEN), (21, 8, 1, at, OPEN), (None, 8, 1, at, OPEN), (99, 8, 1, at, OPEN)]
+    rows = {"order_info": orders, "doc_out": papers, "courier_answers": [(1, 21, at, None)], "delivery_info": dels, "status_docs": docs}
+    got = history.order_timeline(*[spark.createDataFrame(r, SCHEMAS[t]) for t, r in rows.items()])
+    first = ts("2024-01-01 00:00:00")
+    assert sorted(map(tuple, got.collect())) == [
+        (21, 0, first, "delivery", None),
+        (21, 1, first, "version", None),
+        (21, 2, at, "answer", "rejected"),
+        (21, 3, at, "document", None),
+        (21, 4, at, "document", "8"),
+        (21, 5, at, "status", ""),
+        (21, 6, at, "status", "x"),
+        (21, 7, at + dt.timedelta(days=3), "status", "x"),
+        (23, 1, first, "version", None),  # the version without a time has place 0, but is left out
+    ]
+    assert final_plan(got).count("Generate explode") == 1
+
+
 def day(d):
     return ts(f"2024-01-{d:02d} 00:00:00")
 
