status_durations: shuffle the statuses once to find the next of each

Symptom: status_durations moved the decoded statuses three times: to remove copies, to sort each shipment's statuses, and to find the first of each time bucket.
Evidence: Removing copies split the rows by all columns, and the two steps after it by shipment and time bucket, so each needed a shuffle of its own.
Fix: Statuses are dealt out once by shipment and time bucket. The removal of copies, the next status and the first of each bucket all come from that shuffle and one sort order. A hot shipment is still split by time bucket.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 789 -> 708 s, shuffle 1.30 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3326 -> 2393 s, shuffle 2.49 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 104 -> 70 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 738 -> 716 s, shuffle 1.26 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 45 -> 44 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -24,23 +24,26 @@ def next_in_order(
 ) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same ``key`` in ``order_cols`` order.
 
-    ``bucket`` must be non-decreasing along ``order_cols`` within a key (for
-    example the hour of the first ordering column).  The last row of a key
-    gets NULL.
+    Rows that agree in ``key`` and ``order_cols`` are copies: one of them is
+    returned.  ``bucket`` must be non-decreasing along ``order_cols`` within a
+    key (for example the hour of the first ordering column).  The last row of a
+    key gets NULL.
     """
     b = "__bucket"
-    with_bucket = df.withColumn(b, bucket)
     inner = Window.partitionBy(key, b).orderBy(*order_cols)
-    local = with_bucket.withColumn("__next_local", F.lead(value).over(inner))
-    firsts = with_bucket.groupBy(key, b).agg(
-        F.min_by(F.col(value), F.struct(*order_cols)).alias("__first")
+    number = F.row_number().over(inner)
+    # The count up to a row includes its copies, so it is the number of the last of them.
+    local = df.repartition(key, bucket).withColumn(b, bucket).select(
+        "*",
+        F.lead(value).over(inner).alias("__next_local"),
+        (number == F.count("*").over(inner)).alias("__last_copy"),
+        (number == 1).alias("__starts_bucket"),
     )
     across = Window.partitionBy(key).orderBy(b)
-    next_first = firsts.select(key, b, F.lead("__first").over(across).alias("__next_bucket_first"))
-    joined = local.join(next_first, [key, b], "left")
-    return joined.withColumn(
-        out, F.coalesce(F.col("__next_local"), F.col("__next_bucket_first"))
-    ).drop(b, "__next_local", "__next_bucket_first")
+    next_first = local.where("__starts_bucket").select(key, b, F.lead(value).over(across).alias("__next_bucket_first"))
+    return local.where("__last_copy").join(next_first, [key, b], "left").select(
+        *df.columns, F.coalesce("__next_local", "__next_bucket_first").alias(out)
+    )
 
 
 def max_of_strictly_earlier(

@@ -197,11 +197,11 @@ def status_durations(statuses: DataFrame, bucket_minutes: int = 60) -> DataFrame
     """
     rows = statuses.where(F.col("delivery_n").isNotNull()).select(
         "delivery_n", "doc_id", "order_pos", "status", "received_at"
-    ).distinct()
+    )
     with_next = next_in_order(
         rows,
         key="delivery_n",
-        order_cols=NEWEST_FIRST,
+        order_cols=[*NEWEST_FIRST, "status"],
         bucket=time_bucket(F.col("received_at"), bucket_minutes),
         value="received_at",
         out="next_received_at",

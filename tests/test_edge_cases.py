@@ -240,6 +240,28 @@ def test_timeline_of_odd_rows_parses_documents_once(spark):
     assert final_plan(got).count("Generate explode") == 1
 
 
+def test_durations_of_odd_rows_shuffle_them_once(spark):
+    at = ts("2024-01-02 10:00:00")
+    soon, later = at + dt.timedelta(minutes=5), at + dt.timedelta(days=3)
+    rows = [
+        (1, 0, 7, at, "x"), (1, 0, 7, at, "x"), (1, 1, 7, at, None), (2, 0, 7, soon, "y"), (2, 0, 7, soon, "y"),
+        (3, 0, 7, later, "x"), (3, 0, 7, later, "x"), (4, 0, 7, None, "x"), (4, 0, 7, None, "x"), (5, 0, None, at, "x"), (6, 0, 8, at, ""),
+    ]
+    statuses = spark.createDataFrame(rows, "doc_id long, order_pos int, delivery_n long, received_at timestamp_ntz, status string")
+    got = documents.status_durations(statuses)
+    assert sorted((r.doc_id, r.order_pos, r.status, r.next_received_at, r.minutes) for r in got.collect()) == [
+        (1, 0, "x", at, 0.0),
+        (1, 1, None, soon, 5.0),
+        (2, 0, "y", later, 72 * 60 - 5.0),
+        (3, 0, "x", None, None),
+        (4, 0, "x", None, None),
+        (6, 0, "", None, None),
+    ]
+    # The rows by shipment and time, then the first of each bucket by shipment; so few are broadcast to the join.
+    plan = final_plan(got)
+    assert plan.count("Exchange hashpartitioning") - plan.count("ReusedExchange") == 2
+
+
 def day(d):
     return ts(f"2024-01-{d:02d} 00:00:00")
 
